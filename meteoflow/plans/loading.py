@@ -1,4 +1,4 @@
-"""Load yearly archives: select, validate, stage and merge, one file at a time.
+"""Load yearly archives: select, validate, stage and merge.
 
 1. Select archives by year prefix (a listing of file names, kept on the driver
    as it is metadata, at most a few thousand names).
@@ -6,9 +6,14 @@
    file in name order stops the load, and it and every later file change
    nothing. Its failing lines are reported and written to the quarantine table.
 3. Type the kept lines of the valid files once, into a scratch table
-   partitioned by file, with arrival numbers ordered by file, then line.
-4. For each valid file in name order: append its rows to staging, merge
-   staging into daily (rewriting only the years it touches), empty staging.
+   partitioned by file, with arrival numbers ordered by file, then line, and
+   each file's merge time as its ``created_at``.
+4. Merge. By default all valid files are staged together and merged in one
+   plan that reproduces file-by-file merging exactly (later files win through
+   their arrival numbers; stamps follow each file's merge time), so every
+   touched year is rewritten once. With ``per_file=True`` each file is staged,
+   merged (rewriting only its years) and cleared in turn; both give the same
+   daily table.
 """
 
 from __future__ import annotations
@@ -27,6 +32,9 @@ from meteoflow.plans.merging import merge_staged
 from meteoflow.plans.store import TableStore
 from meteoflow.schemas import STAGED_COLUMNS
 
+#: Files of one load are treated as merged this far apart, in name order.
+FILE_CLOCK_STEP_MS = 1
+
 
 @dataclass
 class LoadReport:
@@ -50,9 +58,9 @@ def select_files(lines: DataFrame, prefixes: list[str]) -> list[str]:
     return sorted((r.file_name for r in rows), key=lambda s: s.encode("utf-8"))
 
 
-def _file_positions(lines: DataFrame, files: list[str]) -> DataFrame:
-    spark = lines.sparkSession
-    return spark.createDataFrame(list(zip(files, range(len(files)))), "file_name string, _file_pos int")
+def file_clock(start: dt.datetime, position: int) -> dt.datetime:
+    """Merge time of the file at ``position`` in a load that started at ``start``."""
+    return start + dt.timedelta(milliseconds=position * FILE_CLOCK_STEP_MS)
 
 
 @dataclass
@@ -63,6 +71,8 @@ class PreparedLoad:
     failing_lines: DataFrame
     typed: DataFrame
     years_by_file: dict[str, list[int]]
+    rows_by_file: dict[str, int]
+    start: dt.datetime
 
 
 def prepare_load(
@@ -72,15 +82,18 @@ def prepare_load(
     stations: DataFrame,
     prefixes: list[str],
     base_seq: int = 1,
+    clock: dt.datetime | None = None,
 ) -> PreparedLoad:
     """Validate the selected files and type the kept lines of the valid ones.
 
     ``ingest_seq`` is ``base_seq + file position * stride + line_no`` with
     ``stride`` above every line number, so it is unique and increases with
-    file name order, then line number.
+    file name order, then line number. ``created_at`` is the file's merge time.
     """
+    start = clock or dt.datetime.now()
     files = select_files(lines, prefixes)
-    chosen = lines.join(broadcast_if_small(_file_positions(lines, files)), "file_name")
+    positions = store.spark.createDataFrame(list(zip(files, range(len(files)))), "file_name string, _file_pos int")
+    chosen = lines.join(broadcast_if_small(positions), "file_name")
     classified = classify_lines(chosen, listed, stations)
     summary = classified.agg(
         F.min(F.when(F.col("reason").isNotNull(), F.col("file_name"))).alias("first_bad"),
@@ -93,14 +106,19 @@ def prepare_load(
     )
     stride = int(summary.max_line or 0) + 1
     seq = F.lit(base_seq) + F.col("_file_pos").cast("bigint") * F.lit(stride) + F.col("line_no")
-    kept = classified.filter(F.col("kept") & F.col("file_name").isin(valid)).withColumn("ingest_seq", seq)
-    kept = kept.withColumn("created_at", F.localtimestamp().cast("timestamp_ntz"))
+    start_ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    merged_at = F.timestamp_millis(F.lit(start_ms) + F.col("_file_pos") * FILE_CLOCK_STEP_MS).cast("timestamp_ntz")
+    kept = classified.filter(F.col("kept") & F.col("file_name").isin(valid))
+    kept = kept.withColumn("ingest_seq", seq).withColumn("created_at", merged_at)
     scratch = store.path(f"_scratch/load-{uuid.uuid4().hex}")
     kept.select(*STAGED_COLUMNS, "file_name", "line_no").write.mode("overwrite").partitionBy("file_name").parquet(scratch)
     typed = store.spark.read.parquet(scratch).select(*STAGED_COLUMNS, "file_name", "line_no")
-    per_file = typed.groupBy("file_name").agg(F.collect_set(F.year("obs_date")).alias("years")).collect()
+    per_file = typed.groupBy("file_name").agg(
+        F.collect_set(F.year("obs_date")).alias("years"), F.count(F.lit(1)).alias("rows")
+    ).collect()
     years_by_file = {r.file_name: sorted(r.years) for r in per_file}
-    return PreparedLoad(files, valid, failed, failing, typed, years_by_file)
+    rows_by_file = {r.file_name: r.rows for r in per_file}
+    return PreparedLoad(files, valid, failed, failing, typed, years_by_file, rows_by_file, start)
 
 
 def load_archives(
@@ -110,24 +128,37 @@ def load_archives(
     stations: DataFrame,
     prefixes: list[str],
     clock: dt.datetime | None = None,
+    per_file: bool = False,
 ) -> LoadReport:
-    """Load the selected archives into the store's daily table, one file at a time.
+    """Load the selected archives into the store's daily table.
 
     Stops at the first failing file; earlier files are merged in name order,
-    each with its own clock (``clock`` when given, else the time of its merge).
+    each at its own time (``clock``, or now, plus a step per file).
     """
-    prep = prepare_load(store, lines, listed, stations, prefixes)
+    prep = prepare_load(store, lines, listed, stations, prefixes, clock=clock)
     report = LoadReport(files=prep.files, failed_file=prep.failed_file)
     if prep.failed_file is not None:
-        failing = prep.failing_lines
-        store.write_quarantine(failing)
+        store.write_quarantine(prep.failing_lines)
         report.failing_lines = store.read_quarantine().filter(F.col("file_name") == F.lit(prep.failed_file))
-    for name in prep.valid:
-        years = prep.years_by_file.get(name, [])
-        if years:
-            store.write_staging(prep.typed.filter(F.col("file_name") == F.lit(name)))
-            merge_staged(store, clock or dt.datetime.now(), check_stations=False, years=years)
-        report.loaded.append(name)
+    if per_file:
+        for pos, name in enumerate(prep.valid):
+            years = prep.years_by_file.get(name, [])
+            if years:
+                store.write_staging(prep.typed.filter(F.col("file_name") == F.lit(name)))
+                merge_staged(
+                    store, file_clock(prep.start, prep.files.index(name)), check_stations=False, years=years,
+                    batch_size_hint=prep.rows_by_file.get(name),
+                )
+            report.loaded.append(name)
+        return report
+    years = sorted({y for f in prep.valid for y in prep.years_by_file.get(f, [])})
+    if years:
+        store.write_staging(prep.typed)
+        merge_staged(
+            store, prep.start, check_stations=False, years=years,
+            batch_size_hint=sum(prep.rows_by_file.get(f, 0) for f in prep.valid), clock_col="created_at",
+        )
+    report.loaded.extend(prep.valid)
     return report
 
 
@@ -145,10 +176,8 @@ def stage_archives(
     preparation and the appended rows as stored.
     """
     existing = store.read_staging().agg(F.max("ingest_seq").alias("m")).collect()[0].m
-    prep = prepare_load(store, lines, listed, stations, prefixes, base_seq=int(existing or 0) + 1)
-    rows = prep.typed
-    if clock is not None:
-        rows = rows.withColumn("created_at", F.lit(clock).cast("timestamp_ntz"))
-    store.write_staging(rows)
-    appended = store.read_staging().filter(F.col("ingest_seq") > F.lit(int(existing or 0)))
+    base = int(existing or 0) + 1
+    prep = prepare_load(store, lines, listed, stations, prefixes, base_seq=base, clock=clock)
+    store.write_staging(prep.typed)
+    appended = store.read_staging().filter(F.col("ingest_seq") >= F.lit(base))
     return prep, appended

@@ -52,12 +52,16 @@ def merge_staged(
     check_stations: bool = True,
     clear: bool = True,
     years: list[int] | None = None,
+    batch_size_hint: int | None = None,
+    clock_col: str | None = None,
 ) -> MergeOutcome:
     """Merge staging (or ``staged``) into the store's daily table at ``clock``.
 
     Raises :class:`UnknownStationError`, writing nothing, when a staged station
     is unknown. An empty batch changes nothing. ``years`` may give the
-    batch's years when the caller already knows them.
+    batch's years and ``batch_size_hint`` an upper bound of its rows when the
+    caller already knows them. ``clock_col`` gives each staged reading the
+    merge time of its file (see :func:`meteoflow.operators.merge.merge_daily`).
     """
     batch = staged if staged is not None else store.read_staging()
     if check_stations:
@@ -70,7 +74,7 @@ def merge_staged(
     if not years:
         return MergeOutcome(False, [])
     current = store.read_daily(years)
-    merged = merge_daily(current, batch, clock, versioned=store.versioned)
+    merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=batch_size_hint, clock_col=clock_col)
     store.replace_daily_years(merged)
     if clear and staged is None:
         store.clear_staging()
