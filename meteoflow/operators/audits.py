@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from meteoflow.functions.joins import broadcast_if_small
 from meteoflow.schemas import DAILY_KEY
 
-_N = F.count(F.lit(1))
+
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 # --- staging ---------------------------------------------------------------
@@ -28,16 +31,16 @@ def quality_flagged(staged: DataFrame) -> DataFrame:
 
 
 def distinct_mflags(staged: DataFrame) -> DataFrame:
-    return measurement_flagged(staged).groupBy("mflag").agg(_N.alias("n"))
+    return measurement_flagged(staged).groupBy("mflag").agg(_rows().alias("n"))
 
 
 def distinct_qflags(staged: DataFrame) -> DataFrame:
-    return quality_flagged(staged).groupBy("qflag").agg(_N.alias("n"))
+    return quality_flagged(staged).groupBy("qflag").agg(_rows().alias("n"))
 
 
 def incomplete_days(staged: DataFrame, threshold: int = 4) -> DataFrame:
     """Station-days with fewer than ``threshold`` staged rows (all elements and repeats count)."""
-    g = staged.groupBy("station_id", "obs_date").agg(_N.alias("n"))
+    g = staged.groupBy("station_id", "obs_date").agg(_rows().alias("n"))
     return g.filter(F.col("n") < threshold)
 
 
@@ -52,7 +55,7 @@ def days_missing_element(staged: DataFrame, element: str = "TMIN") -> DataFrame:
 
 def element_reading_counts(staged: DataFrame) -> DataFrame:
     return staged.groupBy("element").agg(
-        _N.alias("n"),
+        _rows().alias("n"),
         F.count(F.when(F.col("value").isNull(), True)).alias("null_values"),
         F.count_distinct("station_id").alias("stations"),
     )
@@ -60,7 +63,7 @@ def element_reading_counts(staged: DataFrame) -> DataFrame:
 
 def flag_rate_by_station(staged: DataFrame) -> DataFrame:
     g = staged.groupBy("station_id").agg(
-        _N.alias("readings"),
+        _rows().alias("readings"),
         F.count("mflag").alias("mflagged"),
         F.count("qflag").alias("qflagged"),
     )
@@ -103,12 +106,12 @@ def station_day_lookup(staged: DataFrame, stations: DataFrame, station_id: str,
 
 def duplicate_daily_keys(daily: DataFrame) -> DataFrame:
     """Daily keys on more than one row (NULL times group together)."""
-    g = daily.groupBy(*DAILY_KEY).agg(_N.alias("n"))
+    g = daily.groupBy(*DAILY_KEY).agg(_rows().alias("n"))
     return g.filter(F.col("n") > 1)
 
 
 def yearly_counts(daily: DataFrame) -> DataFrame:
-    return daily.groupBy(F.year("obs_date").alias("year")).agg(_N.alias("n"))
+    return daily.groupBy(F.year("obs_date").alias("year")).agg(_rows().alias("n"))
 
 
 def date_range(daily: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def date_range(daily: DataFrame) -> DataFrame:
 
 def _both_temperature_years(daily: DataFrame) -> DataFrame:
     d = daily.filter(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
-    return d.groupBy("station_id", F.year("obs_date").alias("year")).agg(_N.alias("n"))
+    return d.groupBy("station_id", F.year("obs_date").alias("year")).agg(_rows().alias("n"))
 
 
 def incomplete_years(daily: DataFrame, expected: int = 365) -> DataFrame:
@@ -163,7 +166,7 @@ def split_time_days(daily: DataFrame) -> DataFrame:
     """Station-days stored on several rows with different times (NULL is one time)."""
     g = daily.groupBy("station_id", "obs_date").agg(
         (F.count_distinct("obs_minute") + F.max(F.when(F.col("obs_minute").isNull(), 1).otherwise(0))).alias("times"),
-        _N.alias("rows"),
+        _rows().alias("rows"),
     )
     return g.filter(F.col("times") > 1).select("station_id", "obs_date", F.col("times").cast("bigint"), "rows")
 
@@ -173,7 +176,7 @@ def station_coverage_summary(daily: DataFrame, stations: DataFrame) -> DataFrame
     g = daily.groupBy("station_id").agg(
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
-        _N.alias("rows"),
+        _rows().alias("rows"),
         F.count_distinct("obs_date").alias("days"),
         F.count_distinct(F.year("obs_date")).alias("years"),
     )
@@ -192,7 +195,7 @@ def distinct_dates(staged: DataFrame, daily: DataFrame) -> DataFrame:
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count (repeats included) of each named table."""
-    parts = [df.agg(_N.alias("n")).select(F.lit(name).alias("table_name"), "n") for name, df in tables.items()]
+    parts = [df.agg(_rows().alias("n")).select(F.lit(name).alias("table_name"), "n") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

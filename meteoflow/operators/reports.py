@@ -14,7 +14,12 @@ from meteoflow.functions.joins import broadcast_if_small
 from meteoflow.functions.units import FAHRENHEIT, fahrenheit_columns, tenths_c_to_f
 from meteoflow.sources.forecasts import forecast_temperature
 
-REPORT_ORDER = [F.col("station_id").asc(), F.col("obs_date").asc(), F.col("obs_minute").asc_nulls_last()]
+
+
+def report_order() -> list:
+    """Station, date, then time with NULL last (a plain ascending sort puts NULL first)."""
+    return [F.col("station_id").asc(), F.col("obs_date").asc(), F.col("obs_minute").asc_nulls_last()]
+
 REPORT_COLUMNS = ["station_id", "name", "state", "obs_date", "obs_minute", "tmax_f", "tmin_f", "tavg_f"]
 
 
@@ -43,7 +48,7 @@ def temperature_report(daily: DataFrame, stations: DataFrame, state: str, ordere
     report = days.join(_state_stations(stations, state), "station_id").select(
         "station_id", "name", "state", "obs_date", "obs_minute", *fahrenheit_columns()
     )
-    return report.orderBy(*REPORT_ORDER) if ordered else report
+    return report.orderBy(*report_order()) if ordered else report
 
 
 def same_day_history(
