@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (space, tab, line breaks, form feed,
-# vertical tab). ``trim`` only removes spaces, so it is not used.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of a field: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def strip(col: Column | str) -> Column:
-    """Remove leading and trailing white space, like Python's ``str.strip``."""
+    """Remove leading and trailing white space, like Python's ``str.strip``.
+
+    ``trim`` with an explicit character set runs without a regular
+    expression (plain ``trim`` would only remove spaces).
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def comma_fields(line: Column | str) -> Column:
