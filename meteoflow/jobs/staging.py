@@ -68,3 +68,7 @@ def staged_row_violations(spark: SparkSession, root: str) -> DataFrame:
     from meteoflow.operators.validation import staged_row_violations as rule_check
 
     return rule_check(tables.staged_readings(spark, root))
+
+
+def code_list_check(spark: SparkSession, root: str) -> DataFrame:
+    return audits.code_list_check(tables.code_lists(spark, root))

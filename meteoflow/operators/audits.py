@@ -215,3 +215,27 @@ def data_quality_summary(staged: DataFrame, daily: DataFrame) -> DataFrame:
         "incomplete_years": incomplete_years(daily),
     }
     return row_counts(checks).withColumnRenamed("table_name", "check_name")
+
+
+# --- code tables -------------------------------------------------------------
+
+def code_list_check(code_lists: DataFrame) -> DataFrame:
+    """Compare the code tables with the expected codes and ids.
+
+    One row per (kind, code) expected or present: ``expected_id``,
+    ``actual_id`` (smallest id present) and ``status``: ``ok``, ``wrong_id``,
+    ``missing`` or ``unexpected``. Kinds and codes compare exactly.
+    """
+    from meteoflow.codes import expected_rows
+
+    spark = code_lists.sparkSession
+    expected = spark.createDataFrame(expected_rows(), "kind string, code string, expected_id int")
+    actual = code_lists.groupBy("kind", "code").agg(F.min("id").alias("actual_id"))
+    joined = expected.join(actual, ["kind", "code"], "full")
+    status = (
+        F.when(F.col("expected_id").isNull(), F.lit("unexpected"))
+        .when(F.col("actual_id").isNull(), F.lit("missing"))
+        .when(F.col("expected_id") == F.col("actual_id"), F.lit("ok"))
+        .otherwise(F.lit("wrong_id"))
+    )
+    return joined.select("kind", "code", "expected_id", "actual_id", status.alias("status"))

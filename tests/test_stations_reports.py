@@ -96,3 +96,19 @@ def test_estimates_are_within_bounds(spark, data_dir):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_code_list_check_statuses(spark):
+    from meteoflow.codes import expected_rows
+
+    # Made-up altered code table: one id swapped, one code dropped, one lower-cased extra.
+    rows = [(k, i, c, "d") for k, c, i in expected_rows() if (k, c) != ("qflag", "Z")]
+    rows = [(k, 99 if (k, c) == ("element", "TMIN") else i, c, d) for k, i, c, d in rows]
+    rows.append(("mflag", 10, "t", "lower case"))
+    df = spark.createDataFrame(rows, schemas.CODE_LISTS)
+    out = {(r.kind, r.code): (r.expected_id, r.actual_id, r.status) for r in audits.code_list_check(df).collect()}
+    assert out[("element", "TMIN")] == (5, 99, "wrong_id")
+    assert out[("qflag", "Z")] == (14, None, "missing")
+    assert out[("mflag", "t")] == (None, 10, "unexpected")
+    assert out[("sflag", "z")] == (30, 30, "ok")
+    assert len(out) == 59
