@@ -112,12 +112,12 @@ class TableStore:
     def write_daily(self, df: DataFrame, mode: str = "overwrite") -> None:
         """Write daily rows partitioned by year (``overwrite`` replaces the whole table).
 
-        Rows are spread by (year, station, date) so that neither a large year
-        nor a busy station ends up in one writing task.
+        No shuffle: each input split writes its rows into their year folders
+        (the writer sorts by year within the task), so the work stays balanced
+        by input size whatever the spread of years or stations.
         """
         (
             self._daily_columns(df)
-            .repartition("year", "station_id", "obs_date")
             .write.mode(mode)
             .option("partitionOverwriteMode", "static")
             .partitionBy("year")
