@@ -5,9 +5,8 @@
 2. Validate every selected file in one distributed pass; the first failing
    file in name order stops the load, and it and every later file change
    nothing. Its failing lines are reported and written to the quarantine table.
-3. Type the kept lines of the valid files once, into a scratch table
-   partitioned by file, with arrival numbers ordered by file, then line, and
-   each file's merge time as its ``created_at``.
+3. Type the kept lines of the valid files with arrival numbers ordered by
+   file, then line, and each file's merge time as their ``created_at``.
 4. Merge. By default all valid files are staged together and merged in one
    plan that reproduces file-by-file merging exactly (later files win through
    their arrival numbers; stamps follow each file's merge time), so every
@@ -69,11 +68,19 @@ class PreparedLoad:
     valid: list[str]
     failed_file: str | None
     failing_lines: DataFrame
-    typed: DataFrame
+    kept: DataFrame
     years_by_file: dict[str, list[int]]
     rows_by_file: dict[str, int]
     start: dt.datetime
 
+    @property
+    def years(self) -> list[int]:
+        return sorted({y for f in self.valid for y in self.years_by_file.get(f, [])})
+
+    @property
+    def rows(self) -> int:
+        return sum(self.rows_by_file.get(f, 0) for f in self.valid)
+
 
 def prepare_load(
     store: TableStore,
@@ -84,41 +91,42 @@ def prepare_load(
     base_seq: int = 1,
     clock: dt.datetime | None = None,
 ) -> PreparedLoad:
-    """Validate the selected files and type the kept lines of the valid ones.
-
-    ``ingest_seq`` is ``base_seq + file position * stride + line_no`` with
-    ``stride`` above every line number, so it is unique and increases with
-    file name order, then line number. ``created_at`` is the file's merge time.
+    """Validate the selected files and describe the kept lines of the valid ones.
+
+    One aggregate per file gives its failing and kept line counts, the years
+    of its kept lines and its largest line number. ``kept`` (not yet written)
+    holds the typed kept lines of the valid files with ``ingest_seq = base_seq
+    + file position * stride + line_no``, ``stride`` above every line number, so
+    arrival numbers are unique and increase with file name order, then line
+    number; ``created_at`` is the file's merge time.
     """
     start = clock or dt.datetime.now()
     files = select_files(lines, prefixes)
     positions = store.spark.createDataFrame(list(zip(files, range(len(files)))), "file_name string, _file_pos int")
     chosen = lines.join(broadcast_if_small(positions), "file_name")
     classified = classify_lines(chosen, listed, stations)
-    summary = classified.agg(
-        F.min(F.when(F.col("reason").isNotNull(), F.col("file_name"))).alias("first_bad"),
+    per_file = classified.groupBy("file_name").agg(
+        F.count(F.col("reason")).alias("bad"),
+        F.count(F.when(F.col("kept"), True)).alias("rows"),
+        F.collect_set(F.when(F.col("kept"), F.year("obs_date"))).alias("years"),
         F.max("line_no").alias("max_line"),
-    ).collect()[0]
-    failed = summary.first_bad
+    ).collect()
+    failing_names = sorted((r.file_name for r in per_file if r.bad), key=lambda n: n.encode("utf-8"))
+    failed = failing_names[0] if failing_names else None
     valid = [f for f in files if failed is None or f.encode("utf-8") < failed.encode("utf-8")]
     failing = classified.filter((F.col("file_name") == F.lit(failed)) & F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"
     )
-    stride = int(summary.max_line or 0) + 1
+    stride = max([int(r.max_line or 0) for r in per_file] + [0]) + 1
     seq = F.lit(base_seq) + F.col("_file_pos").cast("bigint") * F.lit(stride) + F.col("line_no")
     start_ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     merged_at = F.timestamp_millis(F.lit(start_ms) + F.col("_file_pos") * FILE_CLOCK_STEP_MS).cast("timestamp_ntz")
     kept = classified.filter(F.col("kept") & F.col("file_name").isin(valid))
     kept = kept.withColumn("ingest_seq", seq).withColumn("created_at", merged_at)
-    scratch = store.path(f"_scratch/load-{uuid.uuid4().hex}")
-    kept.select(*STAGED_COLUMNS, "file_name", "line_no").write.mode("overwrite").partitionBy("file_name").parquet(scratch)
-    typed = store.spark.read.parquet(scratch).select(*STAGED_COLUMNS, "file_name", "line_no")
-    per_file = typed.groupBy("file_name").agg(
-        F.collect_set(F.year("obs_date")).alias("years"), F.count(F.lit(1)).alias("rows")
-    ).collect()
+    kept = kept.select(*STAGED_COLUMNS, "file_name", "line_no")
     years_by_file = {r.file_name: sorted(r.years) for r in per_file}
     rows_by_file = {r.file_name: r.rows for r in per_file}
-    return PreparedLoad(files, valid, failed, failing, typed, years_by_file, rows_by_file, start)
+    return PreparedLoad(files, valid, failed, failing, kept, years_by_file, rows_by_file, start)
 
 
 def load_archives(
@@ -141,22 +149,24 @@ def load_archives(
         store.write_quarantine(prep.failing_lines)
         report.failing_lines = store.read_quarantine().filter(F.col("file_name") == F.lit(prep.failed_file))
     if per_file:
-        for pos, name in enumerate(prep.valid):
+        # Typed once, by file, so that each file's staging reads only its folder.
+        scratch = store.path(f"_scratch/load-{uuid.uuid4().hex}")
+        prep.kept.write.mode("overwrite").partitionBy("file_name").parquet(scratch)
+        typed = store.spark.read.parquet(scratch).select(*STAGED_COLUMNS, "file_name", "line_no")
+        for name in prep.valid:
             years = prep.years_by_file.get(name, [])
             if years:
-                store.write_staging(prep.typed.filter(F.col("file_name") == F.lit(name)))
+                store.write_staging(typed.filter(F.col("file_name") == F.lit(name)))
                 merge_staged(
                     store, file_clock(prep.start, prep.files.index(name)), check_stations=False, years=years,
                     batch_size_hint=prep.rows_by_file.get(name),
                 )
             report.loaded.append(name)
         return report
-    years = sorted({y for f in prep.valid for y in prep.years_by_file.get(f, [])})
-    if years:
-        store.write_staging(prep.typed)
+    if prep.years:
+        store.write_staging(prep.kept)
         merge_staged(
-            store, prep.start, check_stations=False, years=years,
-            batch_size_hint=sum(prep.rows_by_file.get(f, 0) for f in prep.valid), clock_col="created_at",
+            store, prep.start, check_stations=False, years=prep.years, batch_size_hint=prep.rows, clock_col="created_at"
         )
     report.loaded.extend(prep.valid)
     return report
@@ -178,6 +188,6 @@ def stage_archives(
     existing = store.read_staging().agg(F.max("ingest_seq").alias("m")).collect()[0].m
     base = int(existing or 0) + 1
     prep = prepare_load(store, lines, listed, stations, prefixes, base_seq=base, clock=clock)
-    store.write_staging(prep.typed)
+    store.write_staging(prep.kept)
     appended = store.read_staging().filter(F.col("ingest_seq") >= F.lit(base))
     return prep, appended
