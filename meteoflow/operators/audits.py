@@ -111,7 +111,8 @@ def duplicate_daily_keys(daily: DataFrame) -> DataFrame:
 
 
 def yearly_counts(daily: DataFrame) -> DataFrame:
-    return daily.groupBy(F.year("obs_date").alias("year")).agg(_rows().alias("n"))
+    """Rows per year, in year order (one row per year, so the sort is tiny)."""
+    return daily.groupBy(F.year("obs_date").alias("year")).agg(_rows().alias("n")).orderBy(F.col("year").asc_nulls_last())
 
 
 def date_range(daily: DataFrame) -> DataFrame:
@@ -128,8 +129,10 @@ def incomplete_years(daily: DataFrame, expected: int = 365) -> DataFrame:
     """Station-years whose rows with both temperatures number other than ``expected``.
 
     Rows are counted, not dates; a complete leap year (366) is reported.
+    Ordered by year, then station.
     """
-    return _both_temperature_years(daily).filter(F.col("n") != expected)
+    out = _both_temperature_years(daily).filter(F.col("n") != expected)
+    return out.orderBy(F.col("year").asc_nulls_last(), F.col("station_id").asc_nulls_last())
 
 
 def _days_in_year(year):

@@ -50,9 +50,10 @@ def station_search(
 
 
 def stations_in_cohort(stations: DataFrame, cohorts: DataFrame, state: str, cohort: str) -> DataFrame:
-    """Stations of one state that belong to a named station list (each once)."""
+    """Stations of one state that belong to a named station list (each once), ordered by id."""
     ids = broadcast_if_small(listed_stations(cohorts, cohort))
-    return stations.filter(F.col("state") == F.lit(state)).join(ids, "station_id", "left_semi")
+    found = stations.filter(F.col("state") == F.lit(state)).join(ids, "station_id", "left_semi")
+    return found.orderBy(F.col("station_id").asc_nulls_last())
 
 
 def enable_stations(stations: DataFrame, ids: DataFrame) -> DataFrame:

@@ -46,3 +46,10 @@ def index_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "forecast_payloads")
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every table under ``root`` as a temporary view of the same name, for ad hoc SQL."""
+    for name in schemas.TABLES:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(schemas.TABLES)

@@ -58,3 +58,12 @@ def test_gzip_archives_read_in_line_order(spark):
     scan = {r.file_name: r for r in archives.archive_line_scan(lines).collect()}
     assert scan["2011.csv.gz"].lines == 3 and scan["2010.csv.gz"].blank_lines == 0
     assert lines.select(F.countDistinct("file_name", "line_no")).collect()[0][0] == len(rows)
+
+
+def test_views_for_ad_hoc_sql(spark, data_dir):
+    from meteoflow.sources.tables import register_views
+
+    names = register_views(spark, f"{data_dir}/sf0.001")
+    assert "daily_obs" in names
+    n = spark.sql("SELECT count(*) AS n FROM daily_obs WHERE year = 2024").collect()[0].n
+    assert n == spark.read.parquet(f"{data_dir}/sf0.001/daily_obs.parquet").filter("year = 2024").count()
