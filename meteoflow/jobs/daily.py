@@ -82,6 +82,10 @@ def null_overwrite_readings(spark: SparkSession, root: str) -> DataFrame:
     return merge.null_overwrite_readings(tables.daily_obs(spark, root), tables.staged_readings(spark, root))
 
 
+def merge_preview_summary(spark: SparkSession, root: str) -> DataFrame:
+    return merge.merge_preview_summary(tables.daily_obs(spark, root), tables.staged_readings(spark, root))
+
+
 def approx_distinct_dates(spark: SparkSession, root: str) -> DataFrame:
     return estimates.approx_distinct_dates(tables.daily_obs(spark, root))
 

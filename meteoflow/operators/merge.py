@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoflow.functions.joins import DEFAULT_BROADCAST_ROWS, null_safe_on
+from meteoflow.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, null_safe_on
 from meteoflow.schemas import DAILY_COLUMNS, DAILY_KEY, MEASURES, STAGED_COLUMNS
 
 WIDE_COLUMNS = DAILY_KEY + list(MEASURES.values()) + [f"has_{m}" for m in MEASURES.values()]
@@ -104,7 +104,7 @@ def apply_measures(daily: DataFrame, staged: DataFrame, clock: dt.datetime | Col
     """
     wide = widen_observations(staged).filter(_any_measure())
     b = _prefixed(wide, "b_")
-    joined = daily.join(_maybe_broadcast(b, batch_rows), _key_match(daily, b), "inner")
+    joined = daily.join(broadcast_if_small(b, batch_rows), _key_match(daily, b), "inner")
     measures = [
         F.when(F.col(f"b_has_{m}"), F.col(f"b_{m}")).otherwise(F.col(m)).alias(m) for m in MEASURES.values()
     ]
@@ -167,10 +167,6 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _key_match(left: DataFrame, right: DataFrame) -> Column:
     """Null-safe match of a daily-side key (plain names) with a batch-side key (``b_`` names)."""
     cond = None
@@ -216,7 +212,7 @@ def merge_change_log(daily: DataFrame, staged: DataFrame, batch_rows: int = DEFA
     """
     wide = widen_observations(staged, with_seq=True).filter(_any_measure())
     b = _prefixed(wide, "b_")
-    joined = daily.join(_maybe_broadcast(b, batch_rows), _key_match(daily, b), "inner")
+    joined = daily.join(broadcast_if_small(b, batch_rows), _key_match(daily, b), "inner")
     per_element = [
         F.struct(
             F.lit(element).alias("element"),
@@ -244,7 +240,7 @@ def null_overwrite_readings(daily: DataFrame, staged: DataFrame, batch_rows: int
     blanks = winners.filter(F.col("value").isNull()).select(
         *[F.col(k).alias(f"b_{k}") for k in DAILY_KEY], F.col("element").alias("b_element"), F.col("ingest_seq")
     )
-    joined = daily.join(_maybe_broadcast(blanks, batch_rows), _key_match(daily, blanks), "inner")
+    joined = daily.join(broadcast_if_small(blanks, batch_rows), _key_match(daily, blanks), "inner")
     element = F.col("b_element")
     old = F.when(element == "TMAX", F.col("tmax")).when(element == "TMIN", F.col("tmin"))
     old = old.when(element == "PRCP", F.col("prcp")).when(element == "SNOW", F.col("snow"))
@@ -267,3 +263,25 @@ def conflicting_staged_readings(staged: DataFrame) -> DataFrame:
     return g.filter(F.col("distinct_values") > 1).select(
         *DAILY_KEY, "element", "readings", F.col("distinct_values").cast("bigint"), "winning_value"
     )
+
+
+def merge_preview_summary(daily: DataFrame, staged: DataFrame, batch_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """What a merge of ``staged`` would do, as counts, before anything is written.
+
+    One row per check: ``staged_readings`` (rows in the batch), ``new_keys``
+    (keys the merge would add), ``updated_rows`` (existing rows that would
+    receive a measure), ``changed_measures`` (measures whose value would
+    change) and ``blanked_measures`` (stored measures a NULL reading would blank).
+    """
+    parts = {
+        "staged_readings": staged,
+        "new_keys": new_daily_keys(staged, daily),
+        "updated_rows": apply_measures(daily, staged, F.current_timestamp(), batch_rows),
+        "changed_measures": merge_change_log(daily, staged, batch_rows),
+        "blanked_measures": null_overwrite_readings(daily, staged, batch_rows),
+    }
+    out = None
+    for name, df in parts.items():
+        row = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check_name"), "n")
+        out = row if out is None else out.unionByName(row)
+    return out
