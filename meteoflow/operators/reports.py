@@ -198,9 +198,9 @@ def precipitation_snow_totals(daily: DataFrame) -> DataFrame:
 def forecast_vs_history(payloads: DataFrame, daily: DataFrame) -> DataFrame:
     """Each forecast high against the station's highs on the same calendar day in earlier years.
 
-    The forecast side is small per station; the join is an equi-join on
-    (station, month, day), so daily rows shuffle by a fine-grained key and a
-    busy station spreads over 366 calendar days.
+    Daily rows are first cut to the (station, month, day) keys that some
+    forecast asks about, with a semi join against those keys (a size-checked
+    broadcast), so only relevant history is shuffled for the final join.
     """
     f = payloads.select(
         "request_id",
@@ -221,6 +221,8 @@ def forecast_vs_history(payloads: DataFrame, daily: DataFrame) -> DataFrame:
         F.year("obs_date").alias("_hy"),
         tenths_c_to_f("tmax").alias("_tf"),
     )
+    asked = f.select(F.col("station_id").alias("_sid"), F.col("_m").alias("_hm"), F.col("_d").alias("_hd")).distinct()
+    h = h.join(broadcast_if_small(asked), ["_sid", "_hm", "_hd"], "left_semi")
     joined = f.join(
         h,
         (f["station_id"] == h["_sid"]) & (f["_m"] == h["_hm"]) & (f["_d"] == h["_hd"]) & (h["_hy"] < f["_y"]),

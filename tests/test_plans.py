@@ -52,3 +52,8 @@ def test_year_filter_prunes_daily_partitions(spark, data_dir):
 def test_reports_broadcast_stations(spark, data_dir):
     plan = _plan(reports.temperature_report(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan
+
+
+def test_forecast_history_cut_by_broadcast_semi_join(spark, data_dir):
+    plan = _plan(reports.forecast_vs_history(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
