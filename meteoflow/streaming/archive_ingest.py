@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
@@ -81,7 +82,15 @@ class ArchiveIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # One row per archive in this micro-batch: landing time, failing and
         # kept line counts and the years of kept lines, from one pass.
-        classified = classify_lines(batch, self.listed, self.stations)
+        # Read twice (counts, then staging); a lost cached block is recomputed
+        # from the replayable file source.
+        classified = classify_lines(batch, self.listed, self.stations).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(classified, batch_id)
+        finally:
+            classified.unpersist()
+
+    def _process(self, classified: DataFrame, batch_id: int) -> None:
         per_file = classified.groupBy("file_name").agg(
             F.min("landed_at").alias("landed_at"),
             F.count(F.col("reason")).alias("bad"),

@@ -116,3 +116,14 @@ def test_staging_appends_with_increasing_numbers(spark, root):
     assert order == sorted(order)
     assert len({r.ingest_seq for r in rows}) == len(rows)
     assert {r.file_name for r in rows} <= set(prep.valid)
+
+
+def test_init_creates_tables_and_seeds_codes(spark, root):
+    from meteoflow import schemas
+    from meteoflow.jobs.tables import init_weather_tables
+
+    out = {r.table_name: r for r in init_weather_tables(spark, root).collect()}
+    assert {n: out[n].rows for n in ("staging", "stations", "daily")} == {"staging": 0, "stations": 0, "daily": 0}
+    assert out["daily"].columns.split(",") == schemas.DAILY_COLUMNS
+    assert out["codes"].rows == 58
+    assert set(out["stations"].columns.split(",")) == set(schemas.STATION_COLUMNS)
