@@ -67,3 +67,29 @@ def test_views_for_ad_hoc_sql(spark, data_dir):
     assert "daily_obs" in names
     n = spark.sql("SELECT count(*) AS n FROM daily_obs WHERE year = 2024").collect()[0].n
     assert n == spark.read.parquet(f"{data_dir}/sf0.001/daily_obs.parquet").filter("year = 2024").count()
+
+
+def test_gzip_archive_loads_into_daily(spark):
+    from meteoflow.plans.loading import load_archives
+    from meteoflow.plans.store import TableStore
+    from tests.golden import A, B, C, listed_df, stations_df
+
+    folder = new_run_dir(spark, "test-gz-load")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    with gzip.open(os.path.join(local, "2010.csv.gz"), "wt") as fh:
+        fh.write("\n".join(BATCH1_LINES) + "\n")
+    paths = [r.path for r in archives.list_archive_files(spark, folder).collect()]
+    store = TableStore(spark, new_run_dir(spark, "test-gz-store"))
+    store.init_tables(stations=stations_df(spark))
+    report = load_archives(store, archives.read_archive_files(spark, paths), listed_df(spark, [A, B, C]), stations_df(spark), ["2010"])
+    assert report.loaded == ["2010.csv.gz"] and report.failed_file is None
+    rows = {(r.station_id, str(r.obs_date), r.obs_minute): (r.tmax, r.tmin, r.prcp, r.snow) for r in store.read_daily().collect()}
+    assert rows == {
+        (A, "2010-01-24", 420): (101, -50, 0, 0),
+        (A, "2010-01-25", 420): (None, -20, None, None),
+        (A, "2010-01-25", 1080): (20, None, None, None),
+        (B, "2010-01-24", None): (56, -83, None, None),
+        (B, "2010-01-25", None): (None, None, 13, None),
+        (C, "2010-01-24", 1440): (0, -100, None, None),
+    }
