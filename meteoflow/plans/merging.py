@@ -38,6 +38,33 @@ def unknown_stations(staged: DataFrame, stations: DataFrame) -> DataFrame:
     return staged.select("station_id").distinct().join(known, "station_id", "left_anti")
 
 
+@dataclass
+class BatchProfile:
+    unknown_stations: list[str]
+    years: list[int]
+    rows: int
+
+
+def profile_batch(staged: DataFrame, stations: DataFrame, max_unknown: int = 20) -> BatchProfile:
+    """Unknown stations, touched years and row count of a batch, in one aggregate.
+
+    The station lookup is a size-checked broadcast; the result holds at most
+    ``max_unknown`` station ids and one year per calendar year touched.
+    """
+    known = broadcast_if_small(stations.select("station_id").distinct().withColumn("_known", F.lit(True)))
+    row = (
+        staged.select("station_id", "obs_date")
+        .join(known, "station_id", "left")
+        .agg(
+            F.slice(F.array_sort(F.collect_set(F.when(F.col("_known").isNull(), F.col("station_id")))), 1, max_unknown).alias("unknown"),
+            F.collect_set(F.year("obs_date")).alias("years"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .collect()[0]
+    )
+    return BatchProfile(list(row.unknown), sorted(row.years), int(row.rows))
+
+
 def touched_years(staged: DataFrame) -> list[int]:
     """Distinct years of the staged dates (one small aggregate; at most a few hundred values)."""
     rows = staged.select(F.year("obs_date").alias("y")).distinct().collect()
@@ -66,9 +93,11 @@ def merge_staged(
     batch = staged if staged is not None else store.read_staging()
     if check_stations:
         st = stations if stations is not None else store.read_stations()
-        missing = [r.station_id for r in unknown_stations(batch, st).limit(20).collect()]
-        if missing:
-            raise UnknownStationError(missing)
+        profile = profile_batch(batch, st)
+        if profile.unknown_stations:
+            raise UnknownStationError(profile.unknown_stations)
+        years = profile.years if years is None else years
+        batch_size_hint = profile.rows if batch_size_hint is None else batch_size_hint
     if years is None:
         years = touched_years(batch)
     if not years:
