@@ -87,6 +87,11 @@ def test_load_matches_brute_force(spark, root):
     assert got == want
     stamps = s.read_daily().filter(F.col("created_at") > F.col("modified_at")).count()
     assert stamps == 0
+    # A rerun after the stop leaves keys and measures as they are.
+    again = load_archives(s, tables.obs_lines(spark, root), listed, s.read_stations(), prefixes, clock=CLOCK + dt.timedelta(days=1))
+    assert again.failed_file == report.failed_file
+    rerun = sorted(tuple(r) for r in s.read_daily().select("station_id", "obs_date", "obs_minute", *MEASURES.values()).collect())
+    assert rerun == want
 
 
 def test_failing_file_stops_load(spark):
