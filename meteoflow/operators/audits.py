@@ -205,19 +205,33 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _stack(one_row: DataFrame, names: list[str]) -> DataFrame:
+    """Turn the named columns of a one-row aggregate into (check_name, n) rows."""
+    pairs = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n")) for n in names])
+    return one_row.select(F.explode(pairs).alias("c")).select("c.check_name", "c.n")
+
+
 def data_quality_summary(staged: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per audit with the number of rows it reports, for a health check after a load."""
-    checks = {
-        "staged_rows": staged,
-        "daily_rows": daily,
-        "measurement_flagged": measurement_flagged(staged),
-        "quality_flagged": quality_flagged(staged),
+    """One row per audit with the number of rows it reports, for a health check after a load.
+
+    The plain and flag counts of each table come from one aggregate per table;
+    the grouped audits each add their own pass.
+    """
+    staged_counts = staged.agg(
+        _rows().alias("staged_rows"),
+        F.count("mflag").alias("measurement_flagged"),
+        F.count("qflag").alias("quality_flagged"),
+    )
+    stacked = _stack(staged_counts, ["staged_rows"]).unionByName(
+        _stack(daily.agg(_rows().alias("daily_rows")), ["daily_rows"])
+    ).unionByName(_stack(staged_counts, ["measurement_flagged", "quality_flagged"]))
+    grouped = {
         "incomplete_days": incomplete_days(staged),
         "days_missing_tmin": days_missing_element(staged, "TMIN"),
         "duplicate_daily_keys": duplicate_daily_keys(daily),
         "incomplete_years": incomplete_years(daily),
     }
-    return row_counts(checks).withColumnRenamed("table_name", "check_name")
+    return stacked.unionByName(row_counts(grouped).withColumnRenamed("table_name", "check_name"))
 
 
 # --- code tables -------------------------------------------------------------
