@@ -30,7 +30,7 @@ from meteoflow.plans.loading import file_clock
 from meteoflow.plans.merging import merge_staged
 from meteoflow.plans.store import TableStore
 from meteoflow.schemas import STAGED_COLUMNS
-from meteoflow.streaming.sources import archive_line_stream
+from meteoflow.streaming.sources import archive_line_stream, archive_text_stream
 
 MERGED_LOG = "merged_files"
 _MERGED_SCHEMA = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint"
@@ -82,6 +82,10 @@ class ArchiveIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # One row per archive in this micro-batch: landing time, failing and
         # kept line counts and the years of kept lines, from one pass.
+        if "line_no" not in batch.columns:
+            # Lines read straight from gzip archives: number them in file order
+            # (a gzip file is one partition, read front to back).
+            batch = batch.withColumn("line_no", F.monotonically_increasing_id())
         # Read twice (counts, then staging); a lost cached block is recomputed
         # from the replayable file source.
         classified = classify_lines(batch, self.listed, self.stations).persist(StorageLevel.MEMORY_AND_DISK)
@@ -158,17 +162,21 @@ def run_archive_ingest(
     prefixes: list[str],
     clock: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
+    gzip_files: bool = False,
 ) -> IngestOutcome:
     """Process every archive available in ``landing`` and stop (``availableNow``).
 
-    Returns the archives merged so far (from the durable log) and the archive
-    that stopped the stream, if any. Calling it again resumes from the
-    checkpoint.
+    ``landing`` holds archive-line files (Parquet with ``file_name, line_no,
+    line, landed_at``) or, with ``gzip_files``, the ``*.gz`` archives
+    themselves. Returns the archives merged so far (from the durable log) and
+    the archive that stopped the stream, if any. Calling it again resumes from
+    the checkpoint.
     """
     spark = store.spark
     ingest = ArchiveIngest(store, listed, stations, prefixes, clock)
+    source = archive_text_stream if gzip_files else archive_line_stream
     query = (
-        archive_line_stream(spark, landing, max_files_per_trigger)
+        source(spark, landing, max_files_per_trigger)
         .writeStream.foreachBatch(ingest)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
