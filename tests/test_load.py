@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 
 import pytest
@@ -132,3 +133,27 @@ def test_init_creates_tables_and_seeds_codes(spark, root):
     assert out["daily"].columns.split(",") == schemas.DAILY_COLUMNS
     assert out["codes"].rows == 58
     assert set(out["stations"].columns.split(",")) == set(schemas.STATION_COLUMNS)
+
+
+def test_staged_rows_are_the_kept_lines_of_valid_files(spark, root):
+    s = TableStore(spark, new_run_dir(spark, "test-stage-content"))
+    s.init_tables(stations=tables.station_meta(spark, root), staging=tables.staged_readings(spark, root))
+    listed = listed_stations(tables.station_cohorts(spark, root), "collect")
+    _, appended = stage_archives(s, tables.obs_lines(spark, root), listed, s.read_stations(), ["1", "2"])
+    # Brute force over collected rows: files in name order up to the first failing one.
+    listed_ids = {r.station_id for r in listed.collect()}
+    known = {r.station_id for r in tables.station_meta(spark, root).select("station_id").collect()}
+    parsed = parse_observation_lines(tables.obs_lines(spark, root)).collect()
+    files = sorted({r.file_name for r in parsed if r.file_name.endswith(".gz") and r.file_name[:1] in "12"}, key=str.encode)
+    want = []
+    for f in files:
+        rows = [r for r in parsed if r.file_name == f]
+        kept = [r for r in rows if r.field_count >= 3 and r.station_id in listed_ids and r.element in MEASURES]
+        failing = any(r.field_count < 3 for r in rows) or any(r.problem is not None or r.station_id not in known for r in kept)
+        if failing:
+            break
+        want += [(r.file_name, r.line_no, r.station_id, r.obs_date, r.element, r.value, r.mflag, r.qflag, r.sflag, r.obs_minute) for r in kept]
+    cols = ["file_name", "line_no", "station_id", "obs_date", "element", "value", "mflag", "qflag", "sflag", "obs_minute"]
+    got = collections.Counter(tuple(r) for r in appended.select(*cols).collect())
+    assert got == collections.Counter(want)
+    assert s.read_staging().count() == tables.staged_readings(spark, root).count() + len(want)
