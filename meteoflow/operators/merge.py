@@ -27,6 +27,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoflow.functions.clock import wall_clock
 from meteoflow.functions.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, null_safe_on
 from meteoflow.schemas import DAILY_COLUMNS, DAILY_KEY, MEASURES, STAGED_COLUMNS
 
@@ -84,9 +85,7 @@ def new_daily_keys(staged: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def _clock(clock: dt.datetime | Column) -> Column:
-    if isinstance(clock, Column):
-        return clock.cast("timestamp_ntz")
-    return F.lit(clock).cast("timestamp_ntz")
+    return wall_clock(clock)
 
 
 def _any_measure(prefix: str = "has_") -> Column:

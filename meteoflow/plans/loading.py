@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.functions.clock import plus_milliseconds
 from meteoflow.functions.joins import broadcast_if_small
 from meteoflow.functions.text import clean_prefixes
 from meteoflow.operators.validation import classify_lines
@@ -119,8 +120,7 @@ def prepare_load(
     )
     stride = max([int(r.max_line or 0) for r in per_file] + [0]) + 1
     seq = F.lit(base_seq) + F.col("_file_pos").cast("bigint") * F.lit(stride) + F.col("line_no")
-    start_ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    merged_at = F.timestamp_millis(F.lit(start_ms) + F.col("_file_pos") * FILE_CLOCK_STEP_MS).cast("timestamp_ntz")
+    merged_at = plus_milliseconds(start, F.col("_file_pos") * FILE_CLOCK_STEP_MS)
     kept = classified.filter(F.col("kept") & F.col("file_name").isin(valid))
     kept = kept.withColumn("ingest_seq", seq).withColumn("created_at", merged_at)
     kept = kept.select(*STAGED_COLUMNS, "file_name", "line_no")
