@@ -39,6 +39,7 @@ def merge_staged_into_daily(spark: SparkSession, root: str, clock: dt.datetime =
     try:
         merge_staged(store, clock, stations=store.read_stations())
     except UnknownStationError:
+        # The batch is rejected as a whole: daily and staging stay as they were.
         pass
     return store.read_daily().select(*DAILY_COLUMNS)
 

@@ -115,6 +115,15 @@ def test_unknown_station_rejects_batch(spark, store):
     store.clear_staging()
 
 
+def test_unknown_stations_lists_missing_ids(spark):
+    from meteoflow.plans.merging import profile_batch, unknown_stations
+
+    bad = batch2_df(spark).withColumn("station_id", F.when(F.col("ingest_seq") == 1000, F.lit("ZZ000000000")).otherwise(F.col("station_id")))
+    assert [r.station_id for r in unknown_stations(bad, stations_df(spark)).collect()] == ["ZZ000000000"]
+    profile = profile_batch(bad, stations_df(spark))
+    assert profile.unknown_stations == ["ZZ000000000"] and profile.years == [2010, 2012] and profile.rows == 6
+
+
 def test_broadcast_and_shuffled_merge_agree(spark):
     b1 = _batch1(spark)
     empty = spark.createDataFrame([], schemas.DAILY)
