@@ -78,9 +78,13 @@ def widen_observations(staged: DataFrame, with_seq: bool = False, clock_col: str
 
 
 def new_daily_keys(staged: DataFrame, daily: DataFrame) -> DataFrame:
-    """Distinct batch keys (any element) that no daily row has; NULL time matches NULL."""
+    """Distinct batch keys (any element) that no daily row has; NULL time matches NULL.
+
+    Both sides are reduced to distinct keys first (a partial aggregate), so
+    repeated copies of one key are collapsed before the shuffle.
+    """
     keys = staged.select(*DAILY_KEY).distinct()
-    existing = daily.select(*DAILY_KEY)
+    existing = daily.select(*DAILY_KEY).distinct()
     return keys.join(existing, null_safe_on(keys, existing, DAILY_KEY), "left_anti")
 
 
