@@ -15,9 +15,10 @@ Rules of the merge:
 
 The pivot is one hash aggregate with ``max_by`` per element, which keeps
 "absent" (no reading) apart from "present with NULL value". The merge joins
-the pivoted batch to the daily rows with null-safe keys: a batch below a
-size bound is broadcast so the daily side is never shuffled, and a larger
-batch uses a shuffled full outer join.
+the pivoted batch to the daily rows with null-safe keys and adds the batch
+keys the daily side lacks with an anti join: a batch below a size bound is
+broadcast so the daily side is never shuffled; a larger batch uses shuffled
+left and anti joins, which adaptive execution can split on skewed keys.
 """
 
 from __future__ import annotations
@@ -151,18 +152,19 @@ def merge_daily(
     else:
         small = b.limit(batch_rows + 1).count() <= batch_rows
     d = daily.withColumn("_in_daily", F.lit(True))
+    bb = b.withColumn("_in_batch", F.lit(True))
+    batch_keys = b.select(*[f"b_{k}" for k in DAILY_KEY])
     if small:
-        bb = F.broadcast(b.withColumn("_in_batch", F.lit(True)))
-        updated = d.join(bb, _key_match(d, bb), "left")
-        # Keys the daily side already has: a second pass over the daily rows
-        # against the broadcast batch keys; the result is at most the batch size.
-        batch_keys = F.broadcast(b.select(*[f"b_{k}" for k in DAILY_KEY]))
-        seen = d.select(*DAILY_KEY).join(batch_keys, _key_match(d, batch_keys), "left_semi").distinct()
-        fresh = bb.join(F.broadcast(seen), _key_match(seen, bb), "left_anti")
-        joined = updated.unionByName(fresh, allowMissingColumns=True)
-    else:
-        bb = b.withColumn("_in_batch", F.lit(True))
-        joined = d.join(bb, _key_match(d, bb), "full")
+        bb, batch_keys = F.broadcast(bb), F.broadcast(batch_keys)
+    # Every daily row with its batch values, if any (a left join: with a small
+    # batch a broadcast, so daily rows are never shuffled; otherwise a shuffled
+    # join whose skewed daily keys adaptive execution can split).
+    updated = d.join(bb, _key_match(d, bb), "left")
+    # Batch keys the daily side lacks: daily keys that occur in the batch
+    # (deduplicated, at most the batch size), then an anti join.
+    seen = d.select(*DAILY_KEY).join(batch_keys, _key_match(d, batch_keys), "left_semi").distinct()
+    fresh = bb.join(F.broadcast(seen) if small else seen, _key_match(seen, bb), "left_anti")
+    joined = updated.unionByName(fresh, allowMissingColumns=True)
     return _merged_columns(joined, clock, versioned, per_file_clocks=clock_col is not None)
 
 

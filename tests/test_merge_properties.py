@@ -49,6 +49,11 @@ def test_merge_matches_model(spark, daily, staged):
     )
     want = model(daily, staged)
     cols = ["station_id", "obs_date", "obs_minute", "tmax", "tmin", "prcp", "snow", "created_at", "modified_at"]
-    for batch_rows in (500_000, 0):
-        got = collections.Counter(tuple(r) for r in merge_daily(d, s.repartition(3), T, batch_rows=batch_rows).select(*cols).collect())
-        assert got == want
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for batch_rows, auto_broadcast in ((500_000, previous), (0, "-1")):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", auto_broadcast)
+        try:
+            merged = merge_daily(d, s.repartition(3), T, batch_rows=batch_rows).select(*cols).collect()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        assert collections.Counter(tuple(r) for r in merged) == want

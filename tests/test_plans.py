@@ -36,8 +36,14 @@ def test_merge_broadcasts_small_batch_and_shuffles_large(spark, data_dir):
     d, s = tables.daily_obs(spark, root), tables.staged_readings(spark, root)
     small = _plan(merge_daily(d, s, dt.datetime(2025, 7, 1)))
     assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
-    large = _plan(merge_daily(d, s, dt.datetime(2025, 7, 1), batch_rows=0))
-    assert "FullOuter" in large
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        large = _plan(merge_daily(d, s, dt.datetime(2025, 7, 1), batch_rows=0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in large and "FullOuter" not in large and "BroadcastHashJoin" not in large
+    assert "LeftOuter" in large and "LeftAnti" in large
 
 
 def test_year_filter_prunes_daily_partitions(spark, data_dir):
