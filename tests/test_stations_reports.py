@@ -112,3 +112,35 @@ def test_code_list_check_statuses(spark):
     assert out[("mflag", "t")] == (None, 10, "unexpected")
     assert out[("sflag", "z")] == (30, 30, "ok")
     assert len(out) == 59
+
+
+def test_chart_takes_latest_usable_forecast(spark):
+    from decimal import Decimal
+
+    history = spark.createDataFrame(
+        [
+            (A, "ALPHA", "CO", dt.date(2010, 1, 24), 420, Decimal("50.18"), Decimal("23.00"), Decimal("36.59")),
+            (A, "ALPHA", "CO", dt.date(2010, 1, 24), 1080, Decimal("51.00"), Decimal("23.00"), Decimal("37.00")),
+            (A, "ALPHA", "CO", dt.date(2012, 1, 24), 420, Decimal("59.00"), Decimal("33.80"), Decimal("46.40")),
+            (B, None, "CO", dt.date(2010, 1, 24), None, Decimal("42.80"), Decimal("17.06"), Decimal("29.93")),
+        ],
+        "station_id string, name string, state string, obs_date date, obs_minute int, tmax_f decimal(7,2), tmin_f decimal(7,2), tavg_f decimal(7,2)",
+    )
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # Made-up forecast responses: the latest fetch ties on time; the higher usable request wins.
+    payloads = spark.createDataFrame(
+        [
+            (1, A, t1, '{"temperatureMax":[40]}'),
+            (2, A, t2, '{"temperatureMax":[50]}'),
+            (4, A, t2, '{"temperatureMax":[55.5]}'),
+            (5, A, t2, '{"temperatureMax":[null]}'),
+            (6, B, dt.datetime(2024, 2, 1), '{"temperatureMax":[99]}'),
+        ],
+        schemas.FORECAST_PAYLOADS,
+    )
+    chart = reports.same_day_chart(history, payloads, A).collect()
+    today = sorted((r.obs_date, r.temp_f) for r in chart if r.series == "Today")
+    assert today == [(dt.date(2010, 1, 24), 55.5), (dt.date(2012, 1, 24), 55.5)]
+    assert sorted(r.series or "" for r in chart if r.series != "Today") == ["", "ALPHA", "ALPHA", "ALPHA"]
+    unusable = payloads.filter("request_id = 5")
+    assert [r for r in reports.same_day_chart(history, unusable, A).collect() if r.series == "Today"] == []
