@@ -93,3 +93,14 @@ def test_gzip_archive_loads_into_daily(spark):
         (B, "2010-01-25", None): (None, None, 13, None),
         (C, "2010-01-24", 1440): (0, -100, None, None),
     }
+
+
+def test_only_selected_archives_are_read(spark):
+    folder = new_run_dir(spark, "test-gz-select")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    for name in ("1999.csv.gz", "2010.csv.gz", "2011.csv.gz", "2010.csv"):
+        with gzip.open(os.path.join(local, name), "wt") as fh:
+            fh.write(f"{name},line\n")
+    lines = archives.read_selected_archives(spark, folder, ["201", "2010", " "])
+    assert sorted(r.file_name for r in lines.collect()) == ["2010.csv.gz", "2011.csv.gz"]
