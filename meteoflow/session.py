@@ -25,12 +25,19 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Settings read only when the Spark context starts: remove checkpoint files
+#: once the DataFrames that wrote them are gone.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "meteoflow", **conf: str) -> SparkSession:
-    """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""
+    """Create or reuse a session with :data:`STARTUP_CONF` and :data:`RECOMMENDED_CONF` applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_runtime_conf(spark)
