@@ -63,3 +63,15 @@ def test_reports_broadcast_stations(spark, data_dir):
 def test_forecast_history_cut_by_broadcast_semi_join(spark, data_dir):
     plan = _plan(reports.forecast_vs_history(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_positions_are_exact_across_partitions(spark):
+    from meteoflow.functions.positions import with_position
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g")).repartition(16)
+    rows = with_position(df, [F.col("g").asc(), F.col("k").desc()], "pos").collect()
+    assert sorted(r.pos for r in rows) == list(range(1, 5001))
+    ordered = sorted(rows, key=lambda r: r.pos)
+    assert [(r.g, -r.k) for r in ordered] == sorted((r.g, -r.k) for r in rows)
+    plan = _plan(with_position(df, [F.col("k").asc()], "pos"))
+    assert "Window" not in plan.split("BroadcastExchange")[0]
