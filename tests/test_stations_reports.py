@@ -144,3 +144,29 @@ def test_chart_takes_latest_usable_forecast(spark):
     assert sorted(r.series or "" for r in chart if r.series != "Today") == ["", "ALPHA", "ALPHA", "ALPHA"]
     unusable = payloads.filter("request_id = 5")
     assert [r for r in reports.same_day_chart(history, unusable, A).collect() if r.series == "Today"] == []
+
+
+def test_forecast_against_earlier_years_only(spark):
+    daily = _daily(spark, [
+        (A, dt.date(2020, 2, 29), 0, 100, 0),   # 50.00 F
+        (A, dt.date(2016, 2, 29), 0, 200, 0),   # 68.00 F
+        (A, dt.date(2016, 2, 28), 0, 300, 0),   # other calendar day
+        (A, dt.date(2024, 2, 29), 0, 0, 0),     # same year as the fetch: not history
+        (A, dt.date(2012, 2, 29), 0, 150, None),  # no low: not history
+    ])
+    # Made-up forecast responses.
+    payloads = spark.createDataFrame(
+        [
+            (1, A, dt.datetime(2024, 2, 29, 6), '{"temperatureMax":[60]}'),
+            (2, B, dt.datetime(2024, 2, 29, 6), '{"temperatureMax":[60]}'),
+            (3, None, dt.datetime(2024, 2, 29, 6), '{"temperatureMax":[60]}'),
+            (4, A, dt.datetime(2024, 2, 29, 6), '{"temperatureMax":[]}'),
+        ],
+        schemas.FORECAST_PAYLOADS,
+    )
+    out = {r.request_id: r for r in reports.forecast_vs_history(payloads, daily).collect()}
+    assert set(out) == {1, 2}
+    r = out[1]
+    assert (r.forecast_f, r.years, str(r.hist_max_f), r.hist_mean_f, r.warmer_than) == (60.0, 2, "68.00", 59.0, 1)
+    none = out[2]
+    assert (none.years, none.hist_max_f, none.hist_mean_f, none.warmer_than) == (0, None, None, 0)
