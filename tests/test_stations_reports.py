@@ -170,3 +170,25 @@ def test_forecast_against_earlier_years_only(spark):
     assert (r.forecast_f, r.years, str(r.hist_max_f), r.hist_mean_f, r.warmer_than) == (60.0, 2, "68.00", 59.0, 1)
     none = out[2]
     assert (none.years, none.hist_max_f, none.hist_mean_f, none.warmer_than) == (0, None, None, 0)
+
+
+def test_yearly_totals_and_monthly_summary(spark):
+    def row(sid, d, minute, tmax, tmin, prcp, snow):
+        return (sid, d, minute, tmax, tmin, prcp, snow, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1), d.year)
+
+    d1, d2 = dt.date(2010, 1, 5), dt.date(2010, 1, 6)
+    daily = spark.createDataFrame([
+        row(A, d1, 420, 100, 0, 5, None),
+        row(A, d1, 420, 100, 0, 5, None),      # repeated row counts again
+        row(A, d1, 1080, None, None, 0, 10),
+        row(A, d2, 420, 200, 100, None, 0),
+        row(B, d1, None, None, None, None, None),
+    ], schemas.DAILY)
+    totals = {r.station_id: r for r in reports.precipitation_snow_totals(daily).collect()}
+    a = totals[A]
+    assert (a.prcp_total, a.snow_total, a.prcp_days, a.snow_days, a.reported_days) == (10, 10, 2, 1, 1)
+    b = totals[B]
+    assert (b.prcp_total, b.snow_total, b.prcp_days, b.snow_days, b.reported_days) == (None, None, 0, 0, 0)
+    (m,) = reports.monthly_temperature_summary(daily).collect()
+    assert (m.station_id, m.days, m.rows, str(m.max_tmax_f), str(m.min_tmin_f)) == (A, 2, 3, "68.00", "32.00")
+    assert abs(m.mean_tmax_f - (50.0 + 50.0 + 68.0) / 3) < 1e-9
