@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoflow.operators import audits, merge
+from meteoflow.operators import audits, merge, validation
 from meteoflow.sources import tables
 
 
@@ -65,9 +65,7 @@ def conflicting_staged_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_row_violations(spark: SparkSession, root: str) -> DataFrame:
-    from meteoflow.operators.validation import staged_row_violations as rule_check
-
-    return rule_check(tables.staged_readings(spark, root))
+    return validation.staged_row_violations(tables.staged_readings(spark, root))
 
 
 def code_list_check(spark: SparkSession, root: str) -> DataFrame:
