@@ -32,6 +32,8 @@ from meteoflow.llm.rolling import RollingHash, mix
 from meteoflow.llm.tables import saved
 from meteoflow.llm.texts import arrow_schema, lower_ascii
 
+#: Most members of a posting list that are compared in one group; longer lists are split.
+BLOCK = 4096
 _CHUNK = 4_000_000
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _FACTORS = np.random.default_rng(3).integers(1, 2**62, 64, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,7 +73,7 @@ def least_matches(coordinates: int, similarity: float, missed: float = 1e-6) ->
 def _sketch(docs: DataFrame, words: int, coordinates: int, *, with_set: bool) -> DataFrame:
     """``(doc_id, n, node)`` with the signature, or with the full set; ``node`` hashes the whole set."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n long, node long, hashes array<long>"
+    schema = f"doc_id {kind}, n long, node long, brief binary, hashes array<long>"
     target = arrow_schema(docs, schema)
 
     def sketch(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +95,11 @@ def _sketch(docs: DataFrame, words: int, coordinates: int, *, with_set: bool) ->
                     nodes[filled] = mix(np.add.reduceat(mix(joined + _FACTORS[-1]), first[filled]))
                     for c in range(0 if with_set else coordinates):
                         minima[filled, c] = np.minimum.reduceat(joined * _FACTORS[c], first[filled])
-                lists = (joined, np.append(first, len(joined))) if with_set else (minima.ravel(), np.arange(len(sets) + 1) * coordinates)
+                lists = (joined, np.append(first, len(joined))) if with_set else (minima.ravel() >> np.uint64(32), np.arange(len(sets) + 1) * coordinates)
+                brief = [b""] * len(sets) if with_set else [m.tobytes() for m in (minima >> np.uint64(40)).astype(np.uint16)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, len(sets)), pa.array(counts, pa.int64()), pa.array(nodes.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(lists[1], pa.int32()), pa.array(lists[0].view(np.int64))).cast(target.field(3).type)],
+                    [batch.column(0).slice(begin, len(sets)), pa.array(counts, pa.int64()), pa.array(nodes.view(np.int64)), pa.array(brief, pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(lists[1], pa.int32()), pa.array(lists[0].view(np.int64))).cast(target.field(4).type)],
                     schema=target,
                 )
                 texts, begin, size = [], i + 1, 0
@@ -104,6 +107,54 @@ def _sketch(docs: DataFrame, words: int, coordinates: int, *, with_set: bool) ->
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
+def _collisions(lists: DataFrame, least: int, similarity: float, *, heads_only: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of different roots that share a list and collide in ``least`` coordinates.
+
+    ``heads_only``: pairs with the first member of each list block only.
+    """
+    schema = "a long, b long"
+    target = arrow_schema(lists, schema)
+
+    def compare(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, brief: np.ndarray) -> Iterator[np.ndarray]:
+        if heads_only or (roots != roots[0]).any():
+            for i in range(1 if heads_only else len(nodes) - 1):
+                later = np.flatnonzero((roots[i + 1 :] != roots[i]) & (np.minimum(sizes[i + 1 :], sizes[i]) >= similarity * np.maximum(sizes[i + 1 :], sizes[i]))) + i + 1
+                later = later[(brief[later] == brief[i]).sum(axis=1) >= least]
+                if len(later):
+                    yield np.stack((np.minimum(nodes[i], nodes[later]), np.maximum(nodes[i], nodes[later])))
+
+    def pairs(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def close(rows: pa.Table, last: bool) -> tuple[list[np.ndarray], pa.Table]:
+            """Pairs of all complete groups, and the rows of the last one, which may go on."""
+            keys = np.stack([rows.column(i).to_numpy() for i in range(3)], axis=1)
+            edges = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]))
+            nodes, roots, sizes = (rows.column(i).to_numpy() for i in range(3, 6))
+            brief = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint16).reshape(len(keys), -1)
+            found = [p for a, b in zip(edges[: len(edges) - (1 if last else 2)], edges[1:]) if b - a > 1 for p in compare(nodes[a:b], roots[a:b], sizes[a:b], brief[a:b])]
+            return found, rows.slice(edges[-2])
+
+        def batch_of(found: list[np.ndarray]) -> pa.RecordBatch:
+            both = np.unique(np.concatenate(found, axis=1), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], schema=target)
+
+        for batch in source:
+            if batch.num_rows:
+                found, rest = close(pa.Table.from_batches([*held, batch]), False)
+                held = rest.to_batches()
+                if found:
+                    yield batch_of(found)
+        if held:
+            found, _ = close(pa.Table.from_batches(held), True)
+            if found:
+                yield batch_of(found)
+
+    keys = ["posting", "block", "other"]
+    rows = lists.select(*keys, "node", "root", "n", "brief").distinct() if not heads_only else lists.select(*keys, "node", "root", "n", "brief")
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(pairs, schema).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``: the smallest node it is connected with."""
     both = saved(links.union(links.select("b", "a")).distinct(), "links")
@@ -118,7 +169,7 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def find_groups(docs: DataFrame, *, similarity: float = 0.75, words: int = 5, coordinates: int = 32) -> DataFrame:
+def find_groups(docs: DataFrame, *, similarity: float = 0.75, words: int = 5, coordinates: int = 64) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` per row of ``docs(doc_id, text)``.
 
     ``component_id`` is the smallest id reachable over links; ``kept`` marks that
@@ -128,29 +179,27 @@ def find_groups(docs: DataFrame, *, similarity: float = 0.75, words: int = 5, co
     """
     least = least_matches(coordinates, similarity)
     sketches = saved(_sketch(docs, words, coordinates, with_set=False), "sketches")
-    nodes = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("hashes").alias("hashes"))
+    nodes = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("brief").alias("brief"), F.first("hashes").alias("hashes"))
     posted = nodes.select("node", F.posexplode("hashes").alias("c", "value")).select("node", F.xxhash64("c", "value").alias("posting")).repartition("posting")
     lengths = posted.groupBy("posting").agg(F.count("*").alias("length")).where("length > 1")
     ranked = posted.join(lengths, "posting").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("length", "posting"))).alias("postings"))
     # Postings of one member come first in the prefix; what is left of it is all but the longest lists.
     prefix = ranked.where(F.size("postings") >= least).select("node", F.explode(F.expr(f"slice(postings, 1, size(postings) - {least - 1})")).alias("posting"))
-    lists = prefix.select("node", "posting.posting").join(nodes.select("node", "n", "hashes"), "node")
-    lists = saved(lists, "postings")
-
-    near_size = "least(a.n, b.n) >= {0} * greatest(a.n, b.n)".format(similarity)
-    matches = F.size(F.filter(F.zip_with("a.hashes", "b.hashes", lambda x, y: x == y), lambda same: same))
-    heads = lists.groupBy("posting").agg(F.min(F.struct("node", "n", "hashes")).alias("head"), F.count("*").alias("size")).where("size > 1").select("posting", "head.*")
-    met = heads.alias("a").join(lists.alias("b"), "posting").where("a.node < b.node").where(near_size).where(matches >= least)
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("posting.length") / BLOCK)).alias("block")
+    lists = prefix.select("node", "posting.posting", F.ceil(F.col("posting.length") / BLOCK).cast("int").alias("blocks"), block.cast("int"))
+    lists = saved(lists.join(nodes.select("node", "n", "brief"), "node"), "postings")
+    met = _collisions(lists.withColumn("other", F.col("block")).withColumn("root", F.col("node")), least, similarity, heads_only=True)
     needed = lists.select("node").distinct().join(nodes.select("node", "doc_id"), "node").select("doc_id")
     sets = saved(_sketch(docs.join(needed, "doc_id", "left_semi"), words, coordinates, with_set=True).drop("doc_id"), "shingles")
-    first = saved(_confirmed(met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, similarity), "confirmed")
+    first = saved(_confirmed(met, sets, similarity), "confirmed")
 
     roots = components(first)
     placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("posting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("posting")
-    placed = saved(placed.join(mixed, "posting"), "open-postings")
-    apart = placed.alias("a").join(placed.alias("b"), "posting").where("a.node < b.node and a.root != b.root").where(near_size).where(matches >= least)
-    second = _confirmed(apart.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets, similarity)
+    # Every two blocks of a list meet in one group.
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = placed.join(mixed, "posting").withColumn("with", blocks).withColumn("other", F.greatest("block", "with")).withColumn("block", F.least("block", "with"))
+    second = saved(_confirmed(_collisions(placed, least, similarity, heads_only=False), sets, similarity), "confirmed")
     roots = components(first.union(second))
 
     members = sketches.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
