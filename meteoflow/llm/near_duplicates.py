@@ -107,19 +107,23 @@ def _sketch(docs: DataFrame, words: int, coordinates: int, *, with_set: bool) ->
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def _collisions(lists: DataFrame, least: int, similarity: float, *, heads_only: bool) -> DataFrame:
+def _collisions(lists: DataFrame, least: int, similarity: float, *, only: str = "") -> DataFrame:
     """Pairs ``(a, b)`` of different roots that share a list and collide in ``least`` coordinates.
 
-    ``heads_only``: pairs with the first member of each list block only.
+    ``only="heads"``: pairs with the first member of each list block; ``only="best"``: each
+    member's pair with the most collisions.
     """
     schema = "a long, b long"
     target = arrow_schema(lists, schema)
 
     def compare(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, brief: np.ndarray) -> Iterator[np.ndarray]:
-        if heads_only or (roots != roots[0]).any():
-            for i in range(1 if heads_only else len(nodes) - 1):
+        if only == "heads" or (roots != roots[0]).any():
+            for i in range(1 if only == "heads" else len(nodes) - 1):
                 later = np.flatnonzero((roots[i + 1 :] != roots[i]) & (np.minimum(sizes[i + 1 :], sizes[i]) >= similarity * np.maximum(sizes[i + 1 :], sizes[i]))) + i + 1
-                later = later[(brief[later] == brief[i]).sum(axis=1) >= least]
+                common = (brief[later] == brief[i]).sum(axis=1)
+                if only == "best" and len(later):
+                    later, common = later[[common.argmax()]], common.max(keepdims=True)
+                later = later[common >= least]
                 if len(later):
                     yield np.stack((np.minimum(nodes[i], nodes[later]), np.maximum(nodes[i], nodes[later])))
 
@@ -151,7 +155,7 @@ def _collisions(lists: DataFrame, least: int, similarity: float, *, heads_only:
                 yield batch_of(found)
 
     keys = ["posting", "block", "other"]
-    rows = lists.select(*keys, "node", "root", "n", "brief").distinct() if not heads_only else lists.select(*keys, "node", "root", "n", "brief")
+    rows = lists.select(*keys, "node", "root", "n", "brief").distinct()
     return rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(pairs, schema).distinct()
 
 
@@ -188,19 +192,21 @@ def find_groups(docs: DataFrame, *, similarity: float = 0.75, words: int = 5, co
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("posting.length") / BLOCK)).alias("block")
     lists = prefix.select("node", "posting.posting", F.ceil(F.col("posting.length") / BLOCK).cast("int").alias("blocks"), block.cast("int"))
     lists = saved(lists.join(nodes.select("node", "n", "brief"), "node"), "postings")
-    met = _collisions(lists.withColumn("other", F.col("block")).withColumn("root", F.col("node")), least, similarity, heads_only=True)
+    met = _collisions(lists.withColumn("other", F.col("block")).withColumn("root", F.col("node")), least, similarity, only="heads")
     needed = lists.select("node").distinct().join(nodes.select("node", "doc_id"), "node").select("doc_id")
     sets = saved(_sketch(docs.join(needed, "doc_id", "left_semi"), words, coordinates, with_set=True).drop("doc_id"), "shingles")
     first = saved(_confirmed(met, sets, similarity), "confirmed")
 
-    roots = components(first)
-    placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("posting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("posting")
-    # Every two blocks of a list meet in one group.
-    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = placed.join(mixed, "posting").withColumn("with", blocks).withColumn("other", F.greatest("block", "with")).withColumn("block", F.least("block", "with"))
-    second = saved(_confirmed(_collisions(placed, least, similarity, heads_only=False), sets, similarity), "confirmed")
-    roots = components(first.union(second))
+    links = first
+    for only in ("best", "best", ""):  # most members join their group before all others are compared
+        roots = components(links)
+        placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = placed.groupBy("posting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("posting")
+        # Every two blocks of a list meet in one group.
+        blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        placed = placed.join(mixed, "posting").withColumn("with", blocks).withColumn("other", F.greatest("block", "with")).withColumn("block", F.least("block", "with"))
+        links = links.union(saved(_confirmed(_collisions(placed, least, similarity, only=only), sets, similarity), "confirmed"))
+    roots = components(links)
 
     members = sketches.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
     names = members.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
