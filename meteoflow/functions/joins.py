@@ -18,7 +18,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     unchanged, so Spark plans a shuffled join, and adaptive execution may
     still pick a broadcast from runtime sizes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -150,7 +150,7 @@ def merge_daily(
     if batch_size_hint is not None:
         small = batch_size_hint <= batch_rows
     else:
-        small = b.limit(batch_rows + 1).count() <= batch_rows
+        small = b.count() <= batch_rows
     d = daily.withColumn("_in_daily", F.lit(True))
     bb = b.withColumn("_in_batch", F.lit(True))
     batch_keys = b.select(*[f"b_{k}" for k in DAILY_KEY])

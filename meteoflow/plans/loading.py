@@ -157,17 +157,12 @@ def load_archives(
             years = prep.years_by_file.get(name, [])
             if years:
                 store.write_staging(typed.filter(F.col("file_name") == F.lit(name)))
-                merge_staged(
-                    store, file_clock(prep.start, prep.files.index(name)), check_stations=False, years=years,
-                    batch_size_hint=prep.rows_by_file.get(name),
-                )
+                merge_staged(store, file_clock(prep.start, prep.files.index(name)), check_stations=False)
             report.loaded.append(name)
         return report
     if prep.years:
         store.write_staging(prep.kept)
-        merge_staged(
-            store, prep.start, check_stations=False, years=prep.years, batch_size_hint=prep.rows, clock_col="created_at"
-        )
+        merge_staged(store, prep.start, check_stations=False, clock_col="created_at")
     report.loaded.extend(prep.valid)
     return report
 

@@ -19,11 +19,15 @@ from meteoflow.plans.store import TableStore
 
 
 class UnknownStationError(ValueError):
-    """A staged reading names a station missing from the station table."""
+    """Staged readings name stations missing from the station table.
 
-    def __init__(self, station_ids: list[str]):
-        super().__init__(f"staged readings from unknown stations: {station_ids}")
+    ``station_ids`` holds the first few of them; ``stations`` is the table of all.
+    """
+
+    def __init__(self, station_ids: list[str], stations: DataFrame | None = None):
+        super().__init__(f"staged readings from unknown stations, such as {station_ids}")
         self.station_ids = station_ids
+        self.stations = stations
 
 
 @dataclass
@@ -78,16 +82,14 @@ def merge_staged(
     staged: DataFrame | None = None,
     check_stations: bool = True,
     clear: bool = True,
-    years: list[int] | None = None,
-    batch_size_hint: int | None = None,
     clock_col: str | None = None,
 ) -> MergeOutcome:
     """Merge staging (or ``staged``) into the store's daily table at ``clock``.
 
     Raises :class:`UnknownStationError`, writing nothing, when a staged station
-    is unknown. An empty batch changes nothing. ``years`` may give the
-    batch's years and ``batch_size_hint`` an upper bound of its rows when the
-    caller already knows them. ``clock_col`` gives each staged reading the
+    is unknown. An empty batch changes nothing. The years to rewrite always come
+    from the rows that are merged, as staging may hold more than the caller added;
+    a year that was merged but not read would lose its other rows. ``clock_col`` gives each staged reading the
     merge time of its file (see :func:`meteoflow.operators.merge.merge_daily`).
     """
     batch = staged if staged is not None else store.read_staging()
@@ -95,15 +97,14 @@ def merge_staged(
         st = stations if stations is not None else store.read_stations()
         profile = profile_batch(batch, st)
         if profile.unknown_stations:
-            raise UnknownStationError(profile.unknown_stations)
-        years = profile.years if years is None else years
-        batch_size_hint = profile.rows if batch_size_hint is None else batch_size_hint
-    if years is None:
-        years = touched_years(batch)
+            raise UnknownStationError(profile.unknown_stations, unknown_stations(batch, st))
+        years, rows = profile.years, profile.rows
+    else:
+        years, rows = touched_years(batch), batch.count()
     if not years:
         return MergeOutcome(False, [])
     current = store.read_daily(years)
-    merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=batch_size_hint, clock_col=clock_col)
+    merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=rows, clock_col=clock_col)
     store.replace_daily_years(merged)
     if clear and staged is None:
         store.clear_staging()

@@ -1,10 +1,9 @@
 """Forecast payloads: today's forecast high from a JSON response.
 
-The payload must be a JSON object whose ``temperatureMax`` is an array; the
+The payload must be one JSON object whose ``temperatureMax`` is an array; the
 first entry counts only when it is a JSON number (integers become doubles,
-quoted numbers and nulls give NULL). ``get_json_object`` returns NULL for
-text that is not a complete JSON object and re-serialises the array in a
-compact form, so one pattern on that text picks out a leading number.
+quoted numbers, booleans and nulls give NULL). Parsed inside brackets, a payload
+with anything after its object has a second element, which makes it invalid.
 """
 
 from __future__ import annotations
@@ -12,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FIRST_NUMBER = r"^\[(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[,\]]"
-
 
 def forecast_temperature(payload: Column) -> Column:
     """First entry of the payload's ``temperatureMax`` array as a double, or NULL."""
-    array_text = F.get_json_object(payload, "$.temperatureMax")
-    number = F.regexp_extract(array_text, _FIRST_NUMBER, 1)
-    return F.when(number != "", number.try_cast("double"))
+    parsed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    first = F.try_variant_get(parsed, "$[0].temperatureMax[0]", "variant")
+    number = F.schema_of_variant(first).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone & number, F.try_variant_get(first, "$", "double"))
 
 
 def forecast_high(payloads: DataFrame, override: float | None = None) -> DataFrame:

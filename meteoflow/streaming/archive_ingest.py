@@ -33,7 +33,7 @@ from meteoflow.schemas import STAGED_COLUMNS
 from meteoflow.streaming.sources import archive_line_stream, archive_text_stream
 
 MERGED_LOG = "merged_files"
-_MERGED_SCHEMA = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint"
+_MERGED_SCHEMA = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint, first_line bigint, last_line bigint"
 STOPPED_LOG = "stopped_at"
 _STOPPED_SCHEMA = "file_name string, failing_lines bigint, batch_id bigint"
 
@@ -42,6 +42,10 @@ class ArchiveRejected(RuntimeError):
     """An archive failed validation; the stream stops before merging it."""
 
 
+class ArchiveSplit(RuntimeError):
+    """More lines of an archive arrived after it was merged; archives must land whole."""
+
+
 @dataclass
 class IngestOutcome:
     merged: list[str] = field(default_factory=list)
@@ -72,6 +76,7 @@ class ArchiveIngest:
         self.stations = stations
         self.prefixes = clean_prefixes(prefixes)
         self.clock = clock
+        self.rejected: str | None = None
         spark = store.spark
         for name, schema in ((MERGED_LOG, _MERGED_SCHEMA), (STOPPED_LOG, _STOPPED_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("append").parquet(store.path(name))
@@ -100,10 +105,15 @@ class ArchiveIngest:
             F.count(F.col("reason")).alias("bad"),
             F.count(F.when(F.col("kept"), True)).alias("kept"),
             F.collect_set(F.when(F.col("kept"), F.year("obs_date"))).alias("years"),
+            F.min("line_no").alias("min_line"),
             F.max("line_no").alias("max_line"),
         ).collect()
         per_file.sort(key=lambda r: (r.landed_at, r.file_name.encode("utf-8")))
-        done = {r.file_name for r in merged_files(self.store).select("file_name").collect()}
+        done = {r.file_name: (r.first_line, r.last_line) for r in merged_files(self.store).collect()}
+        for r in per_file:
+            first, last = done.get(r.file_name, (None, None))
+            if last is not None and (r.min_line, r.max_line) != (first, last):
+                raise ArchiveSplit(f"archive {r.file_name} was merged with lines {first} to {last}; lines {r.min_line} to {r.max_line} arrived later")
         todo = [r for r in per_file if r.file_name not in done and self._selected(r.file_name)]
         valid = []
         failed = None
@@ -118,10 +128,11 @@ class ArchiveIngest:
             failing = classified.filter(
                 (F.col("file_name") == F.lit(failed.file_name)) & F.col("reason").isNotNull()
             ).select("file_name", "line_no", "line", "reason")
-            self.store.write_quarantine(failing)
-            self.store.spark.createDataFrame([(failed.file_name, failed.bad, batch_id)], _STOPPED_SCHEMA).write.mode(
-                "append"
-            ).parquet(self.store.path(STOPPED_LOG))
+            if stop_record(self.store).where(F.col("file_name") == failed.file_name).isEmpty():  # else a restart
+                self.store.write_quarantine(failing)
+                record = self.store.spark.createDataFrame([(failed.file_name, failed.bad, batch_id)], _STOPPED_SCHEMA)
+                record.write.mode("append").parquet(self.store.path(STOPPED_LOG))
+            self.rejected = failed.file_name
             raise ArchiveRejected(f"archive {failed.file_name} has {failed.bad} failing lines")
 
     def _merge(self, classified: DataFrame, valid: list, batch_id: int) -> None:
@@ -143,13 +154,10 @@ class ArchiveIngest:
         years = sorted({y for r in valid for y in r.years})
         if years:
             self.store.write_staging(kept.select(*STAGED_COLUMNS, "file_name", "line_no"))
-            merge_staged(
-                self.store, start, check_stations=False, years=years,
-                batch_size_hint=sum(r.kept for r in valid), clock_col="created_at",
-            )
+            merge_staged(self.store, start, check_stations=False, clock_col="created_at")
         now = dt.datetime.now()
         spark.createDataFrame(
-            [(r.file_name, r.landed_at, now, batch_id) for r in valid], _MERGED_SCHEMA
+            [(r.file_name, r.landed_at, now, batch_id, r.min_line, r.max_line) for r in valid], _MERGED_SCHEMA
         ).write.mode("append").parquet(self.store.path(MERGED_LOG))
 
 
@@ -185,7 +193,7 @@ def run_archive_ingest(
     try:
         query.awaitTermination()
     except StreamingQueryException:
-        if stop_record(store).limit(1).count() == 0:
+        if ingest.rejected is None:  # any other failure
             raise
     merged = [r.file_name for r in merged_files(store).orderBy("merged_at").collect()]
     stopped = stop_record(store).limit(1).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoflow import schemas
 
 #: Files are taken by modification time; archives that land late stay eligible.
-_NO_AGE_LIMIT = "3650d"
+_NO_AGE_LIMIT = "1000000d"
 
 
 def _reader(spark: SparkSession, schema, max_files_per_trigger: int | None):
