@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meteoflow.llm import bpe, decontaminate, language, licenses, neighbours, pages, quality, repeats, toxicity
 from meteoflow.llm.near_duplicates import find_groups
 from meteoflow.llm.repeats import merge, without
-from meteoflow.llm.texts import held_out, map_rows
+from meteoflow.llm.texts import bounded_sample, held_out, map_rows
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -19,12 +19,17 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}.parquet")
 
 
-def training_rows(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """``(doc_id, text, label)`` of labelled documents outside the evaluation third."""
+def training_rows(spark: SparkSession, root: str, label: str, rows_per_class: int = 50_000) -> DataFrame:
+    """``(doc_id, text, label)`` of labelled documents outside the evaluation third.
+
+    About ``rows_per_class`` labels of each class take part (all, if fewer), chosen by a hash
+    of ``doc_id``. That bounds the broadcast of their ids, so no text is shuffled to find them.
+    """
     labels = read(spark, root, "labels").select("doc_id", F.col(label).alias("label"))
-    labels = labels.where(F.col("label").isNotNull() & ~held_out(F.col("doc_id"), 3, 1))
-    docs = read(spark, root, "documents").where(~held_out(F.col("doc_id"), 3, 1))
-    return docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id")
+    labels = labels.where(F.col("label").isin(0, 1) & ~held_out(F.col("doc_id"), 3, 1)).dropDuplicates(["doc_id"])
+    clean, marked = (bounded_sample(labels.where(F.col("label") == c), "doc_id", rows_per_class) for c in (0, 1))
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return docs.join(F.broadcast(clean.unionByName(marked)), "doc_id")
 
 
 def _judged(scored: DataFrame, threshold: float) -> DataFrame:
@@ -44,7 +49,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document: ``doc_id, held_out, score, predicted``."""
-    model = quality.fit(training_rows(spark, root, "quality"))
+    model = quality.fit(training_rows(spark, root, "quality", rows_per_class=4000))
     return _judged(quality.score_texts(read(spark, root, "documents"), model), 0.5)
 
 

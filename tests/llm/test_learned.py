@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from meteoflow.llm import language, pages, quality, toxicity
+from meteoflow.llm import jobs, language, pages, quality, toxicity
 
 
 def _prose(pick, words, size=40):
@@ -64,3 +64,15 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     <div class="ad">Buy</div><article><h1>Head</h1><p>One &amp; <b>two</b>three<p>Four<div class="comments"><p>Nice!</p></div></article><footer>End</footer>"""
     assert pages.main_text(model, page) == "Head One & twothree Four"
     assert [pages.main_text(model, x) for x in (None, "", "<", "<nav>x</nav>")] == ["", "", "", ""]
+
+
+def test_training_rows_are_bounded_per_class_and_leave_out_the_evaluation_third(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id doc_id", "concat('text ', id) text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = docs.selectExpr("if(doc_id = 7, null, doc_id) doc_id", "if(doc_id % 10 = 3, null, int(doc_id % 10 = 0)) toxic")
+    labels.unionByName(labels.where("doc_id < 50")).write.parquet(f"{tmp_path}/labels.parquet")  # repeated rows
+    usable = docs.where("crc32(string(doc_id)) % 3 != 1 and doc_id % 10 != 3 and doc_id != 7")
+    whole = jobs.training_rows(spark, str(tmp_path), "toxic")
+    assert sorted(r.doc_id for r in whole.collect()) == sorted(r.doc_id for r in usable.collect())
+    few = {r.label: r["count"] for r in jobs.training_rows(spark, str(tmp_path), "toxic", 300).groupBy("label").count().collect()}
+    assert few[1] == usable.where("doc_id % 10 = 0").count() and 230 < few[0] < 370
