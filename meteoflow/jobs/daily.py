@@ -66,24 +66,31 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return audits.data_quality_summary(tables.staged_readings(spark, root), tables.daily_obs(spark, root))
 
 
+def _merge_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The daily rows of the years that staging touches, and the staged readings."""
+    staged = tables.staged_readings(spark, root)
+    return merge.in_touched_years(tables.daily_obs(spark, root), staged), staged
+
+
 def new_daily_keys(spark: SparkSession, root: str) -> DataFrame:
-    return merge.new_daily_keys(tables.staged_readings(spark, root), tables.daily_obs(spark, root))
+    daily, staged = _merge_inputs(spark, root)
+    return merge.new_daily_keys(staged, daily)
 
 
 def apply_measures(spark: SparkSession, root: str, clock: dt.datetime = PREVIEW_CLOCK) -> DataFrame:
-    return merge.apply_measures(tables.daily_obs(spark, root), tables.staged_readings(spark, root), clock)
+    return merge.apply_measures(*_merge_inputs(spark, root), clock)
 
 
 def merge_change_log(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_change_log(tables.daily_obs(spark, root), tables.staged_readings(spark, root))
+    return merge.merge_change_log(*_merge_inputs(spark, root))
 
 
 def null_overwrite_readings(spark: SparkSession, root: str) -> DataFrame:
-    return merge.null_overwrite_readings(tables.daily_obs(spark, root), tables.staged_readings(spark, root))
+    return merge.null_overwrite_readings(*_merge_inputs(spark, root))
 
 
 def merge_preview_summary(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_preview_summary(tables.daily_obs(spark, root), tables.staged_readings(spark, root))
+    return merge.merge_preview_summary(*_merge_inputs(spark, root))
 
 
 def approx_distinct_dates(spark: SparkSession, root: str) -> DataFrame:

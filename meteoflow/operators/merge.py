@@ -78,15 +78,28 @@ def widen_observations(staged: DataFrame, with_seq: bool = False, clock_col: str
     return wide.select(*DAILY_KEY, *MEASURES.values(), *flags, *seqs, *clocks)
 
 
+def touched_years(staged: DataFrame) -> list[int]:
+    """Distinct years of the staged dates (one small aggregate; at most a few hundred values)."""
+    rows = staged.select(F.year("obs_date").alias("y")).distinct().collect()
+    return sorted(r.y for r in rows if r.y is not None)
+
+
+def in_touched_years(daily: DataFrame, staged: DataFrame) -> DataFrame:
+    """The daily rows a batch can touch, by a filter on ``year`` that skips the other partitions."""
+    return daily.where(F.col("year").isin(touched_years(staged)) | F.col("year").isNull())
+
+
 def new_daily_keys(staged: DataFrame, daily: DataFrame) -> DataFrame:
     """Distinct batch keys (any element) that no daily row has; NULL time matches NULL.
 
-    Both sides are reduced to distinct keys first (a partial aggregate), so
-    repeated copies of one key are collapsed before the shuffle.
+    Daily rows are first cut to the keys of the batch, so what is shuffled
+    never exceeds the batch when its keys are few enough to broadcast.
     """
     keys = staged.select(*DAILY_KEY).distinct()
-    existing = daily.select(*DAILY_KEY).distinct()
-    return keys.join(existing, null_safe_on(keys, existing, DAILY_KEY), "left_anti")
+    asked = broadcast_if_small(_prefixed(keys, "b_"))
+    stored = daily.select(*DAILY_KEY)
+    seen = stored.join(asked, _key_match(stored, asked), "left_semi").distinct()
+    return keys.join(seen, null_safe_on(keys, seen, DAILY_KEY), "left_anti")
 
 
 def _clock(clock: dt.datetime | Column) -> Column:
@@ -165,7 +178,9 @@ def merge_daily(
     seen = d.select(*DAILY_KEY).join(batch_keys, _key_match(d, batch_keys), "left_semi").distinct()
     fresh = bb.join(F.broadcast(seen) if small else seen, _key_match(seen, bb), "left_anti")
     joined = updated.unionByName(fresh, allowMissingColumns=True)
-    return _merged_columns(joined, clock, versioned, per_file_clocks=clock_col is not None)
+    merged = _merged_columns(joined, clock, versioned, per_file_clocks=clock_col is not None)
+    # After shuffled joins every task holds rows of every year and would write a file into each.
+    return merged if small else merged.hint("rebalance", F.col("year"))
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -278,15 +293,27 @@ def merge_preview_summary(daily: DataFrame, staged: DataFrame, batch_rows: int =
     receive a measure), ``changed_measures`` (measures whose value would
     change) and ``blanked_measures`` (stored measures a NULL reading would blank).
     """
-    parts = {
-        "staged_readings": staged,
-        "new_keys": new_daily_keys(staged, daily),
-        "updated_rows": apply_measures(daily, staged, F.current_timestamp(), batch_rows),
-        "changed_measures": merge_change_log(daily, staged, batch_rows),
-        "blanked_measures": null_overwrite_readings(daily, staged, batch_rows),
-    }
-    out = None
-    for name, df in parts.items():
-        row = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("check_name"), "n")
-        out = row if out is None else out.unionByName(row)
-    return out
+    wide = widen_observations(staged)
+    b = _prefixed(wide, "b_")
+    joined = daily.join(broadcast_if_small(b, batch_rows), _key_match(daily, b), "inner")
+    changed, blanked = F.lit(0), F.lit(0)
+    for m in MEASURES.values():
+        has, old, new = F.col(f"b_has_{m}"), F.col(m), F.col(f"b_{m}")
+        changed += (has & ~old.eqNullSafe(new)).cast("int")
+        blanked += (has & old.isNotNull() & new.isNull()).cast("int")
+    stored = joined.groupBy(*[f"b_{k}" for k in DAILY_KEY]).agg(
+        F.sum(_any_measure("b_has_").cast("int")).alias("updated"), F.sum(changed).alias("changed"), F.sum(blanked).alias("blanked")
+    )
+    rows = F.count(F.lit(1))
+    counts = _named_counts(staged, staged_readings=rows).unionByName(_named_counts(wide, new_keys=rows)).unionByName(
+        _named_counts(
+            stored, new_keys=-rows, updated_rows=F.sum("updated"), changed_measures=F.sum("changed"), blanked_measures=F.sum("blanked")
+        )
+    )
+    return counts.groupBy("check_name").agg(F.sum("n").alias("n"))
+
+
+def _named_counts(df: DataFrame, **counts: Column) -> DataFrame:
+    """One row ``(check_name, n)`` per aggregate of ``df``."""
+    named = [F.struct(F.lit(name).alias("check_name"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n")) for name, n in counts.items()]
+    return df.agg(F.array(*named).alias("counts")).select(F.inline("counts"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.joins import broadcast_if_small
-from meteoflow.operators.merge import merge_daily
+from meteoflow.operators.merge import merge_daily, touched_years
 from meteoflow.plans.store import TableStore
 
 
@@ -69,12 +69,6 @@ def profile_batch(staged: DataFrame, stations: DataFrame, max_unknown: int = 20)
     return BatchProfile(list(row.unknown), sorted(row.years), int(row.rows))
 
 
-def touched_years(staged: DataFrame) -> list[int]:
-    """Distinct years of the staged dates (one small aggregate; at most a few hundred values)."""
-    rows = staged.select(F.year("obs_date").alias("y")).distinct().collect()
-    return sorted(r.y for r in rows if r.y is not None)
-
-
 def merge_staged(
     store: TableStore,
     clock: dt.datetime,
@@ -83,6 +77,7 @@ def merge_staged(
     check_stations: bool = True,
     clear: bool = True,
     clock_col: str | None = None,
+    files: list[tuple] = (),
 ) -> MergeOutcome:
     """Merge staging (or ``staged``) into the store's daily table at ``clock``.
 
@@ -90,8 +85,10 @@ def merge_staged(
     is unknown. An empty batch changes nothing. The years to rewrite always come
     from the rows that are merged, as staging may hold more than the caller added;
     a year that was merged but not read would lose its other rows. ``clock_col`` gives each staged reading the
-    merge time of its file (see :func:`meteoflow.operators.merge.merge_daily`).
+    merge time of its file (see :func:`meteoflow.operators.merge.merge_daily`). ``files`` are recorded as
+    merged together with the batch. A merge that stopped halfway is finished first.
     """
+    store.finish_merges()
     batch = staged if staged is not None else store.read_staging()
     if check_stations:
         st = stations if stations is not None else store.read_stations()
@@ -105,7 +102,5 @@ def merge_staged(
         return MergeOutcome(False, [])
     current = store.read_daily(years)
     merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=rows, clock_col=clock_col)
-    store.replace_daily_years(merged)
-    if clear and staged is None:
-        store.clear_staging()
+    store.replace_daily_years(merged, clears_staging=clear and staged is None, files=files)
     return MergeOutcome(True, years)

@@ -7,17 +7,21 @@ Layout under ``root`` (shared storage on a cluster):
 * ``stations/`` station metadata
 * ``codes/``    element and flag code tables
 * ``quarantine/`` archive lines that failed validation
-* ``_scratch/`` typed archive lines of a load in progress
+* ``merges/`` one row when a merge is prepared and one when it is done
+* ``_scratch/`` typed archive lines of a load, and merged years, in progress
 
 Parquet has no in-place update, so a merge reads only the year partitions a
-batch touches and overwrites exactly those partitions with dynamic partition
-overwrite. Staging is emptied only after the daily write succeeded. One
-writer at a time is assumed.
+batch touches and overwrites exactly those partitions. It first writes the
+merged years to a scratch folder and records itself as prepared, which decides
+that it takes effect. A stop at any later moment leaves work that
+:meth:`TableStore.finish_merges` repeats from the scratch folder before the
+store is written again. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +29,17 @@ from pyspark.sql import functions as F
 from meteoflow import schemas
 
 
+#: What a merge records of each archive it takes in.
+MERGED_FILE = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint, first_line bigint, last_line bigint"
+_MERGES = f"merge_id string, state string, clears_staging boolean, files array<struct<{MERGED_FILE}>>"
+
+
 @dataclass
 class TableStore:
     spark: SparkSession
     root: str
     versioned: bool = False
+    _finished: bool = field(default=False, init=False, repr=False)
 
     # --- locations -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -52,6 +62,7 @@ class TableStore:
         Supplied stations are cast to the station schema with ``enabled``
         defaulting to false; a supplied daily snapshot is stored by year.
         """
+        self.finish_merges()
         self.write_staging(staging if staging is not None else self._empty(schemas.STAGED_WITH_SOURCE), "overwrite")
         st = stations if stations is not None else self._empty(schemas.STATIONS)
         self.write_stations(st)
@@ -83,6 +94,8 @@ class TableStore:
 
     # --- staging ---------------------------------------------------------------
     def write_staging(self, rows: DataFrame, mode: str = "append") -> None:
+        if mode == "append":
+            self.finish_merges()  # which may empty staging
         cols = [
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schemas.STAGED_WITH_SOURCE.fields
@@ -131,14 +144,45 @@ class TableStore:
             df = df.filter(F.col("year").isin(list(years)))
         return df
 
-    def replace_daily_years(self, merged: DataFrame) -> None:
+    def replace_daily_years(self, merged: DataFrame, clears_staging: bool = False, files: list[tuple] = ()) -> None:
         """Overwrite the year partitions present in ``merged`` and no others.
 
-        ``merged`` may be computed from the very partitions it replaces:
-        dynamic partition overwrite writes every task's output to a staging
-        folder and swaps the partitions in only when the job commits, so a
-        retried task still reads the original files.
+        ``merged`` may be computed from the very partitions it replaces. With
+        ``clears_staging`` staging is emptied too. ``files`` (rows of
+        :data:`MERGED_FILE`) count as merged from the moment the merge is prepared.
         """
+        merge_id = uuid.uuid4().hex
+        self._daily_columns(merged).write.partitionBy("year").parquet(self._merged_years(merge_id))
+        self._finished = False
+        self._record_merge(merge_id, "prepared", clears_staging, files)
+        self._finish_merge(merge_id, clears_staging)
+        self._finished = True
+        folder, files_of = self._folder(self._merged_years(merge_id))
+        files_of.delete(folder, True)
+
+    # --- merges ------------------------------------------------------------------
+    def finish_merges(self) -> None:
+        """Complete a merge that was prepared but stopped before its end."""
+        if self._finished:
+            return
+        merges = self._read_merges().groupBy("merge_id").agg(
+            F.bool_or(F.col("state") == "done").alias("done"), F.bool_or("clears_staging").alias("clears_staging")
+        )
+        for r in merges.where("not done").collect():  # one writer: at most one
+            self._finish_merge(r.merge_id, r.clears_staging)
+        self._finished = True
+
+    def merged_files(self) -> DataFrame:
+        """Archives that merges took in, each once, in the columns of :data:`MERGED_FILE`."""
+        return self._read_merges().select(F.inline("files"))
+
+    def record_files(self, files: list[tuple]) -> None:
+        """Count archives without any kept reading as merged."""
+        self._record_merge(uuid.uuid4().hex, "done", False, files)
+
+    def _finish_merge(self, merge_id: str, clears_staging: bool) -> None:
+        """Repeatable: the scratch folder holds the merged years in full."""
+        merged = self.spark.read.schema(self.daily_schema).parquet(self._merged_years(merge_id))
         (
             self._daily_columns(merged)
             .write.mode("overwrite")
@@ -146,6 +190,27 @@ class TableStore:
             .partitionBy("year")
             .parquet(self.path("daily"))
         )
+        if clears_staging:
+            self.clear_staging()
+        self._record_merge(merge_id, "done", False, [])
+
+    def _record_merge(self, merge_id: str, state: str, clears_staging: bool, files: list[tuple]) -> None:
+        row = self.spark.createDataFrame([(merge_id, state, clears_staging, list(files))], _MERGES)
+        row.coalesce(1).write.mode("append").parquet(self.path("merges"))  # one file appears as a whole
+
+    def _read_merges(self) -> DataFrame:
+        folder, files = self._folder(self.path("merges"))
+        if not files.exists(folder):
+            return self._empty(_MERGES)
+        return self.spark.read.schema(_MERGES).parquet(self.path("merges"))
+
+    def _merged_years(self, merge_id: str) -> str:
+        return self.path(f"_scratch/merge-{merge_id}")
+
+    def _folder(self, path: str):
+        """A path and its file system, whatever storage it is on."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     # --- quarantine --------------------------------------------------------------
     def write_quarantine(self, rows: DataFrame, mode: str = "append") -> None:

@@ -9,9 +9,9 @@ one at a time (rewriting only the touched years), staging is emptied, and
 the archives are recorded as merged. The first failing archive is recorded
 with its failing lines and stops the stream; later archives are not merged.
 
-Replaying a micro-batch after a crash is safe: recorded archives are skipped,
-and re-merging an archive whose record was lost leaves keys and measures as
-they were (the same readings win again).
+Replaying a micro-batch after a crash is safe: archives are recorded in the
+same step that decides their merge, so a restart finishes that merge and then
+skips them.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ from meteoflow.plans.store import TableStore
 from meteoflow.schemas import STAGED_COLUMNS
 from meteoflow.streaming.sources import archive_line_stream, archive_text_stream
 
-MERGED_LOG = "merged_files"
-_MERGED_SCHEMA = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint, first_line bigint, last_line bigint"
 STOPPED_LOG = "stopped_at"
 _STOPPED_SCHEMA = "file_name string, failing_lines bigint, batch_id bigint"
 
@@ -52,10 +50,6 @@ class IngestOutcome:
     failed_file: str | None = None
 
 
-def merged_files(store: TableStore) -> DataFrame:
-    return store.spark.read.schema(_MERGED_SCHEMA).parquet(store.path(MERGED_LOG))
-
-
 def stop_record(store: TableStore) -> DataFrame:
     return store.spark.read.schema(_STOPPED_SCHEMA).parquet(store.path(STOPPED_LOG))
 
@@ -77,9 +71,7 @@ class ArchiveIngest:
         self.prefixes = clean_prefixes(prefixes)
         self.clock = clock
         self.rejected: str | None = None
-        spark = store.spark
-        for name, schema in ((MERGED_LOG, _MERGED_SCHEMA), (STOPPED_LOG, _STOPPED_SCHEMA)):
-            spark.createDataFrame([], schema).write.mode("append").parquet(store.path(name))
+        store.spark.createDataFrame([], _STOPPED_SCHEMA).write.mode("append").parquet(store.path(STOPPED_LOG))
 
     def _selected(self, name: str) -> bool:
         return name.endswith(".gz") and any(name.startswith(p) for p in self.prefixes)
@@ -100,6 +92,7 @@ class ArchiveIngest:
             classified.unpersist()
 
     def _process(self, classified: DataFrame, batch_id: int) -> None:
+        self.store.finish_merges()
         per_file = classified.groupBy("file_name").agg(
             F.min("landed_at").alias("landed_at"),
             F.count(F.col("reason")).alias("bad"),
@@ -109,7 +102,7 @@ class ArchiveIngest:
             F.max("line_no").alias("max_line"),
         ).collect()
         per_file.sort(key=lambda r: (r.landed_at, r.file_name.encode("utf-8")))
-        done = {r.file_name: (r.first_line, r.last_line) for r in merged_files(self.store).collect()}
+        done = {r.file_name: (r.first_line, r.last_line) for r in self.store.merged_files().collect()}
         for r in per_file:
             first, last = done.get(r.file_name, (None, None))
             if last is not None and (r.min_line, r.max_line) != (first, last):
@@ -152,13 +145,13 @@ class ArchiveIngest:
         kept = kept.withColumn("ingest_seq", F.col("_pos").cast("bigint") * F.lit(stride) + F.col("line_no"))
         kept = kept.withColumn("created_at", F.col("_merged_at"))
         years = sorted({y for r in valid for y in r.years})
+        now = dt.datetime.now()
+        files = [(r.file_name, r.landed_at, now, batch_id, r.min_line, r.max_line) for r in valid]
         if years:
             self.store.write_staging(kept.select(*STAGED_COLUMNS, "file_name", "line_no"))
-            merge_staged(self.store, start, check_stations=False, clock_col="created_at")
-        now = dt.datetime.now()
-        spark.createDataFrame(
-            [(r.file_name, r.landed_at, now, batch_id, r.min_line, r.max_line) for r in valid], _MERGED_SCHEMA
-        ).write.mode("append").parquet(self.store.path(MERGED_LOG))
+            merge_staged(self.store, start, check_stations=False, clock_col="created_at", files=files)
+        else:
+            self.store.record_files(files)
 
 
 def run_archive_ingest(
@@ -195,7 +188,7 @@ def run_archive_ingest(
     except StreamingQueryException:
         if ingest.rejected is None:  # any other failure
             raise
-    merged = [r.file_name for r in merged_files(store).orderBy("merged_at").collect()]
+    merged = [r.file_name for r in store.merged_files().orderBy("merged_at").collect()]
     stopped = stop_record(store).limit(1).collect()
     return IngestOutcome(merged, stopped[0].file_name if stopped else None)
 
