@@ -21,7 +21,8 @@ import hashlib
 import json
 import math
 import re
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 import regex
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ from meteoflow.llm.texts import map_rows, share
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of ASCII characters only, for the faster standard module.
 ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 150_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -62,28 +63,8 @@ class Vocabulary:
             self.made_of.setdefault(whole, (a, b, i))
         self.id_of = {b: i for i, b in self.bytes_of.items() if i in self.made_of or len(b) == 1}
         self.longest = max(map(len, self.id_of))
-        self.edge, self.fits = cache(self._edge), cache(self._fits)
-
-    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
-        """The tokens that stood at one edge of ``token`` while it was merged, each with the rank that ended it."""
-        found, ended = [(token, math.inf)], math.inf
-        while token in self.made_of:
-            ended = self.made_of[token][2]
-            token = self.made_of[token][side]
-            found.append((token, ended))
-        return found
-
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether merging never joins anything across the border of two tokens.
-
-        Equal ranks merge from left to right, so a merge inside ``left`` comes first.
-        """
-        rank, right_edge = self.rank, self.edge(right, 0)
-        for a, a_ended in self.edge(left, 1):
-            for b, b_ended in right_edge:
-                if (a, b) in rank and rank[a, b] < a_ended and rank[a, b] <= b_ended:
-                    return False
-        return True
+        # Functions of the tables, not methods: a cached method would keep the vocabulary alive after its task.
+        self.fits = cache(partial(_fits, self.rank, cache(partial(_edge, self.made_of))))
 
     def encode_words(self, words: set[str]) -> dict[str, list[int]]:
         """Token ids of every word, computing what neighbours in the trie share once."""
@@ -118,6 +99,29 @@ class Vocabulary:
         return b"".join(names.get(i) or self.bytes_of[i] for i in ids)
 
 
+def _edge(made_of: dict[int, tuple[int, int, int]], token: int, side: int) -> list[tuple[int, float]]:
+    """The tokens that stood at one edge of ``token`` while it was merged, each with the rank that ended it."""
+    found, ended = [(token, math.inf)], math.inf
+    while token in made_of:
+        ended = made_of[token][2]
+        token = made_of[token][side]
+        found.append((token, ended))
+    return found
+
+
+def _fits(rank: dict[tuple[int, int], int], edge: Callable[[int, int], list[tuple[int, float]]], left: int, right: int) -> bool:
+    """Whether merging never joins anything across the border of two tokens.
+
+    Equal ranks merge from left to right, so a merge inside ``left`` comes first.
+    """
+    right_edge = edge(right, 0)
+    for a, a_ended in edge(left, 1):
+        for b, b_ended in right_edge:
+            if (a, b) in rank and rank[a, b] < a_ended and rank[a, b] <= b_ended:
+                return False
+    return True
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", *, with_ids: bool = False) -> DataFrame:
     """``(key, n_tokens, ids_sha256, decoded_sha256)`` per row, and ``ids`` on request.
 

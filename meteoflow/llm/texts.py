@@ -10,6 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows whose results are held at a time.
+_ROWS = 500
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 #: Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space.
 _WORD_BYTES = bytes(
@@ -49,11 +51,11 @@ def map_rows(frame: DataFrame, row: Callable[..., tuple], schema: str) -> DataFr
     """Apply ``row(*values)`` to each row of ``frame``, batch by batch.
 
     ``row`` returns one tuple in the order of ``schema``. Only one row's
-    working data is alive at a time.
+    working data is alive at a time, and the results of a few hundred rows.
     """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in (whole.slice(start, _ROWS) for whole in source for start in range(0, whole.num_rows, _ROWS)):
             columns = [column for column in batch.columns]
             out = [row(*(column[i].as_py() for column in columns)) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(

@@ -38,7 +38,7 @@ from meteoflow.llm.texts import alnum_words, arrow_schema, map_rows, share
 LEAST_SHARE = 1e-5
 #: Lengths, in bytes, of the openings of words that count as tokens.
 OPENINGS = (4, 5)
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def token_counts(labelled: DataFrame) -> DataFrame:
         for batch in source:
             for text, label in zip(batch.column(0), batch.column(1)):
                 counts[label.as_py()].update(set(alnum_words(text.as_py())))
-                if len(counts[0]) + len(counts[1]) > 500_000:
+                if len(counts[0]) + len(counts[1]) > _CACHE_WORDS:
                     yield flush()
         yield flush()
 
