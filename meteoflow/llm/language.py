@@ -24,6 +24,8 @@ from meteoflow.llm.texts import arrow_schema, bounded_sample, map_rows, share
 LONGEST = 4
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CACHE_WORDS = 500_000
+#: Words of a text whose evidence is added up at a time.
+_SLICE = 100_000
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -39,23 +41,36 @@ def _pieces(word: str, n: int) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-frequencies per language: ``words`` and, by length, ``pieces``."""
+    """Log-frequencies by language: one row of ``logs`` for each known word and n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    pieces: dict[int, dict[str, np.ndarray]]
+    words: dict[str, int]
+    pieces: dict[int, dict[str, int]]
+    logs: np.ndarray
     backoff: float = 0.5
 
-    def word(self, word: str) -> np.ndarray:
-        """What a word adds to each language's sum."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def rows_of(self, word: str) -> list[int]:
+        """Rows of the longest n-grams of an unseen word that the model knows; none if it knows no part."""
         for n in range(min(LONGEST, len(word) + 2), 0, -1):
-            found = [p for p in map(self.pieces.get(n, {}).get, _pieces(word, n)) if p is not None]
+            known = self.pieces.get(n, {})
+            found = [known[p] for p in _pieces(word, n) if p in known]
             if found:
-                return self.backoff * np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return []
+
+    def evidence(self, words: list[str]) -> np.ndarray:
+        """What each word adds to the languages' sums: one row for each word."""
+        out = np.zeros((len(words), len(self.languages)))
+        seen = [(i, self.words[w]) for i, w in enumerate(words) if w in self.words]
+        if seen:
+            places, rows = np.array(seen).T
+            out[places] = self.logs[rows]
+        unseen = [(i, rows) for i, w in enumerate(words) if w not in self.words and (rows := self.rows_of(w))]
+        if unseen:
+            sizes = np.array([len(rows) for _, rows in unseen])
+            sums = np.add.reduceat(self.logs[[r for _, rows in unseen for r in rows]], np.cumsum(sizes) - sizes)
+            out[[i for i, _ in unseen]] = self.backoff * sums / sizes[:, None]
+        return out
 
 
 def fit(docs: DataFrame, *, sample_rows: int = 20_000, least_share: float = 1e-5) -> LanguageModel:
@@ -93,12 +108,15 @@ def fit(docs: DataFrame, *, sample_rows: int = 20_000, least_share: float = 1e-5
         counts.unpersist()
     languages = sorted({lang for lang, _ in totals})
     column = {lang: i for i, lang in enumerate(languages)}
-    tables: dict[int, dict[str, np.ndarray]] = {size: {} for size in range(LONGEST + 1)}
+    tables: dict[int, dict[str, int]] = {size: {} for size in range(LONGEST + 1)}
     floor = {size: np.array([np.log(0.5 / (totals.get((lang, size), 0) + 1)) for lang in languages]) for size in tables}
+    logs: list[np.ndarray] = []
     for r in found:
-        entry = tables[r.size].setdefault(r.piece, floor[r.size].copy())
-        entry[column[r.lang]] = np.log(r.n / totals[r.lang, r.size])
-    return LanguageModel(languages, tables.pop(0), tables)
+        place = tables[r.size].setdefault(r.piece, len(logs))
+        if place == len(logs):
+            logs.append(floor[r.size].copy())
+        logs[place][column[r.lang]] = np.log(r.n / totals[r.lang, r.size])
+    return LanguageModel(languages, tables.pop(0), tables, np.stack(logs) if logs else np.zeros((0, len(languages))))
 
 
 def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
@@ -110,7 +128,7 @@ def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataF
     """
     shared = share(docs, model)
     known: dict[str, int] = {}
-    evidence: list[np.ndarray] = []
+    table = [np.zeros((0, len(model.languages)))]  # evidence of the known words, with room to grow
 
     def row(key, text):
         model, words = shared(), letter_words(text)
@@ -118,12 +136,15 @@ def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataF
             return key, "und", 0.0
         if len(known) > _CACHE_WORDS:
             known.clear()
-            evidence.clear()
-        counts = Counter(words)
-        for word in [w for w in counts if w not in known]:
-            known[word] = len(evidence)
-            evidence.append(model.word(word))
-        total = sum(n * evidence[known[word]] for word, n in counts.items()) / len(words)
+        new = list(set(words).difference(known))
+        if new:
+            begin, end = len(known), len(known) + len(new)
+            if end > len(table[0]):
+                table[0] = np.concatenate((table[0], np.zeros((end, len(model.languages)))))
+            table[0][begin:end] = model.evidence(new)
+            known.update(zip(new, range(begin, end)))
+        places = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        total = sum(table[0][places[i : i + _SLICE]].sum(axis=0) for i in range(0, len(places), _SLICE)) / len(words)
         share = np.exp(total - total.max())
         return key, model.languages[int(total.argmax())], float(1 / share.sum())
 
