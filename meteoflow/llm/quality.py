@@ -12,7 +12,9 @@ before it is read as one shared token, so that repetition can be learned.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -71,8 +73,10 @@ def fit(
     """
 
     def row(label, text):
-        found = np.array([s for w in tokens(text) for s in slots(w, grams, size)], np.int64)
-        ids, counts = np.unique(found, return_counts=True)
+        words = Counter(tokens(text))
+        found = [slots(w, grams, size) for w in words]
+        ids, places = np.unique(np.fromiter(chain.from_iterable(found), np.int64), return_inverse=True)
+        counts = np.bincount(places, np.repeat([*words.values()], [*map(len, found)]) if found else None)
         return label, ids.astype("<i4").tobytes(), counts.astype("<f4").tobytes()
 
     rng = np.random.default_rng(seed)
@@ -119,9 +123,12 @@ def score_texts(docs: DataFrame, model: QualityModel, key: str = "doc_id") -> Da
         if len(known) > _CACHE_WORDS:
             known.clear()
         words = tokens(text)
-        for word in set(words).difference(known):
-            found = slots(word, grams, len(gain))
-            known[word] = complex(gain[found].sum(), len(found))  # sum and number of its vectors' gains
+        new = list(set(words).difference(known))
+        if new:
+            found = [slots(word, grams, len(gain)) for word in new]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sums = np.add.reduceat(gain[np.fromiter(chain.from_iterable(found), np.int64)], np.cumsum(sizes) - sizes)
+            known.update(zip(new, (sums + 1j * sizes).tolist()))  # sum and number of each word's gains
         total = sum(map(known.__getitem__, words), 0j)
         odds = bias + (total.real / total.imag if words else 0.0)
         return key, float(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
