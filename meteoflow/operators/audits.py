@@ -177,11 +177,13 @@ def split_time_days(daily: DataFrame) -> DataFrame:
 
 def station_coverage_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station in the daily table: span, rows, days, years, and its name and state."""
-    g = daily.groupBy("station_id").agg(
+    # Days are grouped first: two distinct counts side by side would copy each row.
+    days = daily.groupBy("station_id", "obs_date").agg(_rows().alias("rows"))
+    g = days.groupBy("station_id").agg(
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
-        _rows().alias("rows"),
-        F.count_distinct("obs_date").alias("days"),
+        F.sum("rows").alias("rows"),
+        F.count("obs_date").alias("days"),
         F.count_distinct(F.year("obs_date")).alias("years"),
     )
     st = broadcast_if_small(stations.select("station_id", "name", "state"))
