@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.texts import arrow_schema, bounded_sample, map_rows, share
+from meteoflow.llm.texts import arrow_schema, map_rows, sample_of_each, share
 
 LONGEST = 4
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -73,15 +73,17 @@ class LanguageModel:
         return out
 
 
-def fit(docs: DataFrame, *, sample_rows: int = 20_000, least_share: float = 1e-5) -> LanguageModel:
+def fit(docs: DataFrame, *, rows_per_language: int = 20_000, least_share: float = 1e-5) -> LanguageModel:
     """Learn from ``docs(doc_id, text, lang)``; rows without text or language are ignored.
 
-    The model is fitted on about ``sample_rows`` rows, whole texts. A word or n-gram
-    enters it only with at least ``least_share`` of a language's counts of its
-    length, so each table holds at most ``languages / least_share`` entries.
+    The model is fitted on about ``rows_per_language`` rows of each language (all, if fewer),
+    whole texts. A word or n-gram enters it only with at least ``least_share`` of a
+    language's counts of its length, so each table holds at most ``languages / least_share``
+    entries. Where a language lacks an entry, half of that share stands in, however much
+    text the language has: a lower floor for well-known languages would favour the others.
     """
     schema = "lang string, size int, piece string, n long"
-    rows = bounded_sample(docs.where("text is not null and lang is not null"), "doc_id", sample_rows).select("lang", "text")
+    rows = sample_of_each(docs.where("text is not null and lang is not null"), "lang", "doc_id", rows_per_language).select("lang", "text")
     target = arrow_schema(rows, schema)
 
     def count(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,12 +111,11 @@ def fit(docs: DataFrame, *, sample_rows: int = 20_000, least_share: float = 1e-5
     languages = sorted({lang for lang, _ in totals})
     column = {lang: i for i, lang in enumerate(languages)}
     tables: dict[int, dict[str, int]] = {size: {} for size in range(LONGEST + 1)}
-    floor = {size: np.array([np.log(0.5 / (totals.get((lang, size), 0) + 1)) for lang in languages]) for size in tables}
     logs: list[np.ndarray] = []
     for r in found:
         place = tables[r.size].setdefault(r.piece, len(logs))
         if place == len(logs):
-            logs.append(floor[r.size].copy())
+            logs.append(np.full(len(languages), np.log(least_share / 2)))
         logs[place][column[r.lang]] = np.log(r.n / totals[r.lang, r.size])
     return LanguageModel(languages, tables.pop(0), tables, np.stack(logs) if logs else np.zeros((0, len(languages))))
 

@@ -82,3 +82,10 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
         return rows
     share = int(most / total * 2**31)
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(2**31)) < share)
+
+
+def sample_of_each(rows: DataFrame, group: str, key: str, most: int) -> DataFrame:
+    """About ``most`` rows of each value of ``group`` (all, if fewer), chosen as in :func:`bounded_sample`."""
+    sizes = rows.groupBy(group).agg(F.count("*").alias("group_rows"))
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(2**31)) / 2**31
+    return rows.join(F.broadcast(sizes), group).where(place < most / F.col("group_rows")).select(*rows.columns)

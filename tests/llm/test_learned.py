@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from meteoflow.llm import jobs, language, pages, quality, toxicity
+from meteoflow.llm import jobs, language, pages, quality, texts, toxicity
 
 
 def _prose(pick, words, size=40):
@@ -58,6 +58,22 @@ def test_language_backs_off_for_unseen_words(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {key: lang for key, _, lang in asked}
 
 
+def test_a_language_with_little_text_does_not_win_texts_of_others(spark):
+    pick = random.Random(7)
+    vocabulary = {lang: ["".join(pick.choices(letters, k=6)) for _ in range(400)] for lang, letters in (("aa", "abcdefgh"), ("bb", "ijklmnop"), ("rare", "qrstuvwxyz"))}
+    rows = [(i, _prose(pick, vocabulary[lang]), lang) for i, lang in enumerate(["aa", "bb"] * 300 + ["rare"] * 20)]
+    train = spark.createDataFrame([t for t in rows if t[0] < 500 or t[0] in (600, 601)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([t for t in rows if t[0] >= 500 and t[0] not in (600, 601)], "doc_id long, text string, lang string")
+    found = language.predict(asked, language.fit(train))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {r.doc_id: r.lang for r in asked.collect()}
+
+
+def test_samples_keep_all_rows_of_small_groups(spark):
+    rows = spark.range(3000).selectExpr("id doc_id", "if(id % 300 = 0, 'rare', 'usual') lang")
+    found = {r.lang: r["count"] for r in texts.sample_of_each(rows, "lang", "doc_id", 300).groupBy("lang").count().collect()}
+    assert found["rare"] == 10 and 230 < found["usual"] < 370
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     model = pages.fit(pages.labelled_pages())
     page = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><nav><ul><li><a href=/a>Home</a></li></ul></nav>
