@@ -1,6 +1,7 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every element of a page is a node that is either content or not. A node's own
+Every block element of a page is a node that is either content or not; links, emphasis
+and other inline elements belong to the block around them. A node's own
 potential comes from its tag, its class and id words, its text and its links; an
 edge potential ties it to its parent. Sum-product message passing, once up and once
 down the tree, gives each node's exact marginal probability of being content; text
@@ -38,7 +39,7 @@ _SCOPES = frozenset("ul ol dl table article section div main aside nav footer he
 
 @dataclass
 class Node:
-    """An element: its parent's number and its own pieces of text with their places in page order."""
+    """A block element: its parent's number, its own pieces of text with their places in page order, and how much of them is linked."""
 
     tag: str
     parent: int
@@ -48,11 +49,12 @@ class Node:
 
 
 def parse(page: str) -> tuple[list[Node], set[int]]:
-    """Elements in page order (parents first) and the places where a block begins or ends.
+    """Block elements in page order (parents first) and the places where one begins or ends.
 
-    Unclosed elements end where HTML lets them; a stray end tag is ignored.
+    The text of an inline element is its block's. Unclosed elements end where HTML lets them; a stray end tag is ignored.
     """
-    nodes, stack, breaks, place, at = [Node("#page", -1)], [0], set(), 0, 0
+    nodes, breaks, place, at = [Node("#page", -1)], set(), 0, 0
+    stack = [("#page", 0, False)]  # open elements: tag, number of the block, whether inside a link
 
     def close(index: int) -> None:
         del stack[index:]
@@ -62,8 +64,10 @@ def parse(page: str) -> tuple[list[Node], set[int]]:
         piece = page[at : found.start() if found else len(page)]
         if piece:
             place += 1
-            node = nodes[stack[-1]]
-            node.text.append((place, html.unescape(piece)))
+            _, block, link = stack[-1]
+            text = html.unescape(piece)
+            nodes[block].text.append((place, text))
+            nodes[block].linked += len(text) * link
         if not found:
             return nodes, breaks
         at = found.end()
@@ -73,25 +77,30 @@ def parse(page: str) -> tuple[list[Node], set[int]]:
         if tag not in _INLINE:
             breaks.add(place)
         if found[1]:
-            match = next((i for i in range(len(stack) - 1, 0, -1) if nodes[stack[i]].tag == tag), 0)
+            match = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if match:
                 close(match)
             continue
         ends = _CLOSES.get(tag, set()) | (set() if tag in _INLINE or tag in _VOID else {"p"})
         for i in range(len(stack) - 1, 0, -1):
-            open_tag = nodes[stack[i]].tag
+            open_tag = stack[i][0]
             if open_tag in ends:
                 close(i)
                 break
             if open_tag in _SCOPES:
                 break
+        _, block, link = stack[-1]
+        if tag in _INLINE:
+            if tag not in _VOID and not found[3].endswith("/"):
+                stack.append((tag, block, link or tag == "a"))
+            continue
         names = _WORD.findall(" ".join(_NAMES.findall(found[3])).lower()) if "=" in found[3] else []
-        nodes.append(Node(tag, stack[-1], names))
+        nodes.append(Node(tag, block, names))
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID and not found[3].endswith("/"):
-            stack.append(len(nodes) - 1)
+            stack.append((tag, len(nodes) - 1, link))
 
 
 def features(nodes: list[Node]) -> list[list[str]]:
@@ -100,13 +109,12 @@ def features(nodes: list[Node]) -> list[list[str]]:
     for i in range(len(nodes) - 1, -1, -1):
         node = nodes[i]
         length[i] += sum(len(t) for _, t in node.text)
-        if node.tag == "a":
-            linked[i] = length[i]
+        linked[i] += node.linked
         if i:
             length[node.parent] += length[i]
             linked[node.parent] += linked[i]
     return [
-        [f"tag {n.tag}", *(f"name {w}" for w in set(n.words)), *([f"links {4 * a // max(b, 1)}"] if a else [])]
+        [f"tag {n.tag}", *(f"name {w}" for w in set(n.words)), *([f"links {4 * a // b if a else 'none'}"] if b else [])]
         for n, a, b in zip(nodes, linked, length)
     ]
 
@@ -173,13 +181,18 @@ def labelled_pages() -> list[str]:
     """
     prose = "Plain words tell what happened there and why it matters to them. "
     link = '<li><a href="/x">Short link</a></li>'
-    holders = ["<article {}>{}</article>", '<main {}>{}</main>', '<div {} id="content">{}</div>', '<div {} role="main">{}</div>', '<section {} id="post-body">{}</section>', '<div {} id="entry-text">{}</div>', '<div {} id="story">{}</div>']
+    # Texts with few to all words linked stand in and around articles: links alone tell little.
+    linked = [f"{'word ' * (8 - n)}<a href='/y'>{'word ' * n}</a>" for n in (1, 3, 5, 7, 8)]
+    holders = ["<article {}>{}</article>", '<main {}>{}</main>', '<div {} id="content">{}</div>', '<div {} role="main">{}</div>', '<section {} id="post-body">{}</section>', '<div {} id="entry-text">{}</div>', '<div {} id="story">{}</div>', "<div {}>{}</div>"]
     bodies = [
-        "<h1>A title</h1>" + f"<p>{prose * 4}</p>" * 3,
+        "<h1>A title</h1>" + f"<p>{prose * 4}</p>" * 10,
         f"<h1>A title</h1><p><b>{prose}</b></p><p>{prose * 2}<a href='/y'>a word</a> {prose}</p><ul><li>{prose}</li><li>{prose}</li></ul>",
         f"<h2>Part</h2><p>{prose}</p><blockquote><p>{prose * 2}</p></blockquote><table><tr><td>One</td><td>Two</td></tr></table><pre>code</pre>",
         f"<header><h1>A title</h1></header><div><p>{prose * 3}</p><p>Short.</p><figure><figcaption>{prose}</figcaption></figure></div>",
         "<h1>A title</h1><p>Few words.</p>",
+        f"<h1>A title</h1><p>{linked[0]}</p><h3>Part</h3><p>{linked[1]}</p><h4>Part</h4><p>{linked[2]}</p><h5>Part</h5><p>{linked[3]}</p><h6>Part</h6><p>{linked[4]}</p>",
+        f"<h2>Part</h2><p>{prose}</p><h3><a href='/y'>Part</a></h3><p>{prose}</p><h3>Sources</h3><ul>{link * 3}<li>{prose}<a href='/y'>a word</a></li></ul>",
+        f"<h2>Part</h2><p>{linked[1]}</p><ul>{link * 8}</ul><ol>{link * 4}</ol><p>{linked[0]}</p>",
     ]
     around = [
         f"<nav class='menu'><ul>{link * 6}</ul></nav>",
@@ -201,6 +214,9 @@ def labelled_pages() -> list[str]:
         f"<div class='menu nav navbar'><ul>{link * 5}</ul></div>",
         f"<div class='footer copyright legal disclaimer'><p>{prose}</p></div>",
         f"<div class='sidebar widget'><p>{prose * 2}</p></div>",
+        f"<footer>{linked[0]}</footer>",
+        f"<aside class='related'><h4>More</h4>{linked[1]}</aside>",
+        f"<div class='footer'><h5>Name</h5><p>{linked[2]}</p></div>",
     ]
     pages = []
     for i, (_, holder, body) in enumerate(itertools.product(range(5), holders, bodies)):

@@ -82,6 +82,15 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert [pages.main_text(model, x) for x in (None, "", "<", "<nav>x</nav>")] == ["", "", "", ""]
 
 
+def test_page_text_keeps_links_and_all_headings_of_the_article():
+    model = pages.fit(pages.labelled_pages())
+    article = """<h1>Head</h1><p>Read <a href=/r>this report</a> now, <span class="menu">or</span> <a href=/s><em>that</em> one</a>.</p><h3>Three</h3><p><a href=/t>Whole line</a></p>
+    <h4>Four</h4><ul><li><a href=/u>Source</a></li><li>See <a href=/v>there</a></li></ul><h5>Five</h5><p>a</p><h6>Six</h6><p>b</p>"""
+    for start, end in (("<article>", "</article>"), ("<div id=content>", "</div>"), ("<div>", "</div>")):
+        page = f"<nav><ul><li><a href=/a>Home</a></li></ul></nav>{start}{article}{end}<aside class=related><h3>More</h3><ul><li><a href=/b>Other</a></li></ul></aside><footer><p>End <a href=/c>Imprint</a></p></footer>"
+        assert pages.main_text(model, page) == "Head Read this report now, or that one. Three Whole line Four Source See there Five a Six b"
+
+
 def test_training_rows_are_bounded_per_class_and_leave_out_the_evaluation_third(spark, tmp_path):
     docs = spark.range(3000).selectExpr("id doc_id", "concat('text ', id) text")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
