@@ -1,4 +1,4 @@
-"""Repeated passages: suffix arrays over the parts of a corpus that can match.
+"""Repeated passages: sorted windows over the parts of a corpus that can match.
 
 A passage counts as repeated when a string of ``length`` bytes starts in two places
 of the corpus. No task ever holds the corpus; candidates meet in four steps:
@@ -8,10 +8,9 @@ of the corpus. No task ever holds the corpus; candidates meet in four steps:
    in one group. Consecutive windows with one key form a piece.
 2. **Exact pieces.** Pieces whose key occurs once hold no repeat and are left out. Pieces
    that are alike as a whole are repeated in full, and stand for one another below.
-3. **Suffix arrays.** The distinct pieces of a key, in document order, are sorted by
-   suffix. The longest previous factor of a window is at least ``length`` exactly
-   if the previous smaller position in suffix order shares that many bytes; this
-   tells later copies from the first.
+3. **Sorted windows.** All windows of a key's distinct pieces, in document order, are
+   ranked by their ``length`` bytes, by doubling as for a suffix array. Equal windows then
+   stand side by side, smaller positions first; this tells later copies from the first.
 4. **Spans.** Repeated windows go back to their documents and merge.
 
 A key with more than :data:`WIDE` distinct pieces is never gathered: its windows are
@@ -134,7 +133,7 @@ def _large(texts: list[bytes]) -> bool:
 
 
 def _sorted_copies(parts: DataFrame, length: int) -> DataFrame:
-    """Suffix arrays over ``parts(key, piece, doc_id, start, body)``; tasks join complete keys into one array."""
+    """Windows of ``parts(key, piece, doc_id, start, body)`` that have copies; tasks sort complete keys together."""
     schema = f"key long, piece long, earlier {RANGES}, copied {RANGES}"
     target = arrow_schema(parts, schema)
 
