@@ -33,9 +33,6 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.texts import alnum_words, arrow_schema, map_rows, share
 
-#: Words rarer than this share of either class are scored as unseen words, so
-#: the score table never holds more than ``2 / LEAST_SHARE`` words.
-LEAST_SHARE = 1e-5
 #: Lengths, in bytes, of the openings of words that count as tokens.
 OPENINGS = (4, 5)
 _CACHE_WORDS = 150_000
@@ -111,15 +108,17 @@ def fit(
 
     Without labelled rows of both classes, no word is toxic.
     """
-    # Bounded: at most 1 / LEAST_SHARE words reach the share in each class.
     counts = token_counts(thinned(labelled.where("text is not null and label in (0, 1)"))).persist()
     try:
         toxic_all, clean_all = (counts.agg(F.sum("toxic"), F.sum("clean")).first() or (0, 0))
         toxic_all, clean_all = toxic_all or 0, clean_all or 0
         if not toxic_all or not clean_all:
             return ToxicityModel({}, -drift, 1.0, 1.0)
-        kept = counts.where((F.col("toxic") >= LEAST_SHARE * toxic_all) | (F.col("clean") >= LEAST_SHARE * clean_all))
-        rows = kept.where("toxic + clean > 1").collect()
+        # Other tokens score as unseen ones do, so only those with evidence leave the executors.
+        prior, prior_all = prior_share * (F.col("toxic") + F.col("clean")), prior_share * (toxic_all + clean_all)
+        odds = [F.log((F.col(c) + prior) / (total + prior_all - F.col(c) - prior)) for c, total in (("toxic", toxic_all), ("clean", clean_all))]
+        doubt = confidence * F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
+        rows = counts.where("toxic + clean > 1").where(F.abs(odds[0] - odds[1]) > doubt).collect()
     finally:
         counts.unpersist()
     words = [bytes(r.word) for r in rows]

@@ -28,6 +28,14 @@ def test_toxicity_finds_passages_with_learned_words(spark):
     assert toxicity.score_texts(rest, toxicity.fit(train.limit(0))).where("score > 0").isEmpty()
 
 
+def test_toxicity_learns_rare_words_with_clear_evidence(spark):
+    plain = "concat_ws(' ', transform(sequence(1, 500), i -> concat('plain', pmod(hash(id, i), 5000))))"
+    rare = "if(id % 2 = 1 and id < 80, ' rareword', '')"  # in 40 of millions of words
+    docs = spark.range(0, 6400, 1, 8).selectExpr(f"concat({plain}, {rare}) text", "int(id % 2) label")
+    model = toxicity.fit(docs)
+    assert model.scores[b"rareword"] > 0 > model.unseen
+
+
 def test_maximal_segments_equal_the_recursive_definition():
     def maximal(scores, start, end):
         best = max(((sum(scores[a:b]), a - b, -a, a, b) for a in range(start, end) for b in range(a + 1, end + 1)), default=(0,))
