@@ -193,8 +193,12 @@ def find_groups(docs: DataFrame, *, similarity: float = 0.75, words: int = 5, co
     lists = prefix.select("node", "posting.posting", F.ceil(F.col("posting.length") / BLOCK).cast("int").alias("blocks"), block.cast("int"))
     lists = saved(lists.join(nodes.select("node", "n", "brief"), "node"), "postings")
     met = _collisions(lists.withColumn("other", F.col("block")).withColumn("root", F.col("node")), least, similarity, only="heads")
-    needed = lists.select("node").distinct().join(nodes.select("node", "doc_id"), "node").select("doc_id")
-    sets = saved(_sketch(docs.join(needed, "doc_id", "left_semi"), words, coordinates, with_set=True).drop("doc_id"), "shingles")
+    needed = lists.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
+    full = _sketch(docs.join(needed.select("doc_id"), "doc_id", "left_semi"), words, coordinates, with_set=True)
+    if not sketches.where("doc_id is null and n > 0").isEmpty():  # texts that no id leads to are found by their node
+        nameless = _sketch(docs.where("doc_id is null"), words, coordinates, with_set=True)
+        full = full.unionByName(nameless.join(needed.where("doc_id is null").select("node"), "node", "left_semi").dropDuplicates(["node"]))
+    sets = saved(full.drop("doc_id"), "shingles")
     first = saved(_confirmed(met, sets, similarity), "confirmed")
 
     links = first

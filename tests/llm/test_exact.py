@@ -54,6 +54,16 @@ def test_near_duplicates_are_the_components_of_all_similar_pairs(docs):
     assert _sorted(map(tuple, near_duplicates.find_groups(docs).collect())) == _sorted(want)
 
 
+def test_a_text_without_an_id_links_the_documents_around_it(spark):
+    words = [f"w{i}" for i in range(100)]
+    one, two = (" ".join("changed" if i in places else w for i, w in enumerate(words)) for places in ((20, 40), (60, 80)))
+    rows = [(1, one), (2, two), (None, " ".join(words)), (None, " ".join(words))]
+    found = near_duplicates.find_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found] == [1] * 4
+    apart = near_duplicates.find_groups(spark.createDataFrame(rows[:2], "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in apart) == [1, 2]
+
+
 @pytest.mark.parametrize("wide", [repeats.WIDE, 0])
 def test_all_repeated_bytes_are_found(docs, wide):
     texts = [(k, (t or "").encode()) for k, t, *_ in _texts()]
