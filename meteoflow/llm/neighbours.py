@@ -8,7 +8,7 @@ in double precision.
 
 Equal vectors share a cell and a score, so only the ``k + 1`` smallest ids of each
 distinct vector are indexed: enough for any query, its own row excluded. Large cells
-are split into blocks, so no task holds a whole cell.
+are split into blocks, and so are the queries, so no task holds a whole cell or all that ask for it.
 
 How much must be visited depends on the data: vectors without clusters need
 a ``probe`` of more than half for a recall of 0.9 in 64 dimensions, clustered ones far less.
@@ -138,7 +138,10 @@ def search(vectors: DataFrame, queries: Column, *, k: int = 20, probe: float = 0
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), target)], schema=target)
 
-    routed = good.where(queries).mapInArrow(route, schema)
+    asking = good.where(queries)
+    parts = max(1, -(-asking.count() // BLOCK))
+    routed = asking.mapInArrow(route, schema).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    entries = entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))  # every part meets every block
 
     def rerank(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(held):
@@ -155,7 +158,7 @@ def search(vectors: DataFrame, queries: Column, *, k: int = 20, probe: float = 0
         found = pd.concat(out)
         return found[found["score"] > -np.inf]
 
-    found = routed.groupBy("cell", "block").cogroup(entries.groupBy("cell", "block")).applyInPandas(rerank, "query_id long, vec_id long, score double")
+    found = routed.groupBy("cell", "block", "part").cogroup(entries.groupBy("cell", "block", "part")).applyInPandas(rerank, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

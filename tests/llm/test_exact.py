@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from tokenizers import Tokenizer
 
 from meteoflow.llm import bpe, decontaminate, jobs, licenses, near_duplicates, neighbours, repeats
@@ -129,6 +130,25 @@ def test_license_phrases_and_edited_notices(spark):
     assert [(found[i].n_words, found[i].labels, found[i].score) for i in (4, 5, 6)] == [(1, "", 0.0), (0, "", 0.0), (0, "", 0.0)]
 
 
+def test_neighbours_of_many_queries_are_searched_in_bounded_groups(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(1200, 8))
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    want = _sorted(map(tuple, neighbours.search(frame, F.lit(True), k=3).collect()))
+    apply = PandasCogroupedOps.applyInPandas
+
+    def watched(self, func, schema):
+        def checked(asked, held):
+            assert len(asked) < 600 and len(held) < 600
+            return func(asked, held)
+
+        return apply(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", watched)
+    monkeypatch.setattr(neighbours, "BLOCK", 300)
+    found = _sorted(map(tuple, neighbours.search(frame, F.lit(True), k=3).collect()))
+    assert [r[:3] for r in found] == [r[:3] for r in want]
+
+
 def test_neighbours_reach_the_recall_and_rank_exactly(spark):
     points = np.random.default_rng(1).normal(size=(3000, 16))
     points[7:300] = points[5]
