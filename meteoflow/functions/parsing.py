@@ -19,7 +19,8 @@ from meteoflow.functions.text import comma_fields, field
 REASONS = ["fields", "date", "value", "time", "flag"]
 
 _DATE_TEXT = r"^[0-9]{8}$"
-_VALUE_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_VALUE = r"^[+-]?[0-9]{1,9}$"
+_VALUE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIME_TEXT = r"^[0-9]{4}$"
 MAX_ABS_VALUE = 99999
 
@@ -32,13 +33,38 @@ def parse_date(text: Column) -> Column:
 def parse_value(text: Column) -> Column:
     """A decimal number rounded half away from zero, within ±99999, else NULL.
 
-    Rounding half away from zero depends on the first fractional digit only,
-    so the text is cut after it before the exact decimal cast.
+    ``1.``, ``.5`` and ``-2.5e0`` are numbers too. Plain whole numbers, which nearly all
+    values are, take the first branch.
     """
-    head = F.regexp_extract(text, r"^([+-]?[0-9]+(\.[0-9])?)", 1)
-    number = F.when(text.rlike(_VALUE_TEXT), head.try_cast("decimal(38,1)"))
-    rounded = F.round(number, 0)
-    return F.when(F.abs(rounded) <= MAX_ABS_VALUE, rounded.cast("int"))
+    number = F.when(text.rlike(_PLAIN_VALUE), text.try_cast("int")).when(text.rlike(_VALUE_TEXT), _rounded(text))
+    return F.when(F.abs(number) <= MAX_ABS_VALUE, number)
+
+
+def _rounded(text: Column) -> Column:
+    """The number in ``text`` rounded half away from zero; NULL from a million up.
+
+    Works on the digits, as a cast would round long fractions and overflow on large
+    exponents: the first significant ones up to the decimal point make the whole number,
+    and the next one decides the rounding.
+    """
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1)
+
+    whole, fraction = part(r"^[+-]?([0-9]*)"), part(r"\.([0-9]*)")
+    digits = F.concat(whole, fraction)
+    significant = F.ltrim(digits, F.lit("0"))
+    exponent_text = part(r"[eE]([+-]?[0-9]+)$")
+    huge = F.when(exponent_text.startswith("-"), F.lit(-(10**12))).otherwise(F.lit(10**12))
+    exponent = F.when(exponent_text == "", F.lit(0)).otherwise(F.coalesce(exponent_text.try_cast("bigint"), huge))
+    exponent = F.greatest(F.least(exponent, F.lit(10**12)), F.lit(-(10**12)))
+    point = F.length(whole) + exponent - (F.length(digits) - F.length(significant))
+    taken = F.greatest(F.least(point, F.lit(6)), F.lit(0)).cast("int")
+    kept = F.rpad(F.substring(significant, F.lit(1), taken), taken, "0")
+    up = (point >= 0) & (F.substring(significant, taken + 1, F.lit(1)) >= "5")
+    size = F.coalesce(kept.try_cast("int"), F.lit(0)) + up.cast("int")
+    signed = F.when(text.startswith("-"), -size).otherwise(size)
+    return F.when(significant == "", F.lit(0)).when(point <= 6, signed)
 
 
 def parse_minute(text: Column) -> Column:

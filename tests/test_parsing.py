@@ -36,11 +36,19 @@ def test_times_keep_24_00_and_reject_bad_ones(spark):
     assert [r["problem"] for r in rows] == [None, "time", "time", "time", "time"]
 
 
-def test_values_round_half_away_from_zero_within_range(spark):
-    values = ["12.5", "-12.5", "12.49", "99999.4", "99999.5", "100000", "abc", "", "-9999", "+7", "1.", ".5"]
-    rows = _parse(spark, [f"X,20100124,TMAX,{v},,,0,0700" for v in values])
-    assert [r["value"] for r in rows] == [13, -13, 12, 99999, None, None, None, None, -9999, 7, None, None]
-    assert [r["problem"] for r in rows] == [None, None, None, None, "value", "value", "value", "value", None, None, "value", "value"]
+VALUES = {
+    "12.5": 13, "-12.5": -13, "12.49": 12, "99999.4": 99999, "99999.5": None, "100000": None,
+    "-9999": -9999, "+7": 7, "1.": 1, ".5": 1, "-.5": -1, ".4": 0, "1e2": 100, "-2.5e0": -3, "2.5E-1": 0,
+    "5e-1": 1, "4.9999999999999999999999999999999999999999e-1": 0, "0.0000123e6": 12, "00000000000000012": 12,
+    "1e400": None, "1e-400": 0, "0e99999999999999999999": 0, "1e99999999999999999999": None, "9e4": 90000, "1e5": None,
+    "abc": None, "": None, ".": None, "+": None, "e5": None, "1e": None, "1e2.5": None, "1 2": None, "0x10": None,
+}
+
+
+def test_values_are_decimal_numbers_rounded_half_away_from_zero(spark):
+    rows = _parse(spark, [f"X,20100124,TMAX,{text},,,0,0700" for text in VALUES])
+    assert dict(zip(VALUES, [r["value"] for r in rows])) == VALUES
+    assert [r["problem"] for r in rows] == ["value" if v is None else None for v in VALUES.values()]
 
 
 def test_problem_order_and_field_counts(spark):

@@ -16,7 +16,7 @@ pools = [
     ["USC00000101", "usc00000101", ""],
     ["20100124", "20100230", "2010012", "abcdefgh", "20241231", "201001245", ""],
     ["TMAX", "tmax", "PRCP", "SNWD"],
-    ["12.5", "-12.5", "12.49", "100000", "99999.4", "99999.5", "abc", "", "1.", "-0", "+3", "007", "-9999"],
+    ["12.5", "-12.5", "12.49", "100000", "99999.4", "99999.5", "abc", "", "1.", ".5", ".", "1.5e3", "-25e-1", "1e-9", "9.99995e4", "-0", "+3", "007", "-9999"],
     ["", "T", "XX"],
     ["", "I", "Q1"],
     ["", "0", "a"],
@@ -44,7 +44,7 @@ def model(text):
         except ValueError:
             obs_date = None
     value = None
-    if value_t and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", value_t):
+    if value_t and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value_t):
         rounded = Decimal(value_t).quantize(Decimal(1), rounding=ROUND_HALF_UP)
         value = int(rounded) if abs(rounded) <= 99999 else None
     minute = None
