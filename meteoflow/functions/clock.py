@@ -18,8 +18,3 @@ def wall_clock(value: dt.datetime | Column) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def plus_milliseconds(value: dt.datetime, millis: Column) -> Column:
-    """Wall-clock ``value`` plus ``millis`` milliseconds, as ``timestamp_ntz``."""
-    return wall_clock(value) + F.make_dt_interval(secs=(millis.cast("decimal(18,6)") / F.lit(1000)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meteoflow.operators.stations import enable_stations as switch_on
 from meteoflow.operators.stations import listed_stations
 from meteoflow.operators.validation import validate_archive_lines as quarantine_lines
-from meteoflow.plans.loading import load_archives, stage_archives
+from meteoflow.plans.loading import LOAD_LOG, load_archives, stage_archives
 from meteoflow.plans.merging import UnknownStationError, merge_staged
 from meteoflow.plans.store import TableStore
 from meteoflow.schemas import DAILY_COLUMNS
@@ -54,6 +54,22 @@ def load_yearly_archives(spark: SparkSession, root: str, prefixes=LOAD_PREFIXES)
     return store.read_daily().select(*DAILY_COLUMNS)
 
 
+def load_run_log(spark: SparkSession, root: str, prefixes=("201", "2020", "202", "1763", " 18 ", "")) -> DataFrame:
+    """What became of each archive and requested prefix of a load that finds older readings waiting in staging.
+
+    ``status``: ``merged``, ``empty`` (no kept lines), ``failed`` or ``skipped`` (after the failed one) for
+    archives, ``unmatched`` for prefixes that no archive starts with. Merged archives have their kept lines
+    and the daily rows that their merge added and updated.
+    """
+    store = _store(spark, "load-log")
+    store.init_tables(
+        stations=tables.station_meta(spark, root), daily=tables.daily_obs(spark, root), staging=tables.staged_readings(spark, root)
+    )
+    listed = listed_stations(tables.station_cohorts(spark, root), "collect")
+    report = load_archives(store, tables.obs_lines(spark, root), listed, store.read_stations(), list(prefixes))
+    return spark.createDataFrame(report.rows(), LOAD_LOG)
+
+
 def stage_archive_lines(spark: SparkSession, root: str, prefixes=LOAD_PREFIXES) -> DataFrame:
     """Append the kept lines of the valid archives to staging; returns the appended rows."""
     store = _store(spark, "stage")
@@ -104,5 +120,5 @@ def validate_archive_lines(spark: SparkSession, root: str, cohort: str = "collec
     """Write every line that would fail a load of the listed stations to the quarantine table."""
     store = _store(spark, "quarantine")
     listed = listed_stations(tables.station_cohorts(spark, root), cohort)
-    store.write_quarantine(quarantine_lines(tables.obs_lines(spark, root), listed, tables.station_meta(spark, root)), "overwrite")
+    store.write_quarantine(quarantine_lines(tables.obs_lines(spark, root), listed, tables.station_meta(spark, root)))
     return store.read_quarantine()

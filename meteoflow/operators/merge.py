@@ -49,33 +49,23 @@ def latest_observations(staged: DataFrame) -> DataFrame:
     )
 
 
-def widen_observations(staged: DataFrame, with_seq: bool = False, clock_col: str | None = None) -> DataFrame:
+def widen_observations(staged: DataFrame, with_seq: bool = False) -> DataFrame:
     """One row per batch key with each measure's newest value and a presence flag.
 
     ``x`` is the value of element X's reading with the highest ``ingest_seq``
     (NULL when absent or when that value is NULL); ``has_x`` is true when the
     key has a reading of X. With ``with_seq`` the winning ``x_seq`` is kept.
     Readings of other elements only make the key appear.
-
-    With ``clock_col`` (the merge time of each reading's file) the key also
-    gets ``first_clock`` (its earliest reading) and ``touch_clock`` (its latest
-    reading of one of the four measures).
     """
     aggs: list[Column] = []
     for element, m in MEASURES.items():
         seq = F.when(F.col("element") == F.lit(element), F.col("ingest_seq"))
         aggs.append(F.max_by("value", seq).alias(m))
         aggs.append(F.max(seq).alias(f"{m}_seq"))
-    clocks: list[str] = []
-    if clock_col:
-        measured = F.col("element").isin(list(MEASURES))
-        aggs.append(F.min(clock_col).alias("first_clock"))
-        aggs.append(F.max(F.when(measured, F.col(clock_col))).alias("touch_clock"))
-        clocks = ["first_clock", "touch_clock"]
     wide = staged.groupBy(*DAILY_KEY).agg(*aggs)
     flags = [F.col(f"{m}_seq").isNotNull().alias(f"has_{m}") for m in MEASURES.values()]
     seqs = [f"{m}_seq" for m in MEASURES.values()] if with_seq else []
-    return wide.select(*DAILY_KEY, *MEASURES.values(), *flags, *seqs, *clocks)
+    return wide.select(*DAILY_KEY, *MEASURES.values(), *flags, *seqs)
 
 
 def touched_years(staged: DataFrame) -> list[int]:
@@ -137,7 +127,7 @@ def merge_daily(
     versioned: bool = False,
     batch_rows: int = DEFAULT_BROADCAST_ROWS,
     batch_size_hint: int | None = None,
-    clock_col: str | None = None,
+    with_change: bool = False,
 ) -> DataFrame:
     """The daily rows after merging one staged batch (see the module rules).
 
@@ -151,14 +141,10 @@ def merge_daily(
     that checks it reads only the batch. A caller that already knows an upper
     bound of the batch's rows passes it as ``batch_size_hint`` instead.
 
-    ``clock_col`` names a column of ``staged`` holding the merge time of each
-    reading's file, for a batch made of several files whose arrival numbers
-    increase file by file. The result then equals merging the files one at a
-    time, each at its own time: new keys are created at their first file's
-    time and rows are modified at the time of the last file that supplied
-    one of the four measures.
+    With ``with_change`` a column ``change`` tells ``added`` rows and rows that
+    were ``updated`` with any measure from the others (NULL).
     """
-    wide = widen_observations(staged, with_seq=True, clock_col=clock_col)
+    wide = widen_observations(staged, with_seq=True)
     b = _prefixed(wide, "b_")
     if batch_size_hint is not None:
         small = batch_size_hint <= batch_rows
@@ -178,7 +164,7 @@ def merge_daily(
     seen = d.select(*DAILY_KEY).join(batch_keys, _key_match(d, batch_keys), "left_semi").distinct()
     fresh = bb.join(F.broadcast(seen) if small else seen, _key_match(seen, bb), "left_anti")
     joined = updated.unionByName(fresh, allowMissingColumns=True)
-    merged = _merged_columns(joined, clock, versioned, per_file_clocks=clock_col is not None)
+    merged = _merged_columns(joined, clock, versioned, with_change)
     # After shuffled joins every task holds rows of every year and would write a file into each.
     return merged if small else merged.hint("rebalance", F.col("year"))
 
@@ -196,10 +182,8 @@ def _key_match(left: DataFrame, right: DataFrame) -> Column:
     return cond
 
 
-def _merged_columns(joined: DataFrame, clock: dt.datetime | Column, versioned: bool, per_file_clocks: bool = False) -> DataFrame:
+def _merged_columns(joined: DataFrame, clock: dt.datetime | Column, versioned: bool, with_change: bool) -> DataFrame:
     now = _clock(clock)
-    created = F.col("b_first_clock") if per_file_clocks else now
-    touched = F.col("b_touch_clock") if per_file_clocks else now
     in_daily = F.coalesce(F.col("_in_daily"), F.lit(False))
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     cols: list[Column] = [F.when(in_daily, F.col(k)).otherwise(F.col(f"b_{k}")).alias(k) for k in DAILY_KEY]
@@ -214,13 +198,12 @@ def _merged_columns(joined: DataFrame, clock: dt.datetime | Column, versioned: b
         applies.append(apply)
         cols.append(F.when(apply, F.col(f"b_{m}")).otherwise(F.when(in_daily, F.col(m))).cast("int").alias(m))
     any_apply = applies[0] | applies[1] | applies[2] | applies[3]
-    cols.append(F.when(in_daily, F.col("created_at")).otherwise(created).alias("created_at"))
-    new_row_stamp = F.greatest(created, F.coalesce(touched, created))
-    modified = F.when(~in_daily, new_row_stamp).when(any_apply, touched).otherwise(F.col("modified_at"))
+    cols.append(F.when(in_daily, F.col("created_at")).otherwise(now).alias("created_at"))
+    modified = F.when(~in_daily | any_apply, now).otherwise(F.col("modified_at"))
     cols.append(modified.cast("timestamp_ntz").alias("modified_at"))
-    out = joined.select(*cols, *seq_cols)
-    out = out.withColumn("year", F.year("obs_date"))
-    ordered = DAILY_COLUMNS[:-1] + ([f"{m}_seq" for m in MEASURES.values()] if versioned else []) + ["year"]
+    change = [F.when(~in_daily, "added").when(any_apply, "updated").alias("change")] if with_change else []
+    out = joined.select(*cols, *seq_cols, *change).withColumn("year", F.year("obs_date"))
+    ordered = DAILY_COLUMNS[:-1] + ([f"{m}_seq" for m in MEASURES.values()] if versioned else []) + ["change"] * with_change + ["year"]
     return out.select(*ordered)
 
 

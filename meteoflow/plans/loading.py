@@ -1,132 +1,180 @@
-"""Load yearly archives: select, validate, stage and merge.
+"""Load yearly archives: select, validate, stage and merge, one file after the other.
 
 1. Select archives by year prefix (a listing of file names, kept on the driver
    as it is metadata, at most a few thousand names).
-2. Validate every selected file in one distributed pass; the first failing
-   file in name order stops the load, and it and every later file change
-   nothing. Its failing lines are reported and written to the quarantine table.
-3. Type the kept lines of the valid files with arrival numbers ordered by
-   file, then line, and each file's merge time as their ``created_at``.
-4. Merge. By default all valid files are staged together and merged in one
-   plan that reproduces file-by-file merging exactly (later files win through
-   their arrival numbers; stamps follow each file's merge time), so every
-   touched year is rewritten once. With ``per_file=True`` each file is staged,
-   merged (rewriting only its years) and cleared in turn; both give the same
-   daily table.
+2. Type every selected line once and write the lines that matter (kept or
+   failing) to a scratch folder, by file. One aggregate over it describes every
+   file.
+3. Take the valid files in name order. The kept lines of a file are staged with
+   arrival numbers after those of all readings that wait there already, and
+   staging is merged and emptied. So waiting readings merge with the first file,
+   as older ones.
+4. The first failing file stops the load. It and every later file change
+   nothing; its failing lines go to the quarantine table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.clock import plus_milliseconds
+from meteoflow.functions.clock import wall_clock
 from meteoflow.functions.joins import broadcast_if_small
 from meteoflow.functions.text import clean_prefixes
 from meteoflow.operators.validation import classify_lines
-from meteoflow.plans.merging import merge_staged
+from meteoflow.plans.merging import BatchProfile, UnknownStationError, merge_staged, parts_by_year, profile_batch, touched_parts
 from meteoflow.plans.store import TableStore
 from meteoflow.schemas import STAGED_COLUMNS
 
-#: Files of one load are treated as merged this far apart, in name order.
-FILE_CLOCK_STEP_MS = 1
+LOAD_LOG = "item string, status string, kept bigint, added bigint, updated bigint"
+
+
+@dataclass
+class FileOutcome:
+    """What became of an archive: ``merged``, ``empty`` (no kept lines), ``failed`` or ``skipped``."""
+
+    name: str
+    status: str
+    kept: int | None = None
+    added: int | None = None
+    updated: int | None = None
 
 
 @dataclass
 class LoadReport:
-    files: list[str]
-    loaded: list[str] = field(default_factory=list)
-    failed_file: str | None = None
+    """Outcomes in load order, the requested prefixes that match no archive, and why the load stopped.
+
+    ``unknown_stations``: stations of waiting readings that the station table lacks, which fail the
+    first file that would merge them.
+    """
+
+    outcomes: list[FileOutcome]
+    unmatched: list[str] = field(default_factory=list)
     failing_lines: DataFrame | None = None
+    unknown_stations: list[str] = field(default_factory=list)
 
+    @property
+    def files(self) -> list[str]:
+        return [o.name for o in self.outcomes]
 
-def select_files(lines: DataFrame, prefixes: list[str]) -> list[str]:
-    """Distinct ``.gz`` archive names starting with any prefix, in binary name order."""
+    @property
+    def loaded(self) -> list[str]:
+        return [o.name for o in self.outcomes if o.status in ("merged", "empty")]
+
+    @property
+    def failed_file(self) -> str | None:
+        return next((o.name for o in self.outcomes if o.status == "failed"), None)
+
+    def rows(self) -> list[tuple]:
+        """The report as rows of :data:`LOAD_LOG`: one per archive and one per unmatched prefix."""
+        files = [(o.name, o.status, o.kept, o.added, o.updated) for o in self.outcomes]
+        return files + [(prefix, "unmatched", None, None, None) for prefix in self.unmatched]
+
+
+def archive_names(lines: DataFrame, prefixes: list[str]) -> tuple[list[str], list[str]]:
+    """Distinct ``.gz`` archive names that start with any prefix, in binary name order, and the prefixes without any."""
     wanted = clean_prefixes(prefixes)
     if not wanted:
-        return []
-    name = F.col("file_name")
-    cond = None
-    for p in wanted:
-        c = name.startswith(p)
-        cond = c if cond is None else (cond | c)
-    rows = lines.select("file_name").distinct().filter(name.endswith(".gz") & cond).collect()
-    return sorted((r.file_name for r in rows), key=lambda s: s.encode("utf-8"))
+        return [], []
+    asked = F.lit(False)
+    for prefix in wanted:
+        asked = asked | F.col("file_name").startswith(prefix)
+    rows = lines.select("file_name").distinct().where(F.col("file_name").endswith(".gz") & asked).collect()
+    names = sorted((r.file_name for r in rows), key=str.encode)
+    return names, [p for p in wanted if not any(n.startswith(p) for n in names)]
 
 
-def file_clock(start: dt.datetime, position: int) -> dt.datetime:
-    """Merge time of the file at ``position`` in a load that started at ``start``."""
-    return start + dt.timedelta(milliseconds=position * FILE_CLOCK_STEP_MS)
+@dataclass
+class TypedFile:
+    """One archive of a load: counts of its lines and the daily partitions its kept lines touch."""
 
+    name: str
+    failing: int
+    profile: BatchProfile
 
-@dataclass
-class PreparedLoad:
-    files: list[str]
-    valid: list[str]
-    failed_file: str | None
-    failing_lines: DataFrame
-    kept: DataFrame
-    years_by_file: dict[str, list[int]]
-    rows_by_file: dict[str, int]
-    start: dt.datetime
 
-    @property
-    def years(self) -> list[int]:
-        return sorted({y for f in self.valid for y in self.years_by_file.get(f, [])})
+def describe_files(typed: DataFrame, buckets: int, *extra: Column) -> list:
+    """One row per archive of classified lines, see :func:`typed_file`, with ``extra`` aggregates."""
+    return typed.groupBy("file_name").agg(
+        F.count("reason").alias("failing"),
+        F.count(F.when(F.col("kept"), True)).alias("rows"),
+        touched_parts(buckets, F.col("kept")).alias("parts"),
+        F.max("line_no").alias("last_line"),
+        *extra,
+    ).collect()
+
+
+def typed_file(row) -> TypedFile:
+    profile = BatchProfile(parts=parts_by_year([tuple(p) for p in row.parts]), rows=row.rows, last_seq=row.last_line or 0)
+    return TypedFile(row.file_name, row.failing, profile)
+
+
+def type_archives(store: TableStore, lines: DataFrame, listed: DataFrame, stations: DataFrame, names: list[str]) -> tuple[DataFrame, list[TypedFile]]:
+    """Kept and failing lines of the named archives, written once by file, and what each archive holds."""
+    chosen = broadcast_if_small(store.spark.createDataFrame([(n,) for n in names], "file_name string"))
+    typed = classify_lines(lines.join(chosen, "file_name", "left_semi"), listed, stations)
+    typed = typed.where(F.col("kept") | F.col("reason").isNotNull()).select(
+        *[c for c in STAGED_COLUMNS if c not in ("ingest_seq", "created_at")], "file_name", "line_no", "kept", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+    )
+    scratch = store.path(f"_scratch/load-{uuid.uuid4().hex}")
+    typed.write.partitionBy("file_name").parquet(scratch)
+    typed = store.spark.read.schema(typed.schema).parquet(scratch)
+    found = {f.name: f for f in map(typed_file, describe_files(typed, store.station_buckets))}
+    return typed, [found.get(n) or TypedFile(n, 0, BatchProfile()) for n in names]
 
-    @property
-    def rows(self) -> int:
-        return sum(self.rows_by_file.get(f, 0) for f in self.valid)
 
+def staged_rows(typed: DataFrame, name: str, after: int, clock: dt.datetime) -> DataFrame:
+    """The kept lines of an archive as staging rows, numbered by line after arrival number ``after``."""
+    kept = typed.where((F.col("file_name") == name) & F.col("kept"))
+    return kept.withColumn("ingest_seq", F.col("line_no") + after).withColumn("created_at", wall_clock(clock))
 
-def prepare_load(
+
+def merge_files(
     store: TableStore,
-    lines: DataFrame,
-    listed: DataFrame,
+    typed: DataFrame,
+    files: Iterable[TypedFile],
     stations: DataFrame,
-    prefixes: list[str],
-    base_seq: int = 1,
     clock: dt.datetime | None = None,
-) -> PreparedLoad:
-    """Validate the selected files and describe the kept lines of the valid ones.
-
-    One aggregate per file gives its failing and kept line counts, the years
-    of its kept lines and its largest line number. ``kept`` (not yet written)
-    holds the typed kept lines of the valid files with ``ingest_seq = base_seq
-    + file position * stride + line_no``, ``stride`` above every line number, so
-    arrival numbers are unique and increase with file name order, then line
-    number; ``created_at`` is the file's merge time.
+    records: dict[str, tuple] | None = None,
+) -> tuple[list[FileOutcome], list[str]]:
+    """Merge valid archives one by one up to the first failing one; later ones are skipped.
+
+    ``records`` holds what the store remembers of each merged archive. Also returns the unknown
+    stations of waiting readings, if they are what stopped the load: nothing is staged or merged then.
     """
-    start = clock or dt.datetime.now()
-    files = select_files(lines, prefixes)
-    positions = store.spark.createDataFrame(list(zip(files, range(len(files)))), "file_name string, _file_pos int")
-    chosen = lines.join(broadcast_if_small(positions), "file_name")
-    classified = classify_lines(chosen, listed, stations)
-    per_file = classified.groupBy("file_name").agg(
-        F.count(F.col("reason")).alias("bad"),
-        F.count(F.when(F.col("kept"), True)).alias("rows"),
-        F.collect_set(F.when(F.col("kept"), F.year("obs_date"))).alias("years"),
-        F.max("line_no").alias("max_line"),
-    ).collect()
-    failing_names = sorted((r.file_name for r in per_file if r.bad), key=lambda n: n.encode("utf-8"))
-    failed = failing_names[0] if failing_names else None
-    valid = [f for f in files if failed is None or f.encode("utf-8") < failed.encode("utf-8")]
-    failing = classified.filter((F.col("file_name") == F.lit(failed)) & F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
-    stride = max([int(r.max_line or 0) for r in per_file] + [0]) + 1
-    seq = F.lit(base_seq) + F.col("_file_pos").cast("bigint") * F.lit(stride) + F.col("line_no")
-    merged_at = plus_milliseconds(start, F.col("_file_pos") * FILE_CLOCK_STEP_MS)
-    kept = classified.filter(F.col("kept") & F.col("file_name").isin(valid))
-    kept = kept.withColumn("ingest_seq", seq).withColumn("created_at", merged_at)
-    kept = kept.select(*STAGED_COLUMNS, "file_name", "line_no")
-    years_by_file = {r.file_name: sorted(r.years) for r in per_file}
-    rows_by_file = {r.file_name: r.rows for r in per_file}
-    return PreparedLoad(files, valid, failed, failing, kept, years_by_file, rows_by_file, start)
+    records = records or {}
+    waiting: BatchProfile | None = profile_batch(store.read_staging(), stations, store.station_buckets)
+    outcomes: list[FileOutcome] = []
+    unknown: list[str] = []
+    stopped = False
+    for file in files:
+        merges = not stopped and not file.failing and file.profile.rows > 0
+        if merges and waiting.unknown_stations:
+            unknown = waiting.unknown_stations
+        if stopped:
+            outcomes.append(FileOutcome(file.name, "skipped"))
+        elif file.failing or unknown:
+            stopped = True
+            outcomes.append(FileOutcome(file.name, "failed"))
+        elif not merges:
+            outcomes.append(FileOutcome(file.name, "empty"))
+            if file.name in records:
+                store.record_files([records[file.name]])
+        else:
+            now = clock or dt.datetime.now()
+            store.write_staging(staged_rows(typed, file.name, waiting.last_seq, now))
+            done = merge_staged(
+                store, now, check_stations=False, profile=waiting + file.profile, files=[records[file.name]] if file.name in records else []
+            )
+            waiting = BatchProfile()
+            outcomes.append(FileOutcome(file.name, "merged", file.profile.rows, done.added, done.updated))
+    return outcomes, unknown
 
 
 def load_archives(
@@ -136,34 +184,22 @@ def load_archives(
     stations: DataFrame,
     prefixes: list[str],
     clock: dt.datetime | None = None,
-    per_file: bool = False,
 ) -> LoadReport:
-    """Load the selected archives into the store's daily table.
+    """Load the selected archives into the store's daily table, each merged at ``clock`` or its own time.
 
-    Stops at the first failing file; earlier files are merged in name order,
-    each at its own time (``clock``, or now, plus a step per file).
+    A stop in between leaves the files merged so far; a rerun merges all of them again, which
+    leaves keys and measures as they are.
     """
-    prep = prepare_load(store, lines, listed, stations, prefixes, clock=clock)
-    report = LoadReport(files=prep.files, failed_file=prep.failed_file)
-    if prep.failed_file is not None:
-        store.write_quarantine(prep.failing_lines)
-        report.failing_lines = store.read_quarantine().filter(F.col("file_name") == F.lit(prep.failed_file))
-    if per_file:
-        # Typed once, by file, so that each file's staging reads only its folder.
-        scratch = store.path(f"_scratch/load-{uuid.uuid4().hex}")
-        prep.kept.write.mode("overwrite").partitionBy("file_name").parquet(scratch)
-        typed = store.spark.read.parquet(scratch).select(*STAGED_COLUMNS, "file_name", "line_no")
-        for name in prep.valid:
-            years = prep.years_by_file.get(name, [])
-            if years:
-                store.write_staging(typed.filter(F.col("file_name") == F.lit(name)))
-                merge_staged(store, file_clock(prep.start, prep.files.index(name)), check_stations=False)
-            report.loaded.append(name)
-        return report
-    if prep.years:
-        store.write_staging(prep.kept)
-        merge_staged(store, prep.start, check_stations=False, clock_col="created_at")
-    report.loaded.extend(prep.valid)
+    store.finish_merges()
+    names, unmatched = archive_names(lines, prefixes)
+    if not names:
+        return LoadReport([], unmatched)
+    typed, files = type_archives(store, lines, listed, stations, names)
+    outcomes, unknown = merge_files(store, typed, files, stations, clock)
+    report = LoadReport(outcomes, unmatched, unknown_stations=unknown)
+    if report.failed_file is not None:
+        store.write_quarantine(typed.where((F.col("file_name") == report.failed_file) & F.col("reason").isNotNull()))
+        report.failing_lines = store.read_quarantine().where(F.col("file_name") == report.failed_file)
     return report
 
 
@@ -174,15 +210,22 @@ def stage_archives(
     stations: DataFrame,
     prefixes: list[str],
     clock: dt.datetime | None = None,
-) -> tuple[PreparedLoad, DataFrame]:
-    """Append the kept lines of the files before the first failing one to staging.
+) -> tuple[list[str], DataFrame]:
+    """Append the kept lines of the archives before the first failing one to staging, without a merge.
 
-    Arrival numbers continue after the highest one already staged. Returns the
-    preparation and the appended rows as stored.
+    Arrival numbers follow the highest one already staged and rise by archive name, then line.
+    Returns the staged archives and the appended rows as stored.
     """
-    existing = store.read_staging().agg(F.max("ingest_seq").alias("m")).collect()[0].m
-    base = int(existing or 0) + 1
-    prep = prepare_load(store, lines, listed, stations, prefixes, base_seq=base, clock=clock)
-    store.write_staging(prep.kept)
-    appended = store.read_staging().filter(F.col("ingest_seq") >= F.lit(base))
-    return prep, appended
+    last = store.read_staging().agg(F.max("ingest_seq").alias("last")).collect()[0].last or 0
+    names, _ = archive_names(lines, prefixes)
+    valid: list[str] = []
+    if names:
+        typed, files = type_archives(store, lines, listed, stations, names)
+        failing = next((i for i, f in enumerate(files) if f.failing), len(files))
+        valid = names[:failing]
+        stride = max((f.profile.last_seq for f in files), default=0) + 1
+        places = store.spark.createDataFrame(list(enumerate(valid)), "_place bigint, file_name string")
+        kept = typed.where("kept").join(broadcast_if_small(places), "file_name")
+        kept = kept.withColumn("ingest_seq", last + 1 + F.col("_place") * stride + F.col("line_no"))
+        store.write_staging(kept.withColumn("created_at", wall_clock(clock or dt.datetime.now())))
+    return valid, store.read_staging().where(F.col("ingest_seq") > last)

@@ -1,21 +1,21 @@
 """Merge the staging table into the daily table.
 
 Steps: reject the whole batch when a staged station is unknown; find the
-years the batch touches (a handful of integers); merge against only those
-daily partitions; replace only those partitions; then empty staging.
+partitions the batch touches (pairs of small integers); merge against only
+those; replace only those; then empty staging.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.joins import broadcast_if_small
-from meteoflow.operators.merge import merge_daily, touched_years
-from meteoflow.plans.store import TableStore
+from meteoflow.operators.merge import merge_daily
+from meteoflow.plans.store import TableStore, station_bucket
 
 
 class UnknownStationError(ValueError):
@@ -32,8 +32,12 @@ class UnknownStationError(ValueError):
 
 @dataclass
 class MergeOutcome:
+    """Whether anything was merged, the years touched, and the rows added and updated."""
+
     merged: bool
     years: list[int]
+    added: int = 0
+    updated: int = 0
 
 
 def unknown_stations(staged: DataFrame, stations: DataFrame) -> DataFrame:
@@ -44,29 +48,57 @@ def unknown_stations(staged: DataFrame, stations: DataFrame) -> DataFrame:
 
 @dataclass
 class BatchProfile:
-    unknown_stations: list[str]
-    years: list[int]
-    rows: int
+    """What a merge needs to know of its batch.
+
+    ``parts`` holds the partitions of the daily table that it touches (station buckets by
+    year), ``last_seq`` its highest arrival number.
+    """
+
+    unknown_stations: list[str] = field(default_factory=list)
+    parts: dict[int, list[int]] = field(default_factory=dict)
+    rows: int = 0
+    last_seq: int = 0
+
+    @property
+    def years(self) -> list[int]:
+        return sorted(self.parts)
+
+    def __add__(self, other: BatchProfile) -> BatchProfile:
+        """The profile of both batches together."""
+        parts = {y: sorted({*self.parts.get(y, []), *other.parts.get(y, [])}) for y in self.parts.keys() | other.parts.keys()}
+        unknown = sorted({*self.unknown_stations, *other.unknown_stations})
+        return BatchProfile(unknown, parts, self.rows + other.rows, max(self.last_seq, other.last_seq))
+
+
+def touched_parts(buckets: int, where: Column | bool = True) -> Column:
+    """Aggregate: the distinct ``(year, bucket)`` pairs of the daily partitions that readings touch."""
+    return F.collect_set(F.when(F.lit(where) & F.col("obs_date").isNotNull(), F.struct(F.year("obs_date"), station_bucket(buckets))))
+
+
+def parts_by_year(pairs: list[tuple[int, int]]) -> dict[int, list[int]]:
+    parts: dict[int, list[int]] = {}
+    for year, bucket in sorted(pairs):
+        parts.setdefault(year, []).append(bucket)
+    return parts
 
 
-def profile_batch(staged: DataFrame, stations: DataFrame, max_unknown: int = 20) -> BatchProfile:
-    """Unknown stations, touched years and row count of a batch, in one aggregate.
+def profile_batch(staged: DataFrame, stations: DataFrame | None, buckets: int, max_unknown: int = 20) -> BatchProfile:
+    """Unknown stations, touched partitions and size of a batch, in one aggregate.
 
-    The station lookup is a size-checked broadcast; the result holds at most
-    ``max_unknown`` station ids and one year per calendar year touched.
+    The station lookup is a size-checked broadcast (without ``stations`` none is unknown); the
+    result holds at most ``max_unknown`` station ids and one pair per partition of the daily table.
     """
-    known = broadcast_if_small(stations.select("station_id").distinct().withColumn("_known", F.lit(True)))
-    row = (
-        staged.select("station_id", "obs_date")
-        .join(known, "station_id", "left")
-        .agg(
-            F.slice(F.array_sort(F.collect_set(F.when(F.col("_known").isNull(), F.col("station_id")))), 1, max_unknown).alias("unknown"),
-            F.collect_set(F.year("obs_date")).alias("years"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-        .collect()[0]
-    )
-    return BatchProfile(list(row.unknown), sorted(row.years), int(row.rows))
+    known = F.lit(True)
+    if stations is not None:
+        ids = stations.select("station_id").distinct().withColumn("_known", known)
+        staged, known = staged.join(broadcast_if_small(ids), "station_id", "left"), F.col("_known")
+    row = staged.agg(
+        F.slice(F.array_sort(F.collect_set(F.when(known.isNull(), F.col("station_id")))), 1, max_unknown).alias("unknown"),
+        touched_parts(buckets).alias("parts"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("ingest_seq").alias("last_seq"),
+    ).collect()[0]
+    return BatchProfile(list(row.unknown), parts_by_year([tuple(p) for p in row.parts]), row.rows, row.last_seq or 0)
 
 
 def merge_staged(
@@ -76,31 +108,27 @@ def merge_staged(
     staged: DataFrame | None = None,
     check_stations: bool = True,
     clear: bool = True,
-    clock_col: str | None = None,
+    profile: BatchProfile | None = None,
     files: list[tuple] = (),
 ) -> MergeOutcome:
     """Merge staging (or ``staged``) into the store's daily table at ``clock``.
 
     Raises :class:`UnknownStationError`, writing nothing, when a staged station
-    is unknown. An empty batch changes nothing. The years to rewrite always come
-    from the rows that are merged, as staging may hold more than the caller added;
-    a year that was merged but not read would lose its other rows. ``clock_col`` gives each staged reading the
-    merge time of its file (see :func:`meteoflow.operators.merge.merge_daily`). ``files`` are recorded as
-    merged together with the batch. A merge that stopped halfway is finished first.
+    is unknown. An empty batch changes nothing. ``profile`` is that of everything that is
+    merged, if the caller has it already: a partition that was merged but not read would lose
+    its other rows. ``files`` are recorded as merged together with the batch. A merge that
+    stopped halfway is finished first.
     """
     store.finish_merges()
     batch = staged if staged is not None else store.read_staging()
-    if check_stations:
-        st = stations if stations is not None else store.read_stations()
-        profile = profile_batch(batch, st)
-        if profile.unknown_stations:
-            raise UnknownStationError(profile.unknown_stations, unknown_stations(batch, st))
-        years, rows = profile.years, profile.rows
-    else:
-        years, rows = touched_years(batch), batch.count()
-    if not years:
+    if profile is None:
+        known = (stations if stations is not None else store.read_stations()) if check_stations else None
+        profile = profile_batch(batch, known, store.station_buckets)
+    if check_stations and profile.unknown_stations:
+        raise UnknownStationError(profile.unknown_stations, unknown_stations(batch, stations if stations is not None else store.read_stations()))
+    if not profile.parts:
         return MergeOutcome(False, [])
-    current = store.read_daily(years)
-    merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=rows, clock_col=clock_col)
-    store.replace_daily_years(merged, clears_staging=clear and staged is None, files=files)
-    return MergeOutcome(True, years)
+    current = store.read_daily(profile.parts)
+    merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=profile.rows, with_change=True)
+    changed = store.replace_daily_parts(merged, clears_staging=clear and staged is None, files=files)
+    return MergeOutcome(True, profile.years, changed.get("added", 0), changed.get("updated", 0))

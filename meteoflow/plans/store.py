@@ -3,16 +3,17 @@
 Layout under ``root`` (shared storage on a cluster):
 
 * ``staging/``  typed readings waiting for a merge (with the archive line they came from)
-* ``daily/``    the wide daily table, Parquet partitioned by ``year``
+* ``daily/``    the wide daily table, Parquet partitioned by ``year`` and bucket of stations
 * ``stations/`` station metadata
 * ``codes/``    element and flag code tables
 * ``quarantine/`` archive lines that failed validation
 * ``merges/`` one row when a merge is prepared and one when it is done
-* ``_scratch/`` typed archive lines of a load, and merged years, in progress
+* ``_scratch/`` typed archive lines of a load, and merged partitions, in progress
 
-Parquet has no in-place update, so a merge reads only the year partitions a
-batch touches and overwrites exactly those partitions. It first writes the
-merged years to a scratch folder and records itself as prepared, which decides
+Parquet has no in-place update, so a merge reads only the partitions a batch
+touches and overwrites exactly those: a correction of one reading rewrites one
+bucket of one year. It first writes the merged partitions to a scratch folder
+and records itself as prepared, which decides
 that it takes effect. A stop at any later moment leaves work that
 :meth:`TableStore.finish_merges` repeats from the scratch folder before the
 store is written again. One writer at a time is assumed.
@@ -22,9 +23,11 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow import schemas
 
@@ -32,13 +35,29 @@ from meteoflow import schemas
 #: What a merge records of each archive it takes in.
 MERGED_FILE = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint, first_line bigint, last_line bigint"
 _MERGES = f"merge_id string, state string, clears_staging boolean, files array<struct<{MERGED_FILE}>>"
+_BUCKET = "station_bucket"
+#: What a merge did to a row, kept with the merged partitions until they are counted.
+_CHANGE = "change"
+
+
+def station_bucket(buckets: int) -> Column:
+    """The bucket of a row's station."""
+    return F.pmod(F.xxhash64("station_id"), F.lit(buckets)).cast("int")
 
 
 @dataclass
 class TableStore:
+    """The tables under ``root``.
+
+    ``station_buckets`` cuts each year of the daily table into as many parts. Choose about
+    one for each gigabyte of a year, and keep the number: a store opened with another one
+    finds no daily table.
+    """
+
     spark: SparkSession
     root: str
     versioned: bool = False
+    station_buckets: int = 4
     _finished: bool = field(default=False, init=False, repr=False)
 
     # --- locations -----------------------------------------------------------
@@ -49,6 +68,10 @@ class TableStore:
     def daily_schema(self):
         return schemas.DAILY_VERSIONED if self.versioned else schemas.DAILY
 
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.daily_schema.fields, T.StructField(_BUCKET, T.IntegerType())])
+
     # --- creation --------------------------------------------------------------
     def init_tables(
         self,
@@ -111,7 +134,8 @@ class TableStore:
 
     # --- daily -----------------------------------------------------------------
     def _daily_columns(self, df: DataFrame) -> DataFrame:
-        cols = []
+        """The stored columns of the daily table, and what a merge did to the row if ``df`` says so."""
+        cols = [station_bucket(self.station_buckets).alias(_BUCKET), *(c for c in df.columns if c == _CHANGE)]
         for f in self.daily_schema.fields:
             if f.name == "year":
                 c = F.year("obs_date")
@@ -122,43 +146,55 @@ class TableStore:
             cols.append(c.cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
+    @property
+    def _daily_path(self) -> str:
+        return self.path(f"daily/buckets={self.station_buckets}")
+
     def write_daily(self, df: DataFrame, mode: str = "overwrite") -> None:
-        """Write daily rows partitioned by year (``overwrite`` replaces the whole table).
+        """Write daily rows by year and station bucket (``overwrite`` replaces the whole table).
 
-        No shuffle: each input split writes its rows into their year folders
-        (the writer sorts by year within the task), so the work stays balanced
-        by input size whatever the spread of years or stations.
+        Rows of a partition are brought together first, as each task would write a file into
+        every partition otherwise; large partitions are spread over several tasks.
         """
         (
             self._daily_columns(df)
+            .hint("rebalance", F.col("year"), F.col(_BUCKET))
             .write.mode(mode)
             .option("partitionOverwriteMode", "static")
-            .partitionBy("year")
-            .parquet(self.path("daily"))
+            .partitionBy("year", _BUCKET)
+            .parquet(self._daily_path)
         )
 
-    def read_daily(self, years: list[int] | None = None) -> DataFrame:
-        """Daily rows, limited to ``years`` by partition pruning when given."""
-        df = self.spark.read.schema(self.daily_schema).parquet(self.path("daily"))
-        if years is not None:
-            df = df.filter(F.col("year").isin(list(years)))
-        return df
+    def read_daily(self, parts: dict[int, list[int]] | None = None) -> DataFrame:
+        """Daily rows, limited to ``parts`` (station buckets by year) by partition pruning when given."""
+        df = self.spark.read.schema(self._stored_schema).parquet(self._daily_path)
+        if parts is not None:
+            years: dict[tuple[int, ...], list[int]] = {}
+            for year, buckets in parts.items():
+                years.setdefault(tuple(sorted(buckets)), []).append(year)
+            asked = [F.col("year").isin(sorted(of)) & F.col(_BUCKET).isin(list(buckets)) for buckets, of in years.items()]
+            df = df.where(reduce(Column.__or__, asked, F.lit(False)))
+        return df.drop(_BUCKET)
 
-    def replace_daily_years(self, merged: DataFrame, clears_staging: bool = False, files: list[tuple] = ()) -> None:
-        """Overwrite the year partitions present in ``merged`` and no others.
+    def replace_daily_parts(self, merged: DataFrame, clears_staging: bool = False, files: list[tuple] = ()) -> dict[str, int]:
+        """Overwrite the partitions present in ``merged`` and no others.
 
         ``merged`` may be computed from the very partitions it replaces. With
         ``clears_staging`` staging is emptied too. ``files`` (rows of
         :data:`MERGED_FILE`) count as merged from the moment the merge is prepared.
+        Returns how many rows have each value of the column ``change``, where ``merged`` has it.
         """
         merge_id = uuid.uuid4().hex
-        self._daily_columns(merged).write.partitionBy("year").parquet(self._merged_years(merge_id))
+        self._daily_columns(merged).write.partitionBy("year", _BUCKET).parquet(self._merged_parts(merge_id))
         self._finished = False
         self._record_merge(merge_id, "prepared", clears_staging, files)
         self._finish_merge(merge_id, clears_staging)
         self._finished = True
-        folder, files_of = self._folder(self._merged_years(merge_id))
+        changed = self.spark.read.schema(f"{_CHANGE} string").parquet(self._merged_parts(merge_id)).where(F.col(_CHANGE).isNotNull())
+        counts = {r[_CHANGE]: r["count"] for r in changed.groupBy(_CHANGE).count().collect()}
+        folder, files_of = self._folder(self._merged_parts(merge_id))
         files_of.delete(folder, True)
+        return counts
 
     # --- merges ------------------------------------------------------------------
     def finish_merges(self) -> None:
@@ -181,14 +217,13 @@ class TableStore:
         self._record_merge(uuid.uuid4().hex, "done", False, files)
 
     def _finish_merge(self, merge_id: str, clears_staging: bool) -> None:
-        """Repeatable: the scratch folder holds the merged years in full."""
-        merged = self.spark.read.schema(self.daily_schema).parquet(self._merged_years(merge_id))
+        """Repeatable: the scratch folder holds the merged partitions in full."""
+        merged = self.spark.read.schema(self._stored_schema).parquet(self._merged_parts(merge_id))
         (
-            self._daily_columns(merged)
-            .write.mode("overwrite")
+            merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(self.path("daily"))
+            .partitionBy("year", _BUCKET)
+            .parquet(self._daily_path)
         )
         if clears_staging:
             self.clear_staging()
@@ -204,7 +239,7 @@ class TableStore:
             return self._empty(_MERGES)
         return self.spark.read.schema(_MERGES).parquet(self.path("merges"))
 
-    def _merged_years(self, merge_id: str) -> str:
+    def _merged_parts(self, merge_id: str) -> str:
         return self.path(f"_scratch/merge-{merge_id}")
 
     def _folder(self, path: str):
@@ -213,10 +248,18 @@ class TableStore:
         return folder, folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     # --- quarantine --------------------------------------------------------------
-    def write_quarantine(self, rows: DataFrame, mode: str = "append") -> None:
-        rows.select("file_name", "line_no", "line", "reason").write.mode(mode).parquet(self.path("quarantine"))
+    def write_quarantine(self, rows: DataFrame) -> None:
+        """Store failing lines. Lines of a file replace those it had before, so a repeated write adds nothing."""
+        (
+            rows.select("line_no", "line", "reason", "file_name")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .parquet(self.path("quarantine"))
+        )
 
     def read_quarantine(self) -> DataFrame:
         schema = "file_name string, line_no bigint, line string, reason string"
-        return self.spark.read.schema(schema).parquet(self.path("quarantine"))
+        rows = self.spark.read.schema(schema).parquet(self.path("quarantine"))
+        return rows.select("file_name", "line_no", "line", "reason")
 

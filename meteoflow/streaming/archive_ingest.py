@@ -2,12 +2,10 @@
 
 Each micro-batch holds one or more landed archives, handled in landing
 order (ties by name). Archives already recorded as merged are skipped; the
-others are validated in one pass before anything is written. The archives
-before the first failing one are staged with arrival numbers ordered by
-archive, then line, merged into daily in one plan that equals merging them
-one at a time (rewriting only the touched years), staging is emptied, and
-the archives are recorded as merged. The first failing archive is recorded
-with its failing lines and stops the stream; later archives are not merged.
+others are validated in one pass before anything is written, then staged and
+merged one after the other like the archives of a load. The first failing
+archive is recorded with its failing lines and stops the stream; later
+archives are not merged.
 
 Replaying a micro-batch after a crash is safe: archives are recorded in the
 same step that decides their merge, so a restart finishes that merge and then
@@ -26,10 +24,8 @@ from pyspark.sql.utils import StreamingQueryException
 
 from meteoflow.functions.text import clean_prefixes
 from meteoflow.operators.validation import classify_lines
-from meteoflow.plans.loading import file_clock
-from meteoflow.plans.merging import merge_staged
+from meteoflow.plans.loading import describe_files, merge_files, typed_file
 from meteoflow.plans.store import TableStore
-from meteoflow.schemas import STAGED_COLUMNS
 from meteoflow.streaming.sources import archive_line_stream, archive_text_stream
 
 STOPPED_LOG = "stopped_at"
@@ -77,13 +73,11 @@ class ArchiveIngest:
         return name.endswith(".gz") and any(name.startswith(p) for p in self.prefixes)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # One row per archive in this micro-batch: landing time, failing and
-        # kept line counts and the years of kept lines, from one pass.
         if "line_no" not in batch.columns:
             # Lines read straight from gzip archives: number them in file order
             # (a gzip file is one partition, read front to back).
             batch = batch.withColumn("line_no", F.monotonically_increasing_id())
-        # Read twice (counts, then staging); a lost cached block is recomputed
+        # Read for the counts, then for each archive; a lost cached block is recomputed
         # from the replayable file source.
         classified = classify_lines(batch, self.listed, self.stations).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -92,66 +86,33 @@ class ArchiveIngest:
             classified.unpersist()
 
     def _process(self, classified: DataFrame, batch_id: int) -> None:
-        self.store.finish_merges()
-        per_file = classified.groupBy("file_name").agg(
-            F.min("landed_at").alias("landed_at"),
-            F.count(F.col("reason")).alias("bad"),
-            F.count(F.when(F.col("kept"), True)).alias("kept"),
-            F.collect_set(F.when(F.col("kept"), F.year("obs_date"))).alias("years"),
-            F.min("line_no").alias("min_line"),
-            F.max("line_no").alias("max_line"),
-        ).collect()
-        per_file.sort(key=lambda r: (r.landed_at, r.file_name.encode("utf-8")))
-        done = {r.file_name: (r.first_line, r.last_line) for r in self.store.merged_files().collect()}
-        for r in per_file:
-            first, last = done.get(r.file_name, (None, None))
-            if last is not None and (r.min_line, r.max_line) != (first, last):
-                raise ArchiveSplit(f"archive {r.file_name} was merged with lines {first} to {last}; lines {r.min_line} to {r.max_line} arrived later")
-        todo = [r for r in per_file if r.file_name not in done and self._selected(r.file_name)]
-        valid = []
-        failed = None
-        for r in todo:
-            if r.bad:
-                failed = r
-                break
-            valid.append(r)
-        if valid:
-            self._merge(classified, valid, batch_id)
-        if failed is not None:
-            failing = classified.filter(
-                (F.col("file_name") == F.lit(failed.file_name)) & F.col("reason").isNotNull()
-            ).select("file_name", "line_no", "line", "reason")
-            if stop_record(self.store).where(F.col("file_name") == failed.file_name).isEmpty():  # else a restart
-                self.store.write_quarantine(failing)
-                record = self.store.spark.createDataFrame([(failed.file_name, failed.bad, batch_id)], _STOPPED_SCHEMA)
-                record.write.mode("append").parquet(self.store.path(STOPPED_LOG))
-            self.rejected = failed.file_name
-            raise ArchiveRejected(f"archive {failed.file_name} has {failed.bad} failing lines")
-
-    def _merge(self, classified: DataFrame, valid: list, batch_id: int) -> None:
-        """Stage the kept lines of ``valid`` archives and merge them as if one at a time.
-
-        Arrival numbers order archives by landing, then lines by line number;
-        each archive's ``created_at`` is its own merge time.
-        """
-        spark = self.store.spark
-        start = self.clock or dt.datetime.now()
-        stride = max(int(r.max_line or 0) for r in valid) + 1
-        order = spark.createDataFrame(
-            [(r.file_name, i, file_clock(start, i)) for i, r in enumerate(valid)],
-            "file_name string, _pos int, _merged_at timestamp_ntz",
-        )
-        kept = classified.filter(F.col("kept")).join(F.broadcast(order), "file_name")
-        kept = kept.withColumn("ingest_seq", F.col("_pos").cast("bigint") * F.lit(stride) + F.col("line_no"))
-        kept = kept.withColumn("created_at", F.col("_merged_at"))
-        years = sorted({y for r in valid for y in r.years})
+        store = self.store
+        store.finish_merges()
+        found = describe_files(classified, store.station_buckets, F.min("landed_at").alias("landed_at"), F.min("line_no").alias("first_line"))
+        found.sort(key=lambda r: (r.landed_at, r.file_name.encode()))
+        done = {r.file_name: (r.first_line, r.last_line) for r in store.merged_files().collect()}
+        for r in found:
+            if r.file_name in done and (r.first_line, r.last_line) != done[r.file_name]:
+                raise ArchiveSplit(
+                    "archive {} was merged with lines {} to {}; lines {} to {} arrived later".format(r.file_name, *done[r.file_name], r.first_line, r.last_line)
+                )
+        todo = [r for r in found if r.file_name not in done and self._selected(r.file_name)]
         now = dt.datetime.now()
-        files = [(r.file_name, r.landed_at, now, batch_id, r.min_line, r.max_line) for r in valid]
-        if years:
-            self.store.write_staging(kept.select(*STAGED_COLUMNS, "file_name", "line_no"))
-            merge_staged(self.store, start, check_stations=False, clock_col="created_at", files=files)
-        else:
-            self.store.record_files(files)
+        records = {r.file_name: (r.file_name, r.landed_at, now, batch_id, r.first_line, r.last_line) for r in todo}
+        outcomes, unknown = merge_files(store, classified, map(typed_file, todo), self.stations, self.clock, records)
+        failed = next((o.name for o in outcomes if o.status == "failed"), None)
+        if failed is not None:
+            failing = next(r.failing for r in todo if r.file_name == failed)
+            self._record_stop(classified, failed, failing, batch_id)
+            self.rejected = failed
+            raise ArchiveRejected(f"archive {failed} has {failing} failing lines; unknown stations among waiting readings: {unknown}")
+
+    def _record_stop(self, classified: DataFrame, failed: str, failing: int, batch_id: int) -> None:
+        """Repeatable: the failing lines replace those of an earlier try, and a recorded stop stays as it is."""
+        self.store.write_quarantine(classified.where((F.col("file_name") == failed) & F.col("reason").isNotNull()))
+        if stop_record(self.store).where(F.col("file_name") == failed).isEmpty():
+            record = self.store.spark.createDataFrame([(failed, failing, batch_id)], _STOPPED_SCHEMA)
+            record.write.mode("append").parquet(self.store.path(STOPPED_LOG))
 
 
 def run_archive_ingest(
@@ -188,7 +149,7 @@ def run_archive_ingest(
     except StreamingQueryException:
         if ingest.rejected is None:  # any other failure
             raise
-    merged = [r.file_name for r in store.merged_files().orderBy("merged_at").collect()]
+    merged = [r.file_name for r in store.merged_files().orderBy("merged_at", "landed_at", "file_name").collect()]
     stopped = stop_record(store).limit(1).collect()
     return IngestOutcome(merged, stopped[0].file_name if stopped else None)
 

@@ -22,28 +22,11 @@ def _store(spark, root, label):
     return s
 
 
-def _daily(store):
-    return sorted(tuple(r) for r in store.read_daily().select(*DAILY_COLUMNS).collect())
-
-
 @pytest.fixture(scope="module")
 def root(data_dir):
     return f"{data_dir}/sf0.001"
 
 
-def test_one_plan_equals_file_by_file(spark, root):
-    lines = tables.obs_lines(spark, root)
-    listed = listed_stations(tables.station_cohorts(spark, root), "collect")
-    stores = []
-    for per_file in (False, True):
-        s = _store(spark, root, "test-load")
-        report = load_archives(s, lines, listed, s.read_stations(), ["199"], clock=CLOCK, per_file=per_file)
-        assert report.loaded == report.files and len(report.files) == 5
-        assert s.read_staging().count() == 0
-        stores.append(s)
-    assert _daily(stores[0]) == _daily(stores[1])
-
-
 def _brute_force(spark, root, prefixes):
     """Sequential file-by-file merge in plain Python over collected rows."""
     lines = tables.obs_lines(spark, root)
@@ -110,18 +93,50 @@ def test_failing_file_stops_load(spark):
     assert s.read_daily().count() == 6
 
 
+def _log(report):
+    return {o.name: (o.status, o.kept, o.added, o.updated) for o in report.outcomes}
+
+
+def test_waiting_readings_merge_first_and_lose_to_the_archive(spark):
+    s = TableStore(spark, new_run_dir(spark, "test-load-waiting"))
+    day = dt.date(2010, 1, 24)
+    waiting = [(90, A, day, "TMAX", 1, 420), (91, A, day, "TMAX", 2, 421), (92, C, dt.date(1999, 1, 1), "SNWD", 3, None)]
+    s.init_tables(stations=stations_df(spark), daily=spark.createDataFrame([(A, dt.date(1999, 1, 1), 7)], "station_id string, obs_date date, tmax int"))
+    s.write_staging(spark.createDataFrame(waiting, "ingest_seq long, station_id string, obs_date date, element string, value int, obs_minute int"))
+    lines = lines_df(spark, ["USC00000101,20100124,TMAX,100,,,0,0700", "USW00000102,20100124,TMAX,5,,,0,"], "2010.csv.gz")
+    lines = lines.unionByName(lines_df(spark, ["USC00000101,20100124,SNWD,1,,,0,0700"], "2009.csv.gz"))
+    lines = lines.unionByName(lines_df(spark, ["USC00000101,20100124,PRCP,9,,,0,0700"], "2011.csv.gz"))
+    report = load_archives(s, lines, listed_df(spark, [A, B]), s.read_stations(), ["20", "1763"], clock=CLOCK)
+    assert _log(report) == {"2009.csv.gz": ("empty", None, None, None), "2010.csv.gz": ("merged", 2, 4, 0), "2011.csv.gz": ("merged", 1, 0, 1)}
+    assert report.unmatched == ["1763"]
+    rows = {(r.station_id, r.obs_date.year, r.obs_minute): (r.tmax, r.prcp) for r in s.read_daily().collect()}
+    assert rows == {(A, 1999, None): (7, None), (A, 2010, 420): (100, 9), (A, 2010, 421): (2, None), (B, 2010, None): (5, None), (C, 1999, None): (None, None)}
+    assert s.read_staging().isEmpty() and s.read_daily().where("created_at is null").count() == 1  # the row that had no stamp
+
+
+def test_waiting_readings_of_unknown_stations_fail_the_first_merge(spark):
+    s = TableStore(spark, new_run_dir(spark, "test-load-unknown"))
+    s.init_tables(stations=stations_df(spark))
+    s.write_staging(spark.createDataFrame([(90, "ZZ000000000", dt.date(2010, 1, 1), "TMAX", 1)], "ingest_seq long, station_id string, obs_date date, element string, value int"))
+    lines = lines_df(spark, BATCH1_LINES, "2010.csv.gz").unionByName(lines_df(spark, BATCH1_LINES, "2011.csv.gz"))
+    report = load_archives(s, lines, listed_df(spark, [A, B, C]), s.read_stations(), ["201"], clock=CLOCK)
+    assert [o.status for o in report.outcomes] == ["failed", "skipped"] and report.unknown_stations == ["ZZ000000000"]
+    assert s.read_daily().isEmpty() and [r.ingest_seq for r in s.read_staging().collect()] == [90]
+    assert report.failing_lines.isEmpty()
+
+
 def test_staging_appends_with_increasing_numbers(spark, root):
     s = TableStore(spark, new_run_dir(spark, "test-stage"))
     s.init_tables(stations=tables.station_meta(spark, root), staging=tables.staged_readings(spark, root))
     before = s.read_staging().agg(F.max("ingest_seq")).collect()[0][0]
     listed = listed_stations(tables.station_cohorts(spark, root), "collect")
-    prep, appended = stage_archives(s, tables.obs_lines(spark, root), listed, s.read_stations(), ["1", "2"])
+    valid, appended = stage_archives(s, tables.obs_lines(spark, root), listed, s.read_stations(), ["1", "2"])
     rows = appended.orderBy("ingest_seq").collect()
     assert rows and rows[0].ingest_seq > before
     order = [(r.file_name.encode(), r.line_no) for r in rows]
     assert order == sorted(order)
     assert len({r.ingest_seq for r in rows}) == len(rows)
-    assert {r.file_name for r in rows} <= set(prep.valid)
+    assert {r.file_name for r in rows} <= set(valid)
 
 
 def test_init_creates_tables_and_seeds_codes(spark, root):

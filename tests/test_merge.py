@@ -120,7 +120,7 @@ def test_unknown_stations_lists_missing_ids(spark):
 
     bad = batch2_df(spark).withColumn("station_id", F.when(F.col("ingest_seq") == 1000, F.lit("ZZ000000000")).otherwise(F.col("station_id")))
     assert [r.station_id for r in unknown_stations(bad, stations_df(spark)).collect()] == ["ZZ000000000"]
-    profile = profile_batch(bad, stations_df(spark))
+    profile = profile_batch(bad, stations_df(spark), 4)
     assert profile.unknown_stations == ["ZZ000000000"] and profile.years == [2010, 2012] and profile.rows == 6
 
 
