@@ -21,6 +21,8 @@ store is written again. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
@@ -35,6 +37,7 @@ from meteoflow import schemas
 #: What a merge records of each archive it takes in.
 MERGED_FILE = "file_name string, landed_at timestamp_ntz, merged_at timestamp_ntz, batch_id bigint, first_line bigint, last_line bigint"
 _MERGES = f"merge_id string, state string, clears_staging boolean, files array<struct<{MERGED_FILE}>>"
+_FILE_FIELDS = [column.split()[0] for column in MERGED_FILE.split(", ")]
 _BUCKET = "station_bucket"
 #: What a merge did to a row, kept with the merged partitions until they are counted.
 _CHANGE = "change"
@@ -230,14 +233,23 @@ class TableStore:
         self._record_merge(merge_id, "done", False, [])
 
     def _record_merge(self, merge_id: str, state: str, clears_staging: bool, files: list[tuple]) -> None:
-        row = self.spark.createDataFrame([(merge_id, state, clears_staging, list(files))], _MERGES)
-        row.coalesce(1).write.mode("append").parquet(self.path("merges"))  # one file appears as a whole
+        """Write the record as a small file of its own, which appears as a whole."""
+        named = [dict(zip(_FILE_FIELDS, (v.isoformat() if isinstance(v, dt.datetime) else v for v in file))) for file in files]
+        record = {"merge_id": merge_id, "state": state, "clears_staging": clears_staging, "files": named}
+        name = f"{merge_id}-{state}.json"
+        folder, storage = self._folder(self.path("merges"))
+        unfinished, final = (self._folder(self.path(f"merges/{n}"))[0] for n in (f"_{name}", name))
+        out = storage.create(unfinished, True)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
+        if not storage.rename(unfinished, final):
+            raise OSError(f"could not record a merge in {folder}")
 
     def _read_merges(self) -> DataFrame:
         folder, files = self._folder(self.path("merges"))
         if not files.exists(folder):
             return self._empty(_MERGES)
-        return self.spark.read.schema(_MERGES).parquet(self.path("merges"))
+        return self.spark.read.schema(_MERGES).json(self.path("merges"))
 
     def _merged_parts(self, merge_id: str) -> str:
         return self.path(f"_scratch/merge-{merge_id}")

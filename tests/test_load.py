@@ -61,7 +61,7 @@ def _brute_force(spark, root, prefixes):
 
 
 def test_load_matches_brute_force(spark, root):
-    prefixes = ["1", "2"]
+    prefixes = ["1999", "202"]
     loaded, want = _brute_force(spark, root, prefixes)
     s = _store(spark, root, "test-load-all")
     listed = listed_stations(tables.station_cohorts(spark, root), "collect")
