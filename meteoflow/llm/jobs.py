@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import bpe, decontaminate, language, licenses, neighbours, pages, quality, repeats, toxicity
+from meteoflow.llm import bpe, decontaminate, divergence, fill_middle, language, licenses, neighbours, pages, quality, repeats, toxicity
 from meteoflow.llm.near_duplicates import find_groups
 from meteoflow.llm.repeats import merge, without
 from meteoflow.llm.texts import bounded_sample, held_out, map_rows
@@ -128,3 +128,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id, kept``."""
     return find_groups(read(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distances between the sources of each language, and their typical terms."""
+    return divergence.audit(read(spark, root, "documents"))
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with digests of the result and the way back."""
+    cut = fill_middle.rearrange(read(spark, root, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
