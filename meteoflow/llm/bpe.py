@@ -1,11 +1,13 @@
 """Byte-pair encoding and decoding with shared prefixes.
 
 The encoding of a prefix is the encoding of a shorter prefix plus one last
-token, so one number per prefix, its last token, describes the encodings of all
-words. Distinct words of a batch form a trie, which is walked depth first: its
+token, so the last token of each prefix describes the encodings of all words.
+Distinct words of many texts form a trie, which is walked depth first: its
 children in byte order are the sorted words, and a word starts from the states
 of the prefix it shares with the word before it. Only the states on the current
-path are kept.
+path are kept. The state of a prefix also holds its ids and decoded bytes, made
+from those of the shorter prefix, so they are put together once for all words that
+share it.
 
 The last token of a prefix is the one token that ends it and that byte-pair
 merging would leave standing next to the last token of what comes before.
@@ -21,19 +23,28 @@ import hashlib
 import json
 import math
 import re
-from collections.abc import Callable
-from functools import cache, partial
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from meteoflow.llm.texts import map_rows, share
+from meteoflow.llm.texts import arrow_schema, share
 
 #: How byte-level BPE cuts a text into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of ASCII characters only, for the faster standard module.
 ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 _CACHE_WORDS = 150_000
+_CACHE_PAIRS = 1 << 18
+#: Characters whose words are encoded together.
+_PACK = 1 << 22
+#: Where a long text can be cut without changing its words.
+_CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -62,42 +73,39 @@ class Vocabulary:
         for i, (a, b, whole) in enumerate(ids):
             self.made_of.setdefault(whole, (a, b, i))
         self.id_of = {b: i for i, b in self.bytes_of.items() if i in self.made_of or len(b) == 1}
-        self.longest = max(map(len, self.id_of))
+        # Beginnings of tokens, so that the walk drops what cannot become a token; -1 if they are none.
+        self.begun = {b[:end]: -1 for b in self.id_of for end in range(1, len(b))} | self.id_of
         # Functions of the tables, not methods: a cached method would keep the vocabulary alive after its task.
-        self.fits = cache(partial(_fits, self.rank, cache(partial(_edge, self.made_of))))
-
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """Token ids of every word, computing what neighbours in the trie share once."""
-        out: dict[str, list[int]] = {}
-        id_of, fits, longest = self.id_of, self.fits, self.longest
-        last: list[int] = [-1]  # last token of each prefix on the path; its length: widths
-        widths: list[int] = [0]
+        self.fits = lru_cache(_CACHE_PAIRS)(partial(_fits, self.rank, lru_cache(_CACHE_PAIRS)(partial(_edge, self.made_of))))
+
+    def encode_words(self, words: set[str]) -> dict[str, tuple[str, str]]:
+        """Token ids (decimal, joined by commas) and decoded text of every word, computing what neighbours in the trie share once."""
+        out: dict[str, tuple[str, str]] = {}
+        begun, fits, bytes_of = self.begun, self.fits, self.bytes_of
+        # For each prefix on the path: its last token, ids, decoded bytes, and where unfinished tokens start.
+        states: list[tuple[int, str, bytes, list[int]]] = [(-1, "", b"", [])]
         before = b""
         for path, word in sorted((w.encode(), w) for w in words):
-            shared, most = 0, min(len(before), len(path))
-            while shared < most and before[shared] == path[shared]:
-                shared += 1
-            del last[shared + 1 :], widths[shared + 1 :]
+            shared = len(commonprefix((before, path)))
+            del states[shared + 1 :]
             for end in range(shared + 1, len(path) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = id_of.get(path[start:end])
-                    if token is not None and (not start or fits(last[start], token)):
-                        last.append(token)
-                        widths.append(end - start)
-                        break
-            ids, end = [], len(path)
-            while end:
-                ids.append(last[end])
-                end -= widths[end]
-            out[word] = ids[::-1]
+                unfinished, state = [], None
+                for start in (*states[end - 1][3], end - 1):  # the longest token that fits is the last one
+                    token = begun.get(path[start:end])
+                    if token is None:
+                        continue
+                    unfinished.append(start)
+                    if state is None and token >= 0:
+                        if not start:
+                            state = token, str(token), bytes_of[token]
+                        elif fits(states[start][0], token):
+                            state = token, f"{states[start][1]},{token}", states[start][2] + bytes_of[token]
+                states.append((*state, unfinished))
+            _, ids, decoded, _ = states[len(path)]
+            out[word] = ids, decoded.decode("utf-8", "replace")
             before = path
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that tokens stand for, special tokens included."""
-        names = {i: name.encode() for name, i in self.special.items()}
-        return b"".join(names.get(i) or self.bytes_of[i] for i in ids)
-
 
 def _edge(made_of: dict[int, tuple[int, int, int]], token: int, side: int) -> list[tuple[int, float]]:
     """The tokens that stood at one edge of ``token`` while it was merged, each with the rank that ended it."""
@@ -122,47 +130,99 @@ def _fits(rank: dict[tuple[int, int], int], edge: Callable[[int, int], list[tupl
     return True
 
 
+class Encoder:
+    """Encodes texts word by word and remembers recent words."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        names = sorted(vocabulary.special, key=len, reverse=True)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self.ascii, self.any = re.compile(ASCII_SPLIT), regex.compile(SPLIT)
+        self.known: dict[str, tuple[str, str]] = {}
+
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The words of a text in order, of about four million characters at a time."""
+        parts = self.special.split(text) if self.special and any(name in text for name in self.vocabulary.special) else [text]
+        for i, part in enumerate(parts):
+            if i % 2:
+                yield [part]
+                continue
+            start = 0
+            while start < len(part):
+                cut = _CUT.search(part, start + _PACK) if len(part) > start + _PACK else None
+                piece = part[start : cut.start()] if cut else part[start:]
+                yield (self.ascii if piece.isascii() else self.any).findall(piece)
+                start += len(piece)
+
+    def encode(self, lists: list[list[str]]) -> list[list[tuple[str, str]]]:
+        """Ids and decoded text of each word; all new words of the lists are encoded together."""
+        new = set().union(*lists).difference(self.known)
+        if new:
+            if len(self.known) > _CACHE_WORDS:
+                self.known.clear()
+                new = set().union(*lists)
+            special = self.vocabulary.special
+            self.known |= self.vocabulary.encode_words(new - special.keys())
+            self.known |= {name: (str(special[name]), name) for name in new & special.keys()}
+        known = self.known
+        return [[known[word] for word in words] for words in lists]
+
+
+class Encoded:
+    """What is kept of an encoded text: its number of tokens, two digests, and the ids on request."""
+
+    def __init__(self, with_ids: bool) -> None:
+        self.size = 0
+        self.digests = hashlib.sha256(), hashlib.sha256()
+        self.ids = array("i") if with_ids else None
+
+    def add(self, codes: list[tuple[str, str]]) -> None:
+        if not codes:
+            return
+        ids = ",".join([code[0] for code in codes])
+        self.digests[0].update(("," * (self.size > 0) + ids).encode())
+        self.digests[1].update("".join([code[1] for code in codes]).encode())
+        self.size += ids.count(",") + 1
+        if self.ids is not None:
+            self.ids.extend(map(int, ids.split(",")))
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", *, with_ids: bool = False) -> DataFrame:
     """``(key, n_tokens, ids_sha256, decoded_sha256)`` per row, and ``ids`` on request.
 
     ``tokenizer`` is the content of the tokenizer file. A null text counts as
-    an empty one: no tokens. The hashes are of the decimal ids joined by commas and
+    an empty one: no tokens. Repeated rows give repeated results; texts of any length are
+    encoded in parts. The hashes are of the decimal ids joined by commas and
     of the text that decoding the ids gives.
     """
-    shared = share(docs, tokenizer)
-    state: dict[str, object] = {}
-
-    def prepare() -> None:
-        vocabulary = Vocabulary(shared())
-        special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
-        state.update(vocabulary=vocabulary, special=special, words={}, ascii=re.compile(ASCII_SPLIT), any=regex.compile(SPLIT))
-
-    def row(key, text):
-        if not state:
-            prepare()
-        vocabulary, special, known = state["vocabulary"], state["special"], state["words"]
-        text = text or ""
-        parts = special.split(text) if special and any(name in text for name in vocabulary.special) else [text]
-        split = state["ascii" if text.isascii() else "any"].findall
-        words: list[str] = []
-        for i, part in enumerate(parts):
-            words += [part] if i % 2 else split(part)
-        new = set(words).difference(known)
-        if new:
-            if len(known) > _CACHE_WORDS:
-                known.clear()
-                new = set(words)
-            found = vocabulary.encode_words(new - vocabulary.special.keys())
-            found |= {name: [i] for name, i in vocabulary.special.items() if name in new}
-            for word, ids in found.items():
-                known[word] = (",".join(map(str, ids)), vocabulary.decode(ids))
-        codes = [known[w] for w in words]
-        listed = ",".join([c[0] for c in codes])
-        decoded = b"".join([c[1] for c in codes]).decode("utf-8", "replace")
-        size = listed.count(",") + 1 if codes else 0
-        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (listed, decoded)]
-        return (key, size, *digests, *([list(map(int, listed.split(","))) if codes else []] if with_ids else []))
-
     kind = docs.schema[key].dataType.simpleString()
-    columns = f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return map_rows(docs.select(key, "text"), row, columns)
+    schema = f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    target, shared = arrow_schema(docs, schema), share(docs, tokenizer)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or Encoder(Vocabulary(shared()))
+            found = [Encoded(with_ids) for _ in range(batch.num_rows)]
+            waiting: list[tuple[Encoded, list[str]]] = []
+            size = 0
+
+            def finish() -> None:
+                for (text, _), codes in zip(waiting, encoder.encode([words for _, words in waiting])):
+                    text.add(codes)
+                waiting.clear()
+
+            for out, text in zip(found, batch.column(1)):
+                for words in encoder.words(text.as_py() or ""):
+                    waiting.append((out, words))
+                    size += sum(map(len, words))
+                    if size > _PACK:
+                        finish()
+                        size = 0
+            finish()
+            digests = ([out.digests[i].hexdigest() for out in found] for i in (0, 1))
+            columns = [[out.size for out in found], *digests, *([[np.array(out.ids, np.int32) for out in found]] if with_ids else [])]
+            arrays = [pa.array(values, type=field.type) for values, field in zip(columns, list(target)[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], schema=target)
+
+    return docs.select(key, "text").mapInArrow(encoded, schema)

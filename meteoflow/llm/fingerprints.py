@@ -10,13 +10,14 @@
    gives and 1 is all bits of the smaller one. Every filter of one digest takes its best partner in
    the other, both ways, and their mean counts.
 
-Work per byte is constant, and long texts are read in blocks.
+Work per byte is constant. Short texts are read in packs and long ones in blocks.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,7 @@ from pyspark.sql import functions as F
 from meteoflow.llm.rolling import RollingHash, mix, sliding_min
 from meteoflow.llm.texts import arrow_schema, share
 
-WINDOW = 32
-RUN = 32
+WINDOW = RUN = 32
 #: Entropy levels; level 0 holds windows without a repeated byte, the last one those of a single byte.
 LEVELS = 256
 #: Windows with less than this share of the largest entropy are repetitive.
@@ -36,7 +36,10 @@ REPETITIVE = 0.4
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
-_BLOCK = 1 << 21
+_BLOCK = 1 << 18
+_GAP = WINDOW - 1
+_NONE = np.iinfo(np.uint64).max
+_PLACES = np.arange(0, 11 * BITS_PER_FEATURE, 11, dtype=np.uint64)
 
 _N = np.arange(1, WINDOW + 1)
 #: What the n-th occurrence of a byte adds to a window's sum of n log n, as whole numbers.
@@ -63,14 +66,42 @@ def _windows(data: np.ndarray) -> np.ndarray:
     return sums * (LEVELS - 1) // _MOST
 
 
-def _blocks(text: str | None) -> Iterator[np.ndarray]:
-    """The bytes of a text after a window of zero bytes, so that each byte ends a window; blocks overlap by what they share."""
-    overlap = WINDOW + RUN - 2
-    data = np.frombuffer(bytes(WINDOW - 1) + (text or "").encode(), np.uint8)
-    for start in range(0, max(1, len(data) - overlap), _BLOCK):
-        block = data[start : start + _BLOCK + overlap]
-        if len(block) >= WINDOW:
-            yield block
+class Piece(NamedTuple):
+    """Where a text, or a part of a long one, stands in a block: its bytes, and the runs of windows that belong to it."""
+
+    text: int
+    start: int
+    end: int
+    first_run: int
+
+    @property
+    def first_new(self) -> int:
+        """The end of the first window that no earlier block has."""
+        return self.start if self.first_run < self.start else 2 * _GAP
+
+
+def _blocks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[Piece]]]:
+    """The texts in blocks, with a gap of zero bytes around each, so that every byte ends a window.
+
+    Blocks of a long text overlap by what windows and runs at their border need.
+    """
+    gap = bytes(_GAP)
+    joined, size, pieces = [gap], _GAP, []
+    for place, text in enumerate(texts):
+        if len(text) > _BLOCK:
+            whole = np.frombuffer(gap + text + gap, np.uint8)
+            for start in range(0, len(text), _BLOCK):
+                block = whole[start : start + _BLOCK + 2 * _GAP]
+                yield block, [Piece(place, max(_GAP - start, 0), min(_GAP + len(text) - start, len(block)), _GAP if start else 0)]
+        elif text:
+            pieces.append(Piece(place, size, size + len(text), size - _GAP))
+            joined += [text, gap]
+            size += len(text) + _GAP
+            if size > _BLOCK:
+                yield np.frombuffer(b"".join(joined), np.uint8), pieces
+                joined, size, pieces = [gap], _GAP, []
+    if pieces:
+        yield np.frombuffer(b"".join(joined), np.uint8), pieces
 
 
 def learn_rarity(docs: DataFrame, text: str = "text") -> list[int]:
@@ -84,9 +115,10 @@ def learn_rarity(docs: DataFrame, text: str = "text") -> list[int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                for block in _blocks(value.as_py()):
-                    total += np.bincount(_windows(block), minlength=LEVELS)
+            for block, pieces in _blocks(_encoded(batch.column(0))):
+                levels = _windows(block)
+                for piece in pieces:
+                    total += np.bincount(levels[piece.first_new - _GAP : piece.end - _GAP], minlength=LEVELS)
         yield pa.RecordBatch.from_arrays([pa.array(range(LEVELS), pa.int32()), pa.array(total)], schema=target)
 
     counts = np.zeros(LEVELS, np.int64)
@@ -98,26 +130,36 @@ def learn_rarity(docs: DataFrame, text: str = "text") -> list[int]:
     return ranks.tolist()
 
 
-def digest(text: str | None, ranks: np.ndarray) -> np.ndarray:
-    """The Bloom filters of a text, one per row, as bytes; none for an empty text."""
-    found = []
-    blocks = list(_blocks(text))
-    for place, block in enumerate(blocks):
-        starts = np.arange(len(block) - WINDOW + 1)
-        hashes = RollingHash(block)(starts, starts + WINDOW)
-        keys = (ranks[_windows(block)].astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
-        # Runs may reach over both ends of the text, so that short texts have several features too.
-        outside = [(RUN - 1) * end for end in (place == 0, place == len(blocks) - 1)]
-        best = sliding_min(np.pad(keys, outside, constant_values=np.iinfo(np.uint64).max), RUN)
-        found.append(best[np.flatnonzero(np.diff(best, prepend=~best[:1]))])
-    if not found:
-        return np.zeros((0, FILTER_BITS // 8), np.uint8)
-    features, first = np.unique(np.concatenate(found), return_index=True)
+def _encoded(texts: pa.Array) -> list[bytes]:
+    return [(text or "").encode() for text in texts.to_pylist()]
+
+
+def digests(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
+    """The Bloom filters of each text, one per row, as bytes; none for an empty text."""
+    features: list[list[np.ndarray]] = [[] for _ in texts]
+    by_rank = ranks.astype(np.uint64) << np.uint64(56)
+    for block, pieces in _blocks(texts):
+        hashes = RollingHash(block)(slice(None, len(block) - _GAP), slice(WINDOW, None))
+        found = by_rank[_windows(block)] | (hashes >> np.uint64(8))
+        # Gaps hold no windows. Runs reach over them, so that short texts have several features too.
+        keys = np.full(len(block), _NONE)
+        for piece in pieces:
+            start = max(piece.start, _GAP)
+            keys[start : piece.end] = found[start - _GAP : piece.end - _GAP]
+        best = sliding_min(keys, RUN)
+        for piece in pieces:
+            features[piece.text].append(best[piece.first_run : piece.end])
+    return [_filled(np.concatenate(runs)) if runs else np.zeros((0, FILTER_BITS // 8), np.uint8) for runs in features]
+
+
+def _filled(selected: np.ndarray) -> np.ndarray:
+    """Chained Bloom filters that hold the selected windows, each once, in order."""
+    changes = np.flatnonzero(selected[1:] != selected[:-1]) + 1
+    features, first = np.unique(selected[np.concatenate([[0], changes])], return_index=True)
     features = mix(features[np.argsort(first)])
     filters = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(features)) // FILTER_FEATURES
-    for part in range(BITS_PER_FEATURE):
-        filters[row, (features >> np.uint64(11 * part)) % np.uint64(FILTER_BITS)] = True
+    filters[row[:, None], (features[:, None] >> _PLACES) % np.uint64(FILTER_BITS)] = True
     return np.packbits(filters, axis=1)
 
 
@@ -164,7 +206,7 @@ def fingerprint_texts(docs: DataFrame, ranks: list[int], columns: dict[str, str]
         order = np.array(shared())
         for batch in batches:
             made = [
-                pa.array([base64.b64encode(digest(text.as_py(), order).tobytes()).decode() for text in batch.column(i)], pa.string())
+                pa.array([base64.b64encode(found.tobytes()).decode() for found in digests(_encoded(batch.column(i)), order)], pa.string())
                 for i in range(len(columns))
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[len(columns) :], *made], schema=target)

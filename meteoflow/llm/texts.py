@@ -47,6 +47,11 @@ def held_out(key: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % parts, F.lit(0)) == part
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of a few hundred rows."""
+    return (whole.slice(start, _ROWS) for whole in batches for start in range(0, whole.num_rows, _ROWS))
+
+
 def map_rows(frame: DataFrame, row: Callable[..., tuple], schema: str) -> DataFrame:
     """Apply ``row(*values)`` to each row of ``frame``, batch by batch.
 
@@ -55,7 +60,7 @@ def map_rows(frame: DataFrame, row: Callable[..., tuple], schema: str) -> DataFr
     """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, _ROWS) for whole in source for start in range(0, whole.num_rows, _ROWS)):
+        for batch in in_slices(source):
             columns = [column for column in batch.columns]
             out = [row(*(column[i].as_py() for column in columns)) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(

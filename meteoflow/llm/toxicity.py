@@ -23,7 +23,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.texts import alnum_words, arrow_schema, map_rows, share
+from meteoflow.llm.texts import alnum_words, in_slices, arrow_schema, map_rows, share
 
 #: Lengths, in bytes, of the openings of words that count as tokens.
 OPENINGS = (4, 5)
@@ -180,19 +180,41 @@ def passage_score(model: ToxicityModel, found: list[tuple[int, int, float]], n_w
     return 1 - math.exp(-evidence)
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
-    """``(key, score, passages)`` per row; passages are ``(start, end, score)`` in words."""
+def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[str | None], tuple[float, list[tuple[int, int, float]]]]:
+    """A function for tasks that gives the score and passages of a text."""
     shared = share(docs, model)
     known: dict[bytes, float] = {}
 
-    def row(key, text):
+    def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         model, words = shared(), alnum_words(text)
         if len(known) > _CACHE_WORDS:
             known.clear()
         for word in set(words).difference(known):
             known[word] = max(model.scores.get(t, model.unseen) for t in tokens(word))
         found = segments(np.fromiter(map(known.__getitem__, words), float, len(words)))
-        return key, passage_score(model, found, len(words)) if found else 0.0, [dict(start=a, end=b, score=s) for a, b, s in found]
+        return passage_score(model, found, len(words)) if found else 0.0, found
+
+    return score
+
+
+def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -> DataFrame:
+    """``(key, score, passages)`` per row; passages are ``(start, end, score)`` in words."""
+    score = _scorer(docs, model)
+
+    def row(key, text):
+        value, found = score(text)
+        return key, value, [dict(start=a, end=b, score=s) for a, b, s in found]
 
     kind = docs.schema[key].dataType.simpleString()
     return map_rows(docs.select(key, "text"), row, f"`{key}` {kind}, score double, passages array<struct<start:int,end:int,score:double>>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below ``threshold``, with all their columns; null and empty texts stay."""
+    score, place = _scorer(docs, model), docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield batch.filter(pa.array([score(text.as_py())[0] < threshold for text in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)

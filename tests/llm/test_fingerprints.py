@@ -18,6 +18,10 @@ def _text(seed, words=300):
     return " ".join(draw.choices(vocabulary, k=words))
 
 
+def _digest(text):
+    return fingerprints.digests([text.encode()], RANKS)[0]
+
+
 def test_levels_follow_the_entropy_of_each_window():
     data = np.frombuffer((_text(1, 40) + "a" * 50 + "abab" * 20).encode(), np.uint8)
     width, levels = fingerprints.WINDOW, fingerprints.LEVELS
@@ -33,9 +37,9 @@ def test_levels_follow_the_entropy_of_each_window():
 def test_edits_keep_texts_alike_and_other_texts_are_not(words):
     text, other = _text(1, words), _text(2, words)
     third = len(text) // 3
-    a, b = (fingerprints.digest(t, RANKS) for t in (text, other))
-    edited = fingerprints.digest(text[: len(text) - third] + other[:third], RANKS)
-    moved = fingerprints.digest("A new first line.\n" + text, RANKS)
+    a, b = map(_digest, (text, other))
+    edited = _digest(text[: len(text) - third] + other[:third])
+    moved = _digest("A new first line.\n" + text)
     assert 0.4 < fingerprints.compare(a, edited) < 0.9
     assert fingerprints.compare(a, moved) > (0.45 if words > 6 else 0)  # the new line is most of the shortest text
     assert fingerprints.compare(a, b) < 0.05
@@ -43,11 +47,16 @@ def test_edits_keep_texts_alike_and_other_texts_are_not(words):
     assert len(a) >= words * 6 / fingerprints.RUN / fingerprints.FILTER_FEATURES
 
 
-def test_long_texts_in_blocks_give_the_same_digest(monkeypatch):
-    text = _text(3, 3000)
-    whole = fingerprints.digest(text, RANKS)
+def test_packs_and_blocks_of_texts_give_the_same_results(spark, monkeypatch):
+    texts = [_text(i, n).encode() for i, n in enumerate((3000, 1, 5, 0, 400, 180, 170, 2500))]
+    docs = spark.createDataFrame([(t.decode(),) for t in texts], "text string")
+    alone = [_digest(t.decode()) for t in texts]
+    ranks = fingerprints.learn_rarity(docs)
     monkeypatch.setattr(fingerprints, "_BLOCK", 997)
-    assert np.array_equal(fingerprints.digest(text, RANKS), whole)
+    assert all(np.array_equal(a, b) for a, b in zip(fingerprints.digests(texts, RANKS), alone))
+    assert fingerprints.learn_rarity(docs) == ranks
+    new = sum(p.end - p.first_new for _, pieces in fingerprints._blocks(texts) for p in pieces)
+    assert new == sum(map(len, texts))
 
 
 def test_table_with_odd_rows(spark):
