@@ -25,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from meteoflow.llm.texts import alnum_words, arrow_schema, share
 
@@ -174,8 +175,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFra
     give empty lists. Repeated rows each get their own result.
     """
     key = docs.columns[0]
-    fields = {f.name: f.dataType.simpleString() for f in docs.schema}
-    schema = f"`{key}` {fields[key]}, text string, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+    found_fields = StructType.fromDDL("text string, n_words long, spans array<struct<start:int,end:int>>, items array<string>")
+    schema = StructType([docs.schema[key], *found_fields])
     found = docs.selectExpr(f"`{key}`", "text", "0L as n_words", "cast(array() as array<struct<start:int,end:int>>) as spans", "cast(array() as array<string>) as items")
     target = arrow_schema(docs, schema)
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Rows whose results are held at a time.
 _ROWS = 500
@@ -72,12 +73,11 @@ def map_rows(frame: DataFrame, row: Callable[..., tuple], schema: str) -> DataFr
     return frame.mapInArrow(batches, schema)
 
 
-def arrow_schema(frame: DataFrame, schema: str) -> pa.Schema:
-    """The Arrow schema that Spark expects for a DDL schema."""
+def arrow_schema(frame: DataFrame, schema: str | StructType) -> pa.Schema:
+    """The Arrow schema that Spark expects for a schema, which may be given as DDL."""
     from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
 
-    return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=False)
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema, prefers_large_types=False)
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
