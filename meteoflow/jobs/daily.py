@@ -41,6 +41,14 @@ def station_year_gaps(spark: SparkSession, root: str) -> DataFrame:
     return audits.station_year_gaps(tables.daily_obs(spark, root))
 
 
+def dry_spells(spark: SparkSession, root: str) -> DataFrame:
+    return audits.dry_spells(tables.daily_obs(spark, root))
+
+
+def station_year_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return audits.station_year_completeness(tables.daily_obs(spark, root))
+
+
 def split_time_days(spark: SparkSession, root: str) -> DataFrame:
     return audits.split_time_days(tables.daily_obs(spark, root))
 

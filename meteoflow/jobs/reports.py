@@ -49,6 +49,10 @@ def monthly_temperature_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_temperature_summary(tables.daily_obs(spark, root))
 
 
+def station_warming_trends(spark: SparkSession, root: str) -> DataFrame:
+    return reports.station_warming_trends(tables.daily_obs(spark, root))
+
+
 def precipitation_snow_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.precipitation_snow_totals(tables.daily_obs(spark, root))
 

@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.operators.audits import compare_with_archives
 from meteoflow.operators.stations import enable_stations as switch_on
 from meteoflow.operators.stations import listed_stations
 from meteoflow.operators.validation import validate_archive_lines as quarantine_lines
-from meteoflow.plans.loading import LOAD_LOG, load_archives, stage_archives
+from meteoflow.plans.loading import LOAD_LOG, archive_names, in_file_order, load_archives, stage_archives, type_archives
 from meteoflow.plans.merging import UnknownStationError, merge_staged
+from meteoflow.plans.repairing import repair_daily
 from meteoflow.plans.store import TableStore
 from meteoflow.schemas import DAILY_COLUMNS
 from meteoflow.session import new_run_dir
@@ -70,6 +72,23 @@ def load_run_log(spark: SparkSession, root: str, prefixes=("201", "2020", "202",
     return spark.createDataFrame(report.rows(), LOAD_LOG)
 
 
+def audit_daily_against_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the daily table holds what the valid archives say, per station and year (see ``compare_with_archives``)."""
+    lines = tables.obs_lines(spark, root)
+    listed = listed_stations(tables.station_cohorts(spark, root), "collect")
+    typed, files = type_archives(_store(spark, "audit"), lines, listed, tables.station_meta(spark, root), archive_names(lines)[0])
+    readings = in_file_order(typed, [f for f in files if not f.failing])
+    return compare_with_archives(tables.daily_obs(spark, root), readings)
+
+
+def repair_daily_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table with one row per key; the rows removed are kept in a table of their own."""
+    store = _store(spark, "repair")
+    store.init_tables(daily=tables.daily_obs(spark, root))
+    repair_daily(store)
+    return store.read_daily()
+
+
 def stage_archive_lines(spark: SparkSession, root: str, prefixes=LOAD_PREFIXES) -> DataFrame:
     """Append the kept lines of the valid archives to staging; returns the appended rows."""
     store = _store(spark, "stage")

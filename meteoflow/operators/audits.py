@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.codes import expected_rows
 from meteoflow.functions.joins import broadcast_if_small
-from meteoflow.schemas import DAILY_KEY
+from meteoflow.schemas import DAILY_KEY, MEASURES
 
 
 
@@ -166,6 +166,61 @@ def station_year_gaps(daily: DataFrame) -> DataFrame:
     return out.filter(F.col("year") - F.col("prev_year") > 1)
 
 
+def dry_spells(daily: DataFrame, least_days: int = 14) -> DataFrame:
+    """Runs of at least ``least_days`` successive dates without precipitation, per station.
+
+    A date is dry when its rows of all times report 0 and nothing else. Successive dry dates
+    have the same distance to their place in the station's list of dry dates.
+    """
+    dates = daily.groupBy("station_id", "obs_date").agg(F.min("prcp").alias("least"), F.max("prcp").alias("most"))
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+    runs = dates.where("least = 0 and most = 0").withColumn("run", F.date_sub("obs_date", place))
+    spells = runs.groupBy("station_id", "run").agg(
+        F.min("obs_date").alias("start_date"), F.max("obs_date").alias("end_date"), _rows().cast("int").alias("days")
+    )
+    return spells.where(F.col("days") >= least_days).drop("run")
+
+
+def station_year_completeness(daily: DataFrame) -> DataFrame:
+    """Per station and year, the share of calendar days with both temperatures in one row, and its rank in the year.
+
+    Stations are counted per number of days before they are ranked, so a year's ranks come from
+    at most 367 rows, however many stations it has.
+    """
+    both = F.max((F.col("tmax").isNotNull() & F.col("tmin").isNotNull()).cast("int"))
+    dates = daily.groupBy("station_id", "obs_date").agg(both.alias("both"))
+    years = dates.groupBy("station_id", F.year("obs_date").alias("year")).agg(F.sum("both").alias("days"))
+    better = F.sum("stations").over(Window.partitionBy("year").orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = years.groupBy("year", "days").agg(_rows().alias("stations")).withColumn("year_rank", (F.coalesce(better, F.lit(0)) + 1).cast("int"))
+    year_days = _days_in_year(F.col("year"))
+    return years.join(broadcast_if_small(ranks.drop("stations")), ["year", "days"]).select(
+        "station_id", "year", "days", year_days.alias("year_days"), (F.col("days") / year_days).alias("share"), "year_rank"
+    )
+
+
+def compare_with_archives(daily: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per station and year, how many daily keys hold what archive readings say.
+
+    ``readings`` are typed archive lines with their order in ``ingest_seq``; the last one of a key and
+    element counts. Both sides are tagged and grouped once by key, where NULL times are equal, so
+    neither is joined. ``same``: every daily row of the key has all its expected measures;
+    ``different``: one has not; ``missing``: no daily row; ``extra``: no reading.
+    """
+    stored = daily.select(*DAILY_KEY, *MEASURES.values(), F.lit(True).alias("stored"))
+    expected = readings.select(*DAILY_KEY, "element", "value", "ingest_seq")
+    aggregates, holds = [F.count("stored").alias("rows"), F.count("element").alias("readings")], F.lit(True)
+    for element, m in MEASURES.items():
+        order = F.when(F.col("element") == element, F.col("ingest_seq"))
+        aggregates += [F.max_by("value", order).alias(f"want_{m}"), F.min(m).alias(f"least_{m}"), F.max(m).alias(f"most_{m}"), F.count(m).alias(f"n_{m}")]
+        want, equal = F.col(f"want_{m}"), F.col(f"n_{m}") == F.col("rows")
+        equal = equal & (F.col(f"least_{m}") == want) & (F.col(f"most_{m}") == want)
+        holds = holds & (want.isNull() | F.coalesce(equal, F.lit(False)))
+    keys = stored.unionByName(expected, allowMissingColumns=True).groupBy(*DAILY_KEY).agg(*aggregates)
+    found = F.when(F.col("readings") == 0, "extra").when(F.col("rows") == 0, "missing").when(holds, "same").otherwise("different")
+    counts = [F.count(F.when(F.col("found") == name, True)).alias(name) for name in ("same", "different", "missing", "extra")]
+    return keys.withColumn("found", found).groupBy("station_id", F.year("obs_date").alias("year")).agg(*counts)
+
+
 def split_time_days(daily: DataFrame) -> DataFrame:
     """Station-days stored on several rows with different times (NULL is one time)."""
     g = daily.groupBy("station_id", "obs_date").agg(

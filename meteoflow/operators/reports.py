@@ -7,6 +7,8 @@ broadcast) station table, so the daily side is never shuffled for the join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -183,6 +185,49 @@ def monthly_temperature_summary(daily: DataFrame) -> DataFrame:
     )
 
 
+def station_warming_trends(daily: DataFrame) -> DataFrame:
+    """Per station and calendar month, the least-squares trend of monthly mean highs over the years, in °F per decade.
+
+    NULL with a single year. Years count alike; missing ones are left out.
+    """
+    slope = F.when(F.count(F.lit(1)) > 1, F.round(F.regr_slope("mean_tmax_f", "year") * 10, 6))
+    return monthly_temperature_summary(daily).groupBy("station_id", "month").agg(
+        F.count(F.lit(1)).alias("years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"), slope.alias("trend_f")
+    )
+
+
+def compare_days(
+    requests: DataFrame,
+    daily: DataFrame,
+    stations: DataFrame,
+    payloads: DataFrame,
+    today: dt.date,
+    state: str,
+    anchor: str,
+    excluded: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """Chart data of :func:`same_day_chart` for many ``requests(request, month, day, temperature)`` in one pass.
+
+    Without month and day, ``today`` is meant. A temperature takes the place of the
+    anchor's forecast in the ``Today`` rows. The daily table is read once, whatever the number of
+    requests; those for the same day share its rows.
+    """
+    now = (F.col("month").isNull() & F.col("day").isNull())
+    asked = requests.select(
+        "request", "temperature", F.when(now, today.month).otherwise(F.col("month")).alias("month"), F.when(now, today.day).otherwise(F.col("day")).alias("day")
+    )
+    of_day = [F.month("obs_date").alias("month"), F.dayofmonth("obs_date").alias("day")]
+    rows = daily.where(~F.col("station_id").isin(list(excluded))).select("*", *of_day)
+    rows = rows.join(broadcast_if_small(asked.select("month", "day").distinct()), ["month", "day"], "left_semi").drop("month", "day")
+    history = temperature_report(rows, stations, state, ordered=False).select("*", *of_day).join(broadcast_if_small(asked), ["month", "day"])
+    highs = history.select("request", F.col("name").alias("series"), "station_id", "obs_date", F.col("tmax_f").cast("double").alias("temp_f"))
+    dates = history.where(F.col("station_id") == anchor).select("request", "temperature", "station_id", "obs_date").distinct()
+    forecast = latest_forecast_per_station(payloads.where(F.col("station_id") == anchor))
+    lines = dates.join(forecast, "station_id", "left").withColumn("temp_f", F.coalesce(F.col("temperature").cast("double"), "temp_f"))
+    today_rows = lines.where("temp_f is not null").select("request", F.lit("Today").alias("series"), "station_id", "obs_date", "temp_f")
+    return highs.unionByName(today_rows)
+
+
 def precipitation_snow_totals(daily: DataFrame) -> DataFrame:
     """Per station and year: precipitation and snowfall totals, wet, snowy and reported days."""
     d = daily.select("station_id", F.year("obs_date").alias("year"), "obs_date", "prcp", "snow")

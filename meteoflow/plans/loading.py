@@ -76,12 +76,13 @@ class LoadReport:
         return files + [(prefix, "unmatched", None, None, None) for prefix in self.unmatched]
 
 
-def archive_names(lines: DataFrame, prefixes: list[str]) -> tuple[list[str], list[str]]:
-    """Distinct ``.gz`` archive names that start with any prefix, in binary name order, and the prefixes without any."""
-    wanted = clean_prefixes(prefixes)
-    if not wanted:
-        return [], []
-    asked = F.lit(False)
+def archive_names(lines: DataFrame, prefixes: list[str] | None = None) -> tuple[list[str], list[str]]:
+    """Distinct ``.gz`` archive names that start with any prefix, in binary name order, and the prefixes without any.
+
+    Without ``prefixes`` all archives are meant.
+    """
+    wanted = clean_prefixes(prefixes or [])
+    asked = F.lit(prefixes is None)
     for prefix in wanted:
         asked = asked | F.col("file_name").startswith(prefix)
     rows = lines.select("file_name").distinct().where(F.col("file_name").endswith(".gz") & asked).collect()
@@ -135,6 +136,14 @@ def staged_rows(typed: DataFrame, name: str, after: int, clock: dt.datetime) ->
     return kept.withColumn("ingest_seq", F.col("line_no") + after).withColumn("created_at", wall_clock(clock))
 
 
+def in_file_order(typed: DataFrame, files: list[TypedFile], first: int = 0) -> DataFrame:
+    """The kept lines of ``files`` with ``ingest_seq``, from ``first`` up, rising by file, then line."""
+    stride = max((f.profile.last_seq for f in files), default=0) + 1
+    places = typed.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(files)], "_place bigint, file_name string")
+    kept = typed.where("kept").join(broadcast_if_small(places), "file_name")
+    return kept.withColumn("ingest_seq", first + F.col("_place") * stride + F.col("line_no"))
+
+
 def merge_files(
     store: TableStore,
     typed: DataFrame,
@@ -223,9 +232,6 @@ def stage_archives(
         typed, files = type_archives(store, lines, listed, stations, names)
         failing = next((i for i, f in enumerate(files) if f.failing), len(files))
         valid = names[:failing]
-        stride = max((f.profile.last_seq for f in files), default=0) + 1
-        places = store.spark.createDataFrame(list(enumerate(valid)), "_place bigint, file_name string")
-        kept = typed.where("kept").join(broadcast_if_small(places), "file_name")
-        kept = kept.withColumn("ingest_seq", last + 1 + F.col("_place") * stride + F.col("line_no"))
+        kept = in_file_order(typed, files[:failing], last + 1)
         store.write_staging(kept.withColumn("created_at", wall_clock(clock or dt.datetime.now())))
     return valid, store.read_staging().where(F.col("ingest_seq") > last)
