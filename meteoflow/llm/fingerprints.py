@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.rolling import RollingHash, mix, sliding_min
-from meteoflow.llm.texts import arrow_schema, share
+from meteoflow.llm.texts import arrow_schema, in_slices, share
 
 WINDOW = RUN = 32
 #: Entropy levels; level 0 holds windows without a repeated byte, the last one those of a single byte.
@@ -114,7 +114,7 @@ def learn_rarity(docs: DataFrame, text: str = "text") -> list[int]:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             for block, pieces in _blocks(_encoded(batch.column(0))):
                 levels = _windows(block)
                 for piece in pieces:
@@ -148,14 +148,14 @@ def digests(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
             keys[start : piece.end] = found[start - _GAP : piece.end - _GAP]
         best = sliding_min(keys, RUN)
         for piece in pieces:
-            features[piece.text].append(best[piece.first_run : piece.end])
+            runs = best[piece.first_run : piece.end]
+            features[piece.text].append(runs[np.flatnonzero(np.diff(runs, prepend=~runs[:1]))])  # a small copy, so the block can go
     return [_filled(np.concatenate(runs)) if runs else np.zeros((0, FILTER_BITS // 8), np.uint8) for runs in features]
 
 
 def _filled(selected: np.ndarray) -> np.ndarray:
     """Chained Bloom filters that hold the selected windows, each once, in order."""
-    changes = np.flatnonzero(selected[1:] != selected[:-1]) + 1
-    features, first = np.unique(selected[np.concatenate([[0], changes])], return_index=True)
+    features, first = np.unique(selected, return_index=True)
     features = mix(features[np.argsort(first)])
     filters = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), bool)
     row = np.arange(len(features)) // FILTER_FEATURES
@@ -204,7 +204,7 @@ def fingerprint_texts(docs: DataFrame, ranks: list[int], columns: dict[str, str]
 
     def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.array(shared())
-        for batch in batches:
+        for batch in in_slices(batches):
             made = [
                 pa.array([base64.b64encode(found.tobytes()).decode() for found in digests(_encoded(batch.column(i)), order)], pa.string())
                 for i in range(len(columns))
