@@ -218,11 +218,16 @@ def _filters(fingerprint: str | None) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint or ""), np.uint8).reshape(-1, FILTER_BITS // 8)
 
 
-def likeness(a: Column, b: Column) -> Column:
+def similarity(a: str | None, b: str | None) -> float:
     """Likeness of two fingerprints, 0 to 1; null counts as that of an empty text."""
+    return compare(_filters(a), _filters(b))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """:func:`similarity` of two columns."""
 
     @F.pandas_udf("double")
     def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([compare(_filters(x), _filters(y)) for x, y in zip(left, right)], dtype="float64")
+        return pd.Series(list(map(similarity, left, right)), dtype="float64")
 
     return compared(a, b)
