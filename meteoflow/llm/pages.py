@@ -24,14 +24,22 @@ from pyspark.sql import DataFrame
 
 from meteoflow.llm.texts import map_rows, share
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag (quotes count only right after ``=``) or a declaration. Each may end with the page, so every search is linear.
+_TAG = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)
+    |<(?:[!?]|/(?=[^a-zA-Z]))[^>]*+(?:>|\Z)""",
+    re.S | re.X,
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown, or belongs to a form control or the page's head.
 _SILENT = frozenset("script style template noscript title textarea select option iframe svg object canvas".split())
 _RAW = frozenset("script style title textarea iframe noscript template".split())
-_INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rb rp rt rtc ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+)
 #: A start tag that closes an open element of the second set.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("ul ol dl table article section div main aside nav footer header body form blockquote".split())
@@ -39,21 +47,24 @@ _SCOPES = frozenset("ul ol dl table article section div main aside nav footer he
 
 @dataclass
 class Node:
-    """A block element: its parent's number, its own pieces of text with their places in page order, and how much of them is linked."""
+    """A block element: its parent's number, its own pieces of text (place in page order, line, text), and how much of them is linked.
+
+    Pieces of one line stand in one block without another block in between.
+    """
 
     tag: str
     parent: int
     words: list[str] = field(default_factory=list)
-    text: list[tuple[int, str]] = field(default_factory=list)
+    text: list[tuple[int, int, str]] = field(default_factory=list)
     linked: int = 0
 
 
-def parse(page: str) -> tuple[list[Node], set[int]]:
-    """Block elements in page order (parents first) and the places where one begins or ends.
+def parse(page: str) -> list[Node]:
+    """Block elements in page order, parents first.
 
     The text of an inline element is its block's. Unclosed elements end where HTML lets them; a stray end tag is ignored.
     """
-    nodes, breaks, place, at = [Node("#page", -1)], set(), 0, 0
+    nodes, place, line, at = [Node("#page", -1)], 0, 0, 0
     stack = [("#page", 0, False)]  # open elements: tag, number of the block, whether inside a link
 
     def close(index: int) -> None:
@@ -66,16 +77,15 @@ def parse(page: str) -> tuple[list[Node], set[int]]:
             place += 1
             _, block, link = stack[-1]
             text = html.unescape(piece)
-            nodes[block].text.append((place, text))
+            nodes[block].text.append((place, line, text))
             nodes[block].linked += len(text) * link
         if not found:
-            return nodes, breaks
+            return nodes
         at = found.end()
         if not found[2]:
             continue
         tag = found[2].lower()
-        if tag not in _INLINE:
-            breaks.add(place)
+        line += tag not in _INLINE and tag not in _SILENT
         if found[1]:
             match = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if match:
@@ -108,7 +118,7 @@ def features(nodes: list[Node]) -> list[list[str]]:
     length, linked = [0] * len(nodes), [0] * len(nodes)
     for i in range(len(nodes) - 1, -1, -1):
         node = nodes[i]
-        length[i] += sum(len(t) for _, t in node.text)
+        length[i] += sum(len(t) for _, _, t in node.text)
         linked[i] += node.linked
         if i:
             length[node.parent] += length[i]
@@ -156,7 +166,7 @@ def fit(pages: Iterable[str], smoothing: float = 0.2) -> PageModel:
     """
     seen, totals, edges = (Counter(), Counter()), [0, 0], Counter()
     for page in pages:
-        nodes, _ = parse(page)
+        nodes = parse(page)
         state: list[int] = []
         for node in nodes:
             above = state[node.parent] if state else 0
@@ -233,13 +243,13 @@ def main_text(model: PageModel, page: str | None) -> str:
     """Text of the content elements in page order: white space becomes one space, blocks join by one."""
     if not page:
         return ""
-    nodes, breaks = parse(page)
-    pieces: list[tuple[int, str]] = []
+    nodes = parse(page)
+    pieces: list[tuple[int, int, str]] = []
     for node, content in zip(nodes, model.marginals(nodes)):
         if content >= 0.5 and node.tag not in _SILENT:
             pieces += node.text
-    pieces.sort(key=lambda piece: piece[0])
-    return " ".join("".join(text + " " * (place in breaks) for place, text in pieces).split())
+    lines = itertools.groupby(sorted(pieces), key=lambda piece: piece[1])
+    return " ".join(" ".join("".join(text for _, _, text in line) for _, line in lines).split())
 
 
 def extract(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
