@@ -15,7 +15,7 @@
    document's score joins its significant passages: the expected number of such
    passages in clean text, multiplied over them, turned into a probability.
 
-A text without any positively scored word (also a null or empty one) scores 0.
+Repeated rows get equal scores. A text without any positively scored word (also a null or empty one) scores 0.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.texts import alnum_words, in_slices, arrow_schema, map_rows, share
 
-#: Lengths, in bytes, of the openings of words that count as tokens.
-OPENINGS = (4, 5)
-_CACHE_WORDS = 150_000
+#: Lengths, in characters, of the openings of words that count as tokens.
+OPENINGS = (4, 5, 6, 7)
+_CACHE_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,8 @@ class ToxicityModel:
 
 def tokens(word: bytes) -> list[bytes]:
     """The word itself and its openings, which inflected and compound forms share."""
-    return [word] + [word[:n] + b"*" for n in OPENINGS if len(word) > n]
+    letters = word.decode("utf-8", "surrogatepass")
+    return [word] + [letters[:n].encode("utf-8", "surrogatepass") + b"*" for n in OPENINGS if len(letters) > n]
 
 
 def thinned(labelled: DataFrame) -> DataFrame:
