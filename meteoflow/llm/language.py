@@ -16,13 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.texts import arrow_schema, map_rows, sample_of_each, share
 
 LONGEST = 4
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Letters with the marks that belong to them, such as vowel signs; the second pattern does the same for ASCII text, faster.
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
+_ASCII_LETTERS = re.compile(r"[a-z]+")
 _CACHE_WORDS = 500_000
 #: Words of a text whose evidence is added up at a time.
 _SLICE = 100_000
@@ -30,7 +33,8 @@ _SLICE = 100_000
 
 def letter_words(text: str | None) -> list[str]:
     """Lower-cased runs of letters."""
-    return _LETTERS.findall((text or "").lower())
+    text = (text or "").lower()
+    return (_ASCII_LETTERS if text.isascii() else _LETTERS).findall(text)
 
 
 def _pieces(word: str, n: int) -> list[str]:

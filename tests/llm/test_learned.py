@@ -1,5 +1,7 @@
 """Operators that learn, on held-out rows. All texts are made up for the tests."""
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -99,6 +101,56 @@ def test_page_text_keeps_links_and_all_headings_of_the_article():
         assert pages.main_text(model, page) == "Head Read this report now, or that one. Three Whole line Four Source See there Five a Six b"
 
 
+def test_page_text_survives_odd_markup():
+    model = pages.fit(pages.labelled_pages())
+    cases = {
+        "Read <a href=x title=don't>link</a> now. It's here.": "Read link now. It's here.",
+        '<span title="5" tall">A</span> b': "A b",
+        "foo<img src=x>bar <big>A</big>bc": "foobar Abc",
+        '<a href="/x?a>b">q</a>r<br>s': "qr s",
+        "x<script>a</script>y<select><option>q</select><p>z": "xy z",
+        "a<!-->b<!-- c -->d <b": "abd",
+    }
+    for markup, text in cases.items():
+        assert pages.main_text(model, f"<nav>Home</nav><article><h1>Head</h1><p>{markup}") == f"Head {text}"
+    for piece in ("<a ", "<a b='", '<a ="', "<!--", "</", "<"):  # a time that grows with the square would never end
+        pages.main_text(model, piece * 200_000)
+
+
+def test_page_marginals_equal_full_enumeration():
+    pick = random.Random(11)
+    for _ in range(30):
+        nodes = [pages.Node("#page", -1)] + [pages.Node(pick.choice("pqr"), pick.randrange(i)) for i in range(1, 7)]
+        edge = tuple((p, 1 - p) for p in (pick.uniform(0.1, 0.9), pick.uniform(0.1, 0.9)))
+        model = pages.PageModel({f"tag {t}": pick.uniform(-2, 2) for t in "pqr"}, edge)
+        weights = {}
+        for states in itertools.product((0, 1), repeat=len(nodes)):
+            weight = 1.0
+            for node, state in zip(nodes, states):
+                weight *= math.exp(state * model.own.get(f"tag {node.tag}", 0.0))
+                weight *= edge[states[node.parent]][state] if node.parent >= 0 else 1.0
+            weights[states] = weight
+        exact = [sum(w for s, w in weights.items() if s[i]) / sum(weights.values()) for i in range(len(nodes))]
+        assert np.allclose(model.marginals(nodes), exact)
+
+
+def test_page_table_keeps_every_row(spark):
+    rows = [(1, "u", "<article><p>One</p></article>", 5), (1, "u", "<article><p>One</p></article>", 5), (2, None, None, 6), (None, "v", "", 7)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text int")  # a column named like a result
+    found = sorted(map(tuple, pages.extract(table).collect()), key=str)
+    assert found == [(1, "u", "One", 3), (1, "u", "One", 3), (2, None, "", 0), (None, "v", "", 0)]
+    assert pages.extract(table.limit(0)).isEmpty()
+
+
+def test_letters_are_no_other_numbers_and_keep_their_marks():
+    assert language.letter_words("½ ² 12 _") == []
+    assert language.letter_words("हिन्दी में Été x2y") == ["हिन्दी", "में", "été", "x", "y"]
+
+
+def test_toxic_openings_are_cut_between_characters():
+    assert toxicity.tokens("éééééa".encode()) == [w.encode() for w in ("éééééa", "éééé*", "ééééé*")]
+
+
 def test_training_rows_are_bounded_per_class_and_leave_out_the_evaluation_third(spark, tmp_path):
     docs = spark.range(3000).selectExpr("id doc_id", "concat('text ', id) text")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
