@@ -5,10 +5,11 @@
 2. Type every selected line once and write the lines that matter (kept or
    failing) to a scratch folder, by file. One aggregate over it describes every
    file.
-3. Take the valid files in name order. The kept lines of a file are staged with
-   arrival numbers after those of all readings that wait there already, and
-   staging is merged and emptied. So waiting readings merge with the first file,
-   as older ones.
+3. Take the valid files in name order. The kept lines of a file get arrival
+   numbers after those of all readings that wait in staging, and are merged
+   together with them in one step that also empties staging. So waiting readings
+   merge with the first file, as older ones, and a stop never leaves a file half
+   taken in.
 4. The first failing file stops the load. It and every later file change
    nothing; its failing lines go to the quarantine table.
 """
@@ -177,9 +178,12 @@ def merge_files(
                 store.record_files([records[file.name]])
         else:
             now = clock or dt.datetime.now()
-            store.write_staging(staged_rows(typed, file.name, waiting.last_seq, now))
+            batch = staged_rows(typed, file.name, waiting.last_seq, now).select(*STAGED_COLUMNS)
+            if waiting.rows:
+                batch = store.read_staging().select(*STAGED_COLUMNS).unionByName(batch)
             done = merge_staged(
-                store, now, check_stations=False, profile=waiting + file.profile, files=[records[file.name]] if file.name in records else []
+                store, now, staged=batch, check_stations=False, clear=waiting.rows > 0, profile=waiting + file.profile,
+                files=[records[file.name]] if file.name in records else [],
             )
             waiting = BatchProfile()
             outcomes.append(FileOutcome(file.name, "merged", file.profile.rows, done.added, done.updated))

@@ -107,12 +107,13 @@ def merge_staged(
     stations: DataFrame | None = None,
     staged: DataFrame | None = None,
     check_stations: bool = True,
-    clear: bool = True,
+    clear: bool | None = None,
     profile: BatchProfile | None = None,
     files: list[tuple] = (),
 ) -> MergeOutcome:
     """Merge staging (or ``staged``) into the store's daily table at ``clock``.
 
+    Staging is emptied by the same step, unless ``staged`` is given; ``clear`` decides otherwise.
     Raises :class:`UnknownStationError`, writing nothing, when a staged station
     is unknown. An empty batch changes nothing. ``profile`` is that of everything that is
     merged, if the caller has it already: a partition that was merged but not read would lose
@@ -130,5 +131,5 @@ def merge_staged(
         return MergeOutcome(False, [])
     current = store.read_daily(profile.parts)
     merged = merge_daily(current, batch, clock, versioned=store.versioned, batch_size_hint=profile.rows, with_change=True)
-    changed = store.replace_daily_parts(merged, clears_staging=clear and staged is None, files=files)
+    changed = store.replace_daily_parts(merged, clears_staging=staged is None if clear is None else clear, files=files)
     return MergeOutcome(True, profile.years, changed.get("added", 0), changed.get("updated", 0))

@@ -97,8 +97,9 @@ class TableStore:
         if code_lists is not None:
             code_lists.select(*[f.name for f in schemas.CODE_LISTS.fields]).write.mode("overwrite").partitionBy("kind").parquet(self.path("codes"))
 
-    def _empty(self, schema) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    def _empty(self, schema: T.StructType | str) -> DataFrame:
+        fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
     # --- stations --------------------------------------------------------------
     def write_stations(self, stations: DataFrame) -> None:
