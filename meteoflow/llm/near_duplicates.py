@@ -9,19 +9,21 @@ least ``similarity``.
    collide in at least ``T`` of them (missing one in a million), so a pair must
    already meet in a prefix of all but ``T - 1`` postings, taken from the rarest up.
    The longest posting lists, those of common lines and passages, are never merged.
-3. **Links.** Each list first compares its members with its smallest one. Members
-   that this leaves in different components are then compared with each other, if
-   they collide in ``T`` coordinates. Every link is confirmed on the full sets.
-4. **Components** grow by taking over the smallest label around, until none changes.
-
-So a group of copies costs about one comparison for each member, not for each pair,
-and still no link between components is missed.
+3. **Links.** Each list first links its members with its smallest one, then each
+   member with the one of another component that it collides with most.
+4. **Rare shingles.** What still collides in ``T`` coordinates with another component is
+   joined on its rarest shingles: two similar sets have so much in common that they must
+   share one early in the order of rarity, with enough shingles after it in both.
+5. **Components** grow by taking over the smallest label around, until none changes.
+
+Every link is confirmed on the full sets. So a group of copies costs about one pair for
+each member, as do texts that are alike but not enough, and no link between components is missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,8 @@ from meteoflow.llm.texts import arrow_schema, lower_ascii
 
 #: Most members of a posting list that are compared in one group; longer lists are split.
 BLOCK = 4096
-_CHUNK = 4_000_000
+#: Bytes of text that are hashed at a time; the working arrays take about a hundred times as much.
+_CHUNK = 1_000_000
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _FACTORS = np.random.default_rng(3).integers(1, 2**62, 64, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -107,40 +110,35 @@ def _sketch(docs: DataFrame, words: int, coordinates: int, *, with_set: bool) ->
     return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def _collisions(lists: DataFrame, least: int, similarity: float, *, only: str = "") -> DataFrame:
-    """Pairs ``(a, b)`` of different roots that share a list and collide in ``least`` coordinates.
+def _pairs_within(rows: DataFrame, keys: list[str], compare: Callable[..., Iterator[np.ndarray]]) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that ``compare`` finds in each group of ``rows`` with equal ``keys``.
 
-    ``only="heads"``: pairs with the first member of each list block; ``only="best"``: each
-    member's pair with the most collisions.
+    ``compare`` gets the other columns as arrays, ``node`` first and in ascending order.
     """
     schema = "a long, b long"
-    target = arrow_schema(lists, schema)
+    target = arrow_schema(rows, schema)
+    values = [c for c in rows.columns if c not in keys]
 
-    def compare(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, brief: np.ndarray) -> Iterator[np.ndarray]:
-        if only == "heads" or (roots != roots[0]).any():
-            for i in range(1 if only == "heads" else len(nodes) - 1):
-                later = np.flatnonzero((roots[i + 1 :] != roots[i]) & (np.minimum(sizes[i + 1 :], sizes[i]) >= similarity * np.maximum(sizes[i + 1 :], sizes[i]))) + i + 1
-                common = (brief[later] == brief[i]).sum(axis=1)
-                if only == "best" and len(later):
-                    later, common = later[[common.argmax()]], common.max(keepdims=True)
-                later = later[common >= least]
-                if len(later):
-                    yield np.stack((np.minimum(nodes[i], nodes[later]), np.maximum(nodes[i], nodes[later])))
+    def column(of: pa.ChunkedArray) -> np.ndarray:
+        if pa.types.is_binary(of.type):
+            return np.frombuffer(b"".join(of.to_pylist()), np.uint16).reshape(len(of), -1)
+        return of.to_numpy()
 
     def pairs(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
-        def close(rows: pa.Table, last: bool) -> tuple[list[np.ndarray], pa.Table]:
+        def close(table: pa.Table, last: bool) -> tuple[list[np.ndarray], pa.Table]:
             """Pairs of all complete groups, and the rows of the last one, which may go on."""
-            keys = np.stack([rows.column(i).to_numpy() for i in range(3)], axis=1)
-            edges = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]))
-            nodes, roots, sizes = (rows.column(i).to_numpy() for i in range(3, 6))
-            brief = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint16).reshape(len(keys), -1)
-            found = [p for a, b in zip(edges[: len(edges) - (1 if last else 2)], edges[1:]) if b - a > 1 for p in compare(nodes[a:b], roots[a:b], sizes[a:b], brief[a:b])]
-            return found, rows.slice(edges[-2])
+            groups = np.stack([table.column(k).to_numpy() for k in keys], axis=1)
+            edges = np.concatenate(([0], np.flatnonzero((groups[1:] != groups[:-1]).any(axis=1)) + 1, [len(groups)]))
+            if len(edges) == 2 and not last:
+                return [], table
+            columns = [column(table.column(v)) for v in values]
+            found = [p for a, b in zip(edges[: len(edges) - (1 if last else 2)], edges[1:]) if b - a > 1 for p in compare(*(c[a:b] for c in columns))]
+            return found, table.slice(edges[-2])
 
         def batch_of(found: list[np.ndarray]) -> pa.RecordBatch:
-            both = np.unique(np.concatenate(found, axis=1), axis=1)
+            both = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], schema=target)
 
         for batch in source:
@@ -154,11 +152,61 @@ def _collisions(lists: DataFrame, least: int, similarity: float, *, only: str =
             if found:
                 yield batch_of(found)
 
-    keys = ["posting", "block", "other"]
-    rows = lists.select(*keys, "node", "root", "n", "brief").distinct()
     return rows.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(pairs, schema).distinct()
 
 
+def _collisions(lists: DataFrame, least: int, similarity: float, *, heads: bool = False) -> DataFrame:
+    """Pairs ``(a, b)`` of different roots that share a list block and collide in ``least`` coordinates.
+
+    Each member's pair with the most collisions; with ``heads``, its pair with the first member of the block.
+    """
+
+    def compare(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, brief: np.ndarray) -> Iterator[np.ndarray]:
+        if (roots == roots[0]).all():
+            return
+        for i in range(1 if heads else len(nodes)):
+            others = np.flatnonzero((roots != roots[i]) & (np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])))
+            common = (brief[others] == brief[i]).sum(axis=1)
+            if not heads and len(others):
+                others, common = others[[common.argmax()]], common.max(keepdims=True)
+            others = others[common >= least]
+            if len(others):
+                yield np.stack((np.full(len(others), nodes[i]), nodes[others]))
+
+    return _pairs_within(lists.select("posting", "block", "node", "root", "n", "brief").distinct(), ["posting", "block"], compare)
+
+
+def _rare_matches(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``sets(node, root, hashes)`` with different roots, all similar ones among them.
+
+    ``left`` counts the shingles of a set from one on, rarest first, that any other set has too.
+    Two sets have no more in common than is left of either at the first shingle they share.
+    """
+    part = similarity / (1 + similarity)  # of both sizes together, which similar sets have in common
+
+    def compare(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, left: np.ndarray) -> Iterator[np.ndarray]:
+        able = np.flatnonzero(left + 1e-6 >= part * (sizes + sizes.min()))
+        names, root, counts = np.unique(roots[able], return_inverse=True, return_counts=True)
+        if len(names) < 2:
+            return
+        able = able[np.argsort(root == counts.argmax(), kind="stable")]  # the largest component last: it has no pairs of its own
+        nodes, roots, sizes, left = nodes[able], roots[able], sizes[able], left[able]
+        for i in range(len(nodes) - counts.max()):
+            later = slice(i + 1, None)
+            fits = (roots[later] != roots[i]) & (np.minimum(left[later], left[i]) + 1e-6 >= part * (sizes[later] + sizes[i]))
+            if fits.any():
+                yield np.stack((np.full(fits.sum(), nodes[i]), nodes[later][fits]))
+
+    shingles = sets.select("node", F.explode("hashes").alias("shingle")).repartition("shingle")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = shingles.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    sized = shared.join(sets.select("node", "root", F.size("hashes").cast("long").alias("n")), "node")
+    ranked = sized.select("node", "root", "n", F.size("shared").alias("all"), F.posexplode("shared").alias("at", "one"))
+    left = (F.col("all") - F.col("at")).cast("long")
+    rare = ranked.select(F.col("one.shingle").alias("shingle"), "node", "root", "n", left.alias("left")).where(F.col("left") + 1e-6 >= similarity * F.col("n"))
+    return _pairs_within(rare, ["shingle"], compare)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``: the smallest node it is connected with."""
     both = saved(links.union(links.select("b", "a")).distinct(), "links")
@@ -189,28 +237,28 @@ def find_groups(docs: DataFrame, *, similarity: float = 0.75, words: int = 5, co
     ranked = posted.join(lengths, "posting").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("length", "posting"))).alias("postings"))
     # Postings of one member come first in the prefix; what is left of it is all but the longest lists.
     prefix = ranked.where(F.size("postings") >= least).select("node", F.explode(F.expr(f"slice(postings, 1, size(postings) - {least - 1})")).alias("posting"))
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("posting.length") / BLOCK)).alias("block")
+    block = F.pmod(F.xxhash64("node", "posting.posting"), F.ceil(F.col("posting.length") / BLOCK)).alias("block")
     lists = prefix.select("node", "posting.posting", F.ceil(F.col("posting.length") / BLOCK).cast("int").alias("blocks"), block.cast("int"))
     lists = saved(lists.join(nodes.select("node", "n", "brief"), "node"), "postings")
-    met = _collisions(lists.withColumn("other", F.col("block")).withColumn("root", F.col("node")), least, similarity, only="heads")
+    met = _collisions(lists.withColumn("root", F.col("node")), least, similarity, heads=True)
     needed = lists.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
     full = _sketch(docs.join(needed.select("doc_id"), "doc_id", "left_semi"), words, coordinates, with_set=True)
     if not sketches.where("doc_id is null and n > 0").isEmpty():  # texts that no id leads to are found by their node
         nameless = _sketch(docs.where("doc_id is null"), words, coordinates, with_set=True)
         full = full.unionByName(nameless.join(needed.where("doc_id is null").select("node"), "node", "left_semi").dropDuplicates(["node"]))
     sets = saved(full.drop("doc_id"), "shingles")
-    first = saved(_confirmed(met, sets, similarity), "confirmed")
-
-    links = first
-    for only in ("best", "best", ""):  # most members join their group before all others are compared
-        roots = components(links)
-        placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = saved(_confirmed(met, sets, similarity), "confirmed")
+    for _ in range(2):  # most members join their group before rare shingles are compared
+        placed = lists.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = placed.groupBy("posting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("posting")
-        # Every two blocks of a list meet in one group.
-        blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        placed = placed.join(mixed, "posting").withColumn("with", blocks).withColumn("other", F.greatest("block", "with")).withColumn("block", F.least("block", "with"))
-        links = links.union(saved(_confirmed(_collisions(placed, least, similarity, only=only), sets, similarity), "confirmed"))
-    roots = components(links)
+        placed = placed.join(mixed, "posting")
+        met = saved(_collisions(placed, least, similarity), "met")
+        links = links.union(saved(_confirmed(met, sets, similarity), "confirmed"))
+    # Members of split lists have not met all others there.
+    unsure = met.select(F.explode(F.array("a", "b")).alias("node")).union(placed.where("blocks > 1").select("node")).distinct()
+    unsure = sets.join(unsure, "node", "left_semi").dropDuplicates(["node"]).join(components(links), "node", "left")
+    across = _rare_matches(saved(unsure.select("node", F.coalesce("root", "node").alias("root"), "hashes"), "unsure"), similarity)
+    roots = components(links.union(saved(_confirmed(across, sets, similarity), "confirmed")))
 
     members = sketches.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "node")))
     names = members.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

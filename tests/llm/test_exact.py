@@ -65,6 +65,31 @@ def test_a_text_without_an_id_links_the_documents_around_it(spark):
     assert sorted(r.component_id for r in apart) == [1, 2]
 
 
+def _links(sets):
+    """All pairs of sets that are similar enough, by brute force."""
+    return {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 75 * len(a | b)}
+
+
+def test_texts_that_are_alike_but_not_enough_are_not_paired(spark):
+    pick = random.Random(7)
+    sets = []
+    for i in range(300):  # one page with 2 to 40 of its 150 lines changed
+        changed = pick.sample(range(150), pick.choice([2, 30, 40]))
+        sets.append({n * 1000 + (i + 1 if n in changed else 0) for n in range(150)})
+    frame = spark.createDataFrame([(i, i, list(s)) for i, s in enumerate(sets)], "node long, root long, hashes array<long>")
+    links = _links(sets)
+    found = {tuple(r) for r in near_duplicates._rare_matches(frame, 0.75).collect()}
+    assert links and links <= found
+    few = [i for i in range(300) if not any(i in link for link in links)]
+    assert len(few) > 50 and sum(a in few or b in few for a, b in found) < 5 * len(few)
+
+
+def test_split_lists_of_near_duplicates_lose_no_link(docs, monkeypatch):
+    want = _sorted(near_duplicates.find_groups(docs).collect())
+    monkeypatch.setattr(near_duplicates, "BLOCK", 2)
+    assert _sorted(near_duplicates.find_groups(docs).collect()) == want
+
+
 @pytest.mark.parametrize("wide", [repeats.WIDE, 0])
 def test_all_repeated_bytes_are_found(docs, wide):
     texts = [(k, (t or "").encode()) for k, t, *_ in _texts()]
