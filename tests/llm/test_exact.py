@@ -126,6 +126,14 @@ def test_benchmark_phrases_are_found_in_several_packets(spark, docs, monkeypatch
         assert _sorted((r.doc_id, r.n_words, [w for s in r.spans for w in range(s.start, s.end)], r["items"]) for r in found) == _sorted(want)
 
 
+def test_the_last_text_of_a_batch_may_fill_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "_SHARD_WORDS", 3)
+    table = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    rows = [(1, "three"), (2, "zero one two three four")]
+    found = decontaminate.find_phrases(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), table).collect()
+    assert [(r.n_words, [tuple(s) for s in r.spans], r["items"]) for r in found] == [(1, [], []), (5, [(1, 4)], ["1"])]
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     pick = random.Random(2)
     odd = ["".join(pick.choices("aab  \n\t'stred0129éß中²!?-=<|💡\x1c\x85", k=n)) for n in range(80)]
