@@ -4,8 +4,10 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
@@ -103,6 +105,20 @@ def test_all_repeated_bytes_are_found(docs, wide):
     assert _sorted((r.doc_id, [b for s in repeats.merge(r.spans) for b in range(*s)]) for r in found) == _sorted(want)
 
 
+def test_many_long_texts_are_cut_in_little_memory(docs, monkeypatch):
+    frame = docs.select(F.lit(1).alias("doc"), "doc_id", "text")
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda self, function, schema: function)
+    cut = repeats._cut(frame, 200)
+    text = "".join(random.Random(3).choices("abcdefgh ", k=100_000))
+    batch = pa.RecordBatch.from_pydict({"doc": [*range(60)], "doc_id": [*range(60)], "text": [text] * 60})
+    tracemalloc.start()
+    try:
+        assert {row for found in cut(iter([batch])) for row in found.column(0).to_pylist()} == {*range(60)}
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_benchmark_phrases_are_found_in_several_packets(spark, docs, monkeypatch):
     items = [(1, " ".join(_texts()[5][1].split()[:20])), (2, "w1"), (3, None), (4, ""), (5, "Again, and AGAIN and again")]
     phrases = {}
