@@ -46,6 +46,13 @@ def test_merge_broadcasts_small_batch_and_shuffles_large(spark, data_dir):
     assert "LeftOuter" in large and "LeftAnti" in large
 
 
+def test_rows_that_hardly_repeat_are_dealt_out_before_they_are_counted(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for found in (archives.repeated_archive_lines(spark, root),):
+        above, below = _plan(found).rsplit("Exchange", 1)
+        assert "HashAggregate" in above and "HashAggregate" not in below
+
+
 def test_year_filter_prunes_daily_partitions(spark, data_dir):
     store = TableStore(spark, new_run_dir(spark, "test-prune"))
     store.init_tables(daily=tables.daily_obs(spark, f"{data_dir}/sf0.001"))
