@@ -76,7 +76,7 @@ def audit_daily_against_archives(spark: SparkSession, root: str) -> DataFrame:
     """Whether the daily table holds what the valid archives say, per station and year (see ``compare_with_archives``)."""
     lines = tables.obs_lines(spark, root)
     listed = listed_stations(tables.station_cohorts(spark, root), "collect")
-    typed, files = type_archives(_store(spark, "audit"), lines, listed, tables.station_meta(spark, root), archive_names(lines)[0])
+    typed, files = type_archives(_store(spark, "audit"), lines, listed, tables.station_meta(spark, root), archive_names(lines)[0], by_file=False)
     readings = in_file_order(typed, [f for f in files if not f.failing])
     return compare_with_archives(tables.daily_obs(spark, root), readings)
 

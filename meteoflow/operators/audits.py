@@ -203,7 +203,8 @@ def compare_with_archives(daily: DataFrame, readings: DataFrame) -> DataFrame:
 
     ``readings`` are typed archive lines with their order in ``ingest_seq``; the last one of a key and
     element counts. Both sides are tagged and grouped once by key, where NULL times are equal, so
-    neither is joined. ``same``: every daily row of the key has all its expected measures;
+    neither is joined; rows are dealt out by key first, so that a task holds the wide counts of its
+    own keys only, not of every key in a file split. ``same``: every daily row of the key has all its expected measures;
     ``different``: one has not; ``missing``: no daily row; ``extra``: no reading.
     """
     stored = daily.select(*DAILY_KEY, *MEASURES.values(), F.lit(True).alias("stored"))
@@ -215,7 +216,7 @@ def compare_with_archives(daily: DataFrame, readings: DataFrame) -> DataFrame:
         want, equal = F.col(f"want_{m}"), F.col(f"n_{m}") == F.col("rows")
         equal = equal & (F.col(f"least_{m}") == want) & (F.col(f"most_{m}") == want)
         holds = holds & (want.isNull() | F.coalesce(equal, F.lit(False)))
-    keys = stored.unionByName(expected, allowMissingColumns=True).groupBy(*DAILY_KEY).agg(*aggregates)
+    keys = stored.unionByName(expected, allowMissingColumns=True).repartition(*DAILY_KEY).groupBy(*DAILY_KEY).agg(*aggregates)
     found = F.when(F.col("readings") == 0, "extra").when(F.col("rows") == 0, "missing").when(holds, "same").otherwise("different")
     counts = [F.count(F.when(F.col("found") == name, True)).alias(name) for name in ("same", "different", "missing", "extra")]
     return keys.withColumn("found", found).groupBy("station_id", F.year("obs_date").alias("year")).agg(*counts)

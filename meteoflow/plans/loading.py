@@ -116,8 +116,12 @@ def typed_file(row) -> TypedFile:
     return TypedFile(row.file_name, row.failing, profile)
 
 
-def type_archives(store: TableStore, lines: DataFrame, listed: DataFrame, stations: DataFrame, names: list[str]) -> tuple[DataFrame, list[TypedFile]]:
-    """Kept and failing lines of the named archives, written once by file, and what each archive holds."""
+def type_archives(store: TableStore, lines: DataFrame, listed: DataFrame, stations: DataFrame, names: list[str], by_file: bool = True) -> tuple[DataFrame, list[TypedFile]]:
+    """Kept and failing lines of the named archives, written once, and what each archive holds.
+
+    ``by_file`` writes a folder for each archive, for callers that read them one by one. That
+    makes every task sort its lines, which takes memory for all of them.
+    """
     chosen = broadcast_if_small(store.spark.createDataFrame([(n,) for n in names], "file_name string"))
     typed = classify_lines(lines.join(chosen, "file_name", "left_semi"), listed, stations)
     typed = typed.where(F.col("kept") | F.col("reason").isNotNull()).select(
@@ -125,7 +129,7 @@ def type_archives(store: TableStore, lines: DataFrame, listed: DataFrame, statio
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
     scratch = store.path(f"_scratch/load-{uuid.uuid4().hex}")
-    typed.write.partitionBy("file_name").parquet(scratch)
+    typed.write.partitionBy(*["file_name"] * by_file).parquet(scratch)
     typed = store.spark.read.schema(typed.schema).parquet(scratch)
     found = {f.name: f for f in map(typed_file, describe_files(typed, store.station_buckets))}
     return typed, [found.get(n) or TypedFile(n, 0, BatchProfile()) for n in names]
@@ -233,7 +237,7 @@ def stage_archives(
     names, _ = archive_names(lines, prefixes)
     valid: list[str] = []
     if names:
-        typed, files = type_archives(store, lines, listed, stations, names)
+        typed, files = type_archives(store, lines, listed, stations, names, by_file=False)
         failing = next((i for i, f in enumerate(files) if f.failing), len(files))
         valid = names[:failing]
         kept = in_file_order(typed, files[:failing], last + 1)

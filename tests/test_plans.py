@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteoflow.jobs import archives, daily, reports, staging, stations
+from meteoflow.operators.audits import compare_with_archives
 from meteoflow.operators.merge import merge_daily
 from meteoflow.operators.reports import station_year_detail
 from meteoflow.plans.store import TableStore
@@ -48,7 +49,8 @@ def test_merge_broadcasts_small_batch_and_shuffles_large(spark, data_dir):
 
 def test_rows_that_hardly_repeat_are_dealt_out_before_they_are_counted(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    for found in (archives.repeated_archive_lines(spark, root),):
+    compared = compare_with_archives(tables.daily_obs(spark, root), tables.staged_readings(spark, root))
+    for found in (archives.repeated_archive_lines(spark, root), compared):
         above, below = _plan(found).rsplit("Exchange", 1)
         assert "HashAggregate" in above and "HashAggregate" not in below
 
