@@ -34,9 +34,11 @@ def parse_value(text: Column) -> Column:
     """A decimal number rounded half away from zero, within ±99999, else NULL.
 
     ``1.``, ``.5`` and ``-2.5e0`` are numbers too. Plain whole numbers, which nearly all
-    values are, take the first branch.
+    values are, take the first branch. The long expression for the others stands in a lambda,
+    as it would make the generated code for a line too large for the JVM to compile.
     """
-    number = F.when(text.rlike(_PLAIN_VALUE), text.try_cast("int")).when(text.rlike(_VALUE_TEXT), _rounded(text))
+    other = F.get(F.transform(F.array(text), _rounded), 0)
+    number = F.when(text.rlike(_PLAIN_VALUE), text.try_cast("int")).when(text.rlike(_VALUE_TEXT), other)
     return F.when(F.abs(number) <= MAX_ABS_VALUE, number)
 
 

@@ -55,6 +55,13 @@ def test_rows_that_hardly_repeat_are_dealt_out_before_they_are_counted(spark, da
         assert "HashAggregate" in above and "HashAggregate" not in below
 
 
+def test_code_for_a_line_is_small_enough_to_be_compiled(spark, data_dir):
+    typed = archives.parse_observation_lines(spark, f"{data_dir}/sf0.001")
+    stages = typed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert max(sizes, default=0) <= 8000, sizes  # the JVM interprets larger methods for ever
+
+
 def test_year_filter_prunes_daily_partitions(spark, data_dir):
     store = TableStore(spark, new_run_dir(spark, "test-prune"))
     store.init_tables(daily=tables.daily_obs(spark, f"{data_dir}/sf0.001"))
