@@ -6,8 +6,8 @@ Distinct words of many texts form a trie, which is walked depth first: its
 children in byte order are the sorted words, and a word starts from the states
 of the prefix it shares with the word before it. Only the states on the current
 path are kept. The state of a prefix also holds its ids and decoded bytes, made
-from those of the shorter prefix, so they are put together once for all words that
-share it.
+from those of the shorter prefix when a word first needs them, so they are put together
+once for all words that share it.
 
 The last token of a prefix is the one token that ends it and that byte-pair
 merging would leave standing next to the last token of what comes before.
@@ -39,7 +39,7 @@ from meteoflow.llm.texts import arrow_schema, in_slices, share
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for texts of ASCII characters only, for the faster standard module.
 ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
-_CACHE_WORDS = 150_000
+_CACHE_WORDS = 300_000
 _CACHE_PAIRS = 1 << 18
 #: Characters whose words are encoded together.
 _PACK = 1 << 22
@@ -77,34 +77,51 @@ class Vocabulary:
         self.id_of = {b: i for i, b in self.bytes_of.items() if i in self.made_of or len(b) == 1}
         # Beginnings of tokens, so that the walk drops what cannot become a token; -1 if they are none.
         self.begun = {b[:end]: -1 for b in self.id_of for end in range(1, len(b))} | self.id_of
+        self._remember()
+
+    def _remember(self) -> None:
         # Functions of the tables, not methods: a cached method would keep the vocabulary alive after its task.
         self.fits = lru_cache(_CACHE_PAIRS)(partial(_fits, self.rank, lru_cache(_CACHE_PAIRS)(partial(_edge, self.made_of))))
 
+    def __getstate__(self) -> dict[str, object]:
+        """The tables alone, so that tasks need not build them again."""
+        return {name: value for name, value in vars(self).items() if name != "fits"}
+
+    def __setstate__(self, tables: dict[str, object]) -> None:
+        vars(self).update(tables)
+        self._remember()
+
     def encode_words(self, words: set[str]) -> dict[str, tuple[str, str]]:
         """Token ids (decimal, joined by commas) and decoded text of every word, computing what neighbours in the trie share once."""
         out: dict[str, tuple[str, str]] = {}
-        begun, fits, bytes_of = self.begun, self.fits, self.bytes_of
-        # For each prefix on the path: its last token, ids, decoded bytes, and where unfinished tokens start.
-        states: list[tuple[int, str, bytes, list[int]]] = [(-1, "", b"", [])]
+        begun, fits, bytes_of = self.begun.get, self.fits, self.bytes_of
+        # For each prefix on the path: its last token, where that starts, where unfinished tokens
+        # start, and its ids and decoded bytes once a word has asked for them.
+        places = 1 + max((len(w.encode()) for w in words), default=0)
+        last, begins, unfinished = [-1] * places, [0] * places, [[]] * places
+        spelled: list[tuple[str, bytes] | None] = [("", b"")] * places
         before = b""
-        for path, word in sorted((w.encode(), w) for w in words):
-            shared = len(commonprefix((before, path)))
-            del states[shared + 1 :]
-            for end in range(shared + 1, len(path) + 1):
-                unfinished, state = [], None
-                for start in (*states[end - 1][3], end - 1):  # the longest token that fits is the last one
-                    token = begun.get(path[start:end])
-                    if token is None:
-                        continue
-                    unfinished.append(start)
-                    if state is None and token >= 0:
-                        if not start:
-                            state = token, str(token), bytes_of[token]
-                        elif fits(states[start][0], token):
-                            state = token, f"{states[start][1]},{token}", states[start][2] + bytes_of[token]
-                states.append((*state, unfinished))
-            _, ids, decoded, _ = states[len(path)]
-            out[word] = ids, decoded.decode("utf-8", "replace")
+        for path, word in sorted([(w.encode(), w) for w in words]):
+            for end in range(len(commonprefix((before, path))) + 1, len(path) + 1):
+                still, found, begin = [], -1, end - 1
+                for start in unfinished[begin]:  # the longest token that fits is the last one
+                    token = begun(path[start:end])
+                    if token is not None:
+                        still.append(start)
+                        if found < 0 <= token and (not start or fits(last[start], token)):
+                            found, begin = token, start
+                still.append(end - 1)
+                last[end] = found if found >= 0 else begun(path[begin:end])  # a byte fits if nothing longer does
+                begins[end], unfinished[end], spelled[end] = begin, still, None
+            end, ends = len(path), []
+            while spelled[end] is None:
+                ends.append(end)
+                end = begins[end]
+            ids, decoded = spelled[end]
+            for end in reversed(ends):
+                ids, decoded = f"{ids},{last[end]}" if ids else str(last[end]), decoded + bytes_of[last[end]]
+                spelled[end] = ids, decoded
+            out[word] = ids, word if decoded == path else decoded.decode("utf-8", "replace")  # one string, not two equal ones
             before = path
         return out
 
@@ -199,12 +216,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, key: str = "doc_id", *, with_i
     """
     kind = docs.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    target, shared = arrow_schema(docs, schema), share(docs, tokenizer)
+    target, shared = arrow_schema(docs, schema), share(docs, Vocabulary(tokenizer))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in in_slices(batches, _TEXTS):
-            encoder = encoder or Encoder(Vocabulary(shared()))
+            encoder = encoder or Encoder(shared())
             found = [Encoded(with_ids) for _ in range(batch.num_rows)]
             waiting: list[tuple[Encoded, list[str]]] = []
             size = 0

@@ -164,6 +164,15 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
         assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_words_stay_known_while_many_others_follow():
+    encoder = bpe.Encoder(bpe.Vocabulary(jobs.tokenizer_text()))
+    first = encoder.encode([["first"]])
+    for start in range(0, 200_000, 50_000):
+        encoder.encode([[str(n) for n in range(start, start + 50_000)]])
+    encoder.vocabulary.encode_words = None  # nothing is left to encode
+    assert encoder.encode([["first", "199999"]])[0][0] == first[0][0]
+
+
 def test_license_phrases_and_edited_notices(spark):
     texts = [
         "Under the MIT license, or the Apache License; MIT License.",
