@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meteoflow import schemas
 from meteoflow.operators import audits, merge, reports
 from meteoflow.operators.validation import classify_lines
+from meteoflow.plans import merging
 from meteoflow.plans.merging import UnknownStationError, merge_staged
 from meteoflow.plans.store import TableStore
 from meteoflow.session import new_run_dir
@@ -93,6 +94,27 @@ def test_two_batches_give_golden_daily(spark, store):
     assert today == [(D24, 41.0), (dt.date(2012, 1, 24), 41.0)]
 
 
+def test_large_batches_merge_the_same(spark, monkeypatch):
+    monkeypatch.setattr(merging, "DEFAULT_BROADCAST_ROWS", 0)
+    large = TableStore(spark, new_run_dir(spark, "test-large-merge"))
+    large.init_tables(stations=stations_df(spark))
+    for batch, clock in ((_batch1(spark), T1), (batch2_df(spark), T2)):
+        large.write_staging(batch)
+        merge_staged(large, clock)
+    assert _rows(large.read_daily()) == EXPECTED_DAILY and large.read_daily().count() == len(EXPECTED_DAILY)
+
+
+def test_only_daily_rows_that_a_batch_may_touch_are_joined(spark):
+    day = F.date_add(F.lit(D24), F.col("id").cast("int"))
+    minute = F.when(F.col("id") % 2 == 0, 420)
+    keys = spark.range(2000).select("id", F.lit(A).alias("station_id"), day.alias("obs_date"), minute.alias("obs_minute"))
+    batch = keys.where("id % 20 < 2").drop("id")  # 200 keys, half of them without a time
+    may_match, others = merge.split_by_batch(keys, batch, 200)
+    first, second = ({r.id for r in df.collect()} for df in (may_match, others))
+    assert first | second == set(range(2000)) and not first & second
+    assert {i for i in range(2000) if i % 20 < 2} <= first and len(first) < 600
+
+
 def test_replay_changes_only_modified_at(spark, store):
     before = _rows(store.read_daily())
     store.write_staging(batch2_df(spark, first_seq=5000))
