@@ -155,14 +155,12 @@ def merge_files(
     files: Iterable[TypedFile],
     stations: DataFrame,
     clock: dt.datetime | None = None,
-    records: dict[str, tuple] | None = None,
 ) -> tuple[list[FileOutcome], list[str]]:
     """Merge valid archives one by one up to the first failing one; later ones are skipped.
 
-    ``records`` holds what the store remembers of each merged archive. Also returns the unknown
-    stations of waiting readings, if they are what stopped the load: nothing is staged or merged then.
+    Also returns the unknown stations of waiting readings, if they are what stopped the load:
+    nothing is staged or merged then.
     """
-    records = records or {}
     waiting: BatchProfile | None = profile_batch(store.read_staging(), stations, store.station_buckets)
     outcomes: list[FileOutcome] = []
     unknown: list[str] = []
@@ -178,22 +176,48 @@ def merge_files(
             outcomes.append(FileOutcome(file.name, "failed"))
         elif not merges:
             outcomes.append(FileOutcome(file.name, "empty"))
-            if file.name in records:
-                store.record_files([records[file.name]])
         else:
             now = clock or dt.datetime.now()
             batch = staged_rows(typed, file.name, waiting.last_seq, now).select(*STAGED_COLUMNS)
             if waiting.rows:
                 batch = store.read_staging().select(*STAGED_COLUMNS).unionByName(batch)
-            done = merge_staged(
-                store, now, staged=batch, check_stations=False, clear=waiting.rows > 0, profile=waiting + file.profile,
-                files=[records[file.name]] if file.name in records else [],
-            )
+            done = merge_staged(store, now, staged=batch, check_stations=False, clear=waiting.rows > 0, profile=waiting + file.profile)
             waiting = BatchProfile()
             outcomes.append(FileOutcome(file.name, "merged", file.profile.rows, done.added, done.updated))
     return outcomes, unknown
 
 
+def merge_files_at_once(
+    store: TableStore,
+    typed: DataFrame,
+    files: list[TypedFile],
+    stations: DataFrame,
+    records: dict[str, tuple],
+    clock: dt.datetime | None = None,
+) -> tuple[str | None, list[str]]:
+    """Merge the valid archives before the first failing one in a single step.
+
+    The daily rows become those of :func:`merge_files`, as readings of later archives have higher
+    arrival numbers, but they are read and written once instead of once for each archive.
+    ``records`` holds what the store remembers of each merged archive. Returns the failing archive,
+    if any, and the unknown stations of waiting readings, if they made it fail.
+    """
+    waiting = profile_batch(store.read_staging(), stations, store.station_buckets)
+    end = next((i for i, f in enumerate(files) if f.failing or (f.profile.rows and waiting.unknown_stations)), len(files))
+    valid, failed = files[:end], files[end].name if end < len(files) else None
+    taken = [records[f.name] for f in valid]
+    if any(f.profile.rows for f in valid):
+        now = clock or dt.datetime.now()
+        batch = in_file_order(typed, valid, waiting.last_seq + 1).withColumn("created_at", wall_clock(now)).select(*STAGED_COLUMNS)
+        if waiting.rows:
+            batch = store.read_staging().select(*STAGED_COLUMNS).unionByName(batch)
+        profile = sum((f.profile for f in valid), waiting)
+        merge_staged(store, now, staged=batch, check_stations=False, clear=waiting.rows > 0, profile=profile, files=taken)
+    elif taken:
+        store.record_files(taken)
+    return failed, waiting.unknown_stations if failed is not None and not files[end].failing else []
+
+
 def load_archives(
     store: TableStore,
     lines: DataFrame,

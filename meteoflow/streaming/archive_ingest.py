@@ -1,11 +1,11 @@
 """Merge each archive into the daily table as it lands.
 
-Each micro-batch holds one or more landed archives, handled in landing
-order (ties by name). Archives already recorded as merged are skipped; the
-others are validated in one pass before anything is written, then staged and
-merged one after the other like the archives of a load. The first failing
-archive is recorded with its failing lines and stops the stream; later
-archives are not merged.
+Each micro-batch holds one or more landed archives, taken in landing order
+(ties by name). Archives already recorded as merged are skipped; the others
+are validated in one pass before anything is written. Those before the first
+failing archive are merged in one step, where readings of later archives win.
+The failing archive is recorded with its failing lines and stops the stream;
+later archives are not merged.
 
 Replaying a micro-batch after a crash is safe: archives are recorded in the
 same step that decides their merge, so a restart finishes that merge and then
@@ -24,7 +24,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from meteoflow.functions.text import clean_prefixes
 from meteoflow.operators.validation import classify_lines
-from meteoflow.plans.loading import describe_files, merge_files, typed_file
+from meteoflow.plans.loading import describe_files, merge_files_at_once, typed_file
 from meteoflow.plans.store import TableStore
 from meteoflow.streaming.sources import archive_line_stream, archive_text_stream
 
@@ -77,9 +77,10 @@ class ArchiveIngest:
             # Lines read straight from gzip archives: number them in file order
             # (a gzip file is one partition, read front to back).
             batch = batch.withColumn("line_no", F.monotonically_increasing_id())
-        # Read for the counts, then for each archive; a lost cached block is recomputed
-        # from the replayable file source.
-        classified = classify_lines(batch, self.listed, self.stations).persist(StorageLevel.MEMORY_AND_DISK)
+        # Read for the counts, then for the merge; a lost cached block is recomputed
+        # from the replayable file source. Only the text of failing lines is needed again.
+        classified = classify_lines(batch, self.listed, self.stations)
+        classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(classified, batch_id)
         finally:
@@ -99,8 +100,7 @@ class ArchiveIngest:
         todo = [r for r in found if r.file_name not in done and self._selected(r.file_name)]
         now = dt.datetime.now()
         records = {r.file_name: (r.file_name, r.landed_at, now, batch_id, r.first_line, r.last_line) for r in todo}
-        outcomes, unknown = merge_files(store, classified, map(typed_file, todo), self.stations, self.clock, records)
-        failed = next((o.name for o in outcomes if o.status == "failed"), None)
+        failed, unknown = merge_files_at_once(store, classified, [typed_file(r) for r in todo], self.stations, records, self.clock)
         if failed is not None:
             failing = next(r.failing for r in todo if r.file_name == failed)
             self._record_stop(classified, failed, failing, batch_id)
